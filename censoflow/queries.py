@@ -9,8 +9,10 @@ DataFrame.  The DataFrame-level logic lives in :mod:`censoflow.plans`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from censoflow.plans import history, metrics, quality, star, teachers
+from censoflow.plans import history, landing_jobs, metrics, quality, star, teachers
+from censoflow.sources import archives, landing
 from censoflow.sources.tables import read_table
 
 
@@ -155,3 +157,33 @@ def school_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flattened_school_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide row per school row with labels and fact totals."""
     return star.flattened_school_star(*_t(spark, tables_dir, "escola", "turma", "matricula"))
+
+
+def select_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census table members picked out of the archive member listing
+    (``archive_entries``), with the year and table each one feeds."""
+    members = read_table(spark, tables_dir, "archive_entries").select("archive_path", "member_path")
+    return archives.select_members(members).select("archive_path", "member_path", "year", "table_name")
+
+
+def _landing_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``landing_files`` table: a binaryFile-shaped listing of the landing area."""
+    return read_table(spark, tables_dir, "landing_files")
+
+
+def landing_version_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landing CSV version with table, stamp and newest flag."""
+    return landing.version_audit(_landing_listing(spark, tables_dir).select("path"))
+
+
+def header_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header fields of every non-empty landing CSV as staging column names."""
+    files = _landing_listing(spark, tables_dir).where(F.col("path").endswith(".csv") & (F.col("length") > 0))
+    return landing.header_columns(landing.read_headers_from_content(files))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised columns per table folder and the versions that carry them."""
+    files = _landing_listing(spark, tables_dir).where(F.col("path").endswith(".csv") & (F.col("length") > 0))
+    headers = landing.header_columns(landing.read_headers_from_content(files))
+    return landing_jobs.drift_from_headers(files.select("path", "length"), headers)
