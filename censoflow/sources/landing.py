@@ -33,7 +33,10 @@ LISTING_SCHEMA = T.StructType(
 HEADER_SCHEMA = "path string, position int, raw_name string"
 
 # Spark CSV options matching the census files.  An unquoted empty field is
-# NULL and a quoted "" is the empty string.
+# NULL and a quoted "" is the empty string: the NULL marker is a private-use
+# character that ISO-8859-1 text cannot contain, so Spark falls back to its
+# empty-field handling, which tells the two apart.
+NULL_MARKER = "\ue000"
 CSV_OPTIONS = {
     "sep": ";",
     "quote": '"',
@@ -41,7 +44,7 @@ CSV_OPTIONS = {
     "encoding": "ISO-8859-1",
     "header": "true",
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "true",
