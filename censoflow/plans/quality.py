@@ -176,6 +176,16 @@ def type_staging_columns(escola: DataFrame) -> DataFrame:
     return split_typed_schools(escola)[0]
 
 
+def write_typed_schools(escola: DataFrame, typed_table: str, quarantine_table: str) -> DataFrame:
+    """Write the typed school rows and, unchanged, the rows that do not
+    parse with their first failing column; returns the typed table."""
+    typed, quarantine = split_typed_schools(escola)
+    spark = escola.sparkSession
+    typed.write.mode("overwrite").format("parquet").saveAsTable(typed_table)
+    quarantine.write.mode("overwrite").format("parquet").saveAsTable(quarantine_table)
+    return spark.table(typed_table)
+
+
 # --- SQL statements of the same results --------------------------------------
 
 def _profile_sql(table: str, cols: list[str]) -> str:

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from censoflow.config import LOOKUPS, TableMapping
-from censoflow.operators.keys import assign_surrogate_keys, check_keys, current_max_key, require_no_violations
+from censoflow.operators.keys import (
+    assign_surrogate_keys,
+    check_keys,
+    current_max_key,
+    natural_key_violations,
+    require_no_violations,
+)
 from censoflow.session import checkpoint_dir
 
 # Partition column of staging tables: the census year a load was made for.
@@ -114,10 +120,16 @@ class Warehouse:
         """A model table with the key first and the mapped columns in order."""
         return self.table(self.analytics, mapping.target_table).select(mapping.key_column, *mapping.target_columns)
 
-    def replace_model_year(self, mapping: TableMapping, year: str, rows: DataFrame) -> int:
+    def replace_model_year(self, mapping: TableMapping, year: str, rows: DataFrame, key_gate: bool = False) -> int:
         """Replace one year of a model table with ``rows`` (mapped columns),
         giving them fresh keys above the table's current maximum.  Returns
-        the number of rows written."""
+        the number of rows written.
+
+        With ``key_gate`` the write is refused, before anything changes, when
+        a (year, school) key occurs in more than one row."""
+        if key_gate:
+            keys = [mapping.target_year_column, "id_escola"]
+            require_no_violations(natural_key_violations(rows, keys), f"{mapping.target_table} {year}")
         self.create_model(mapping)
         target = self.table(self.analytics, mapping.target_table)
         current = current_max_key(target, mapping.key_column)
@@ -227,11 +239,14 @@ def project_year(staging: DataFrame, mapping: TableMapping, year: str) -> DataFr
 
 def transform_year(
     warehouse: Warehouse, staging: dict[str, DataFrame], mappings: tuple[TableMapping, ...], year: str,
-    current_lookups: DataFrame | None = None,
+    current_lookups: DataFrame | None = None, key_gate: tuple[str, ...] = (),
 ) -> DataFrame:
     """Seed the lookups, then rebuild year ``year`` of every model table
     from staging, in mapping order.  One row per target: ``target_table``,
-    ``rows_for_year`` and ``column_count`` (key included)."""
+    ``rows_for_year`` and ``column_count`` (key included).
+
+    Targets named in ``key_gate`` are written only when their (year,
+    school) keys are unique."""
     spark = warehouse.spark
     warehouse.ensure_namespaces()
     upsert_lookups(warehouse, current_lookups)
@@ -239,7 +254,8 @@ def transform_year(
     for m in mappings:
         if m.source_table not in staging:
             continue
-        n = warehouse.replace_model_year(m, str(year), project_year(staging[m.source_table], m, year))
+        rows = project_year(staging[m.source_table], m, year)
+        n = warehouse.replace_model_year(m, str(year), rows, key_gate=m.target_table in key_gate)
         results.append((m.target_table, n, len(m.columns) + 1))
     return spark.createDataFrame(results, "target_table string, rows_for_year bigint, column_count int")
 

@@ -199,3 +199,45 @@ def test_restart_after_stop_matches_clean_run(spark):
         a = Counter(tuple(r) for r in clean.model_table(m).drop(m.key_column).collect())
         b = Counter(tuple(r) for r in w.model_table(m).drop(m.key_column).collect())
         assert a == b
+
+
+def test_key_gate_refuses_duplicate_keys(spark, staging):
+    w = _warehouse(spark, "gate")
+    wh.transform_year(w, staging, DEFAULT_MAPPINGS[:1], "2025")
+    before = sorted(w.model_table(ESCOLA_MAP).collect())
+    with pytest.raises(ValueError, match="key check"):
+        wh.transform_year(w, staging, DEFAULT_MAPPINGS[:1], "2025", key_gate=("dim_escola",))
+    assert sorted(w.model_table(ESCOLA_MAP).collect()) == before
+
+
+def test_typed_schools_and_quarantine(spark):
+    from censoflow.plans.quality import write_typed_schools
+
+    w = _warehouse(spark, "typed")
+    w.ensure_namespaces()
+    cols = ["nu_ano_censo", "co_entidade", "sg_uf", "tp_dependencia", "tp_localizacao", "qt_salas_utilizadas",
+            "in_internet", "in_biblioteca", "in_laboratorio_informatica", "in_laboratorio_ciencias", "in_agua_potavel",
+            "in_energia_rede_publica"]
+    rows = [
+        ("2025", "11", "SP", "02", None, "7", "1", "0", None, "1", "1", "1"),
+        ("2025", "12", "SP", " 2", "1", "7", "1", "0", "0", "1", "1", "1"),
+        ("2025", "13", "SP", "1", "1", "7", "S", "0", "0", "1", "1", "1"),
+        ("", "14", "SP", "1", "1", "7", "1", "0", "0", "1", "1", "1"),
+    ]
+    escola = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    typed = write_typed_schools(escola, f"{w.analytics}.escola_tipada", f"{w.analytics}.escola_quarentena").collect()
+    assert [(r["id_escola"], r["id_dependencia_administrativa"], r["id_localizacao"], r["possui_laboratorio_informatica"]) for r in typed] == [(11, 2, None, None)]
+    bad = {r["co_entidade"]: r["failed_column"] for r in spark.table(f"{w.analytics}.escola_quarentena").collect()}
+    assert bad == {"12": "tp_dependencia", "13": "in_internet", "14": "nu_ano_censo"}
+
+
+def test_flattened_star_view(spark, staging):
+    from censoflow.plans.star import flattened_school_star
+
+    w = _warehouse(spark, "star")
+    wh.backfill_model_years(w, staging, DEFAULT_MAPPINGS)
+    wh.upsert_lookups(w)
+    view = wh.publish_flattened_star(w)
+    got = sorted(spark.table(view).collect(), key=repr)
+    assert got == sorted(flattened_school_star(staging["escola"], staging["turma"], staging["matricula"]).collect(), key=repr)
+    assert spark.catalog.getTable(view).description
