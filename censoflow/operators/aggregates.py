@@ -55,3 +55,17 @@ def paired_totals(fact: DataFrame, measure: str, escola: DataFrame, dims: dict[s
 def sum_measure(c: str) -> Column:
     """Sum of an already numeric measure, typed as the published sums."""
     return F.sum(F.col(c)).cast(SUM_TYPE)
+
+
+def paired_measures(fact: DataFrame, measures: dict[str, str], escola: DataFrame, dims: dict[str, Column]) -> DataFrame:
+    """:func:`paired_totals` for several measures of one fact at once: one
+    pre-aggregation of the fact, one join."""
+    totals = fact.groupBy(*NATURAL_KEY).agg(
+        *[F.sum(text_to_number(F.col(src))).cast(SUM_TYPE).alias(f"_t_{alias}") for alias, src in measures.items()]
+    )
+    joined = totals.join(school_copies(escola, dims), NATURAL_KEY, "inner")
+    return joined.select(
+        *NATURAL_KEY,
+        *dims,
+        *[(F.col(f"_t_{alias}") * F.col("copies")).cast(SUM_TYPE).alias(alias) for alias in measures],
+    )

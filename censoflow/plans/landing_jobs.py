@@ -226,6 +226,8 @@ def load_year(
     """
     files = landing.list_landing(spark, storage_root, dataset)
     files = files.where(F.col("path").rlike(rf"^landing/{dataset}/[^/]+/{year}/[^/]+\.csv$"))
+    if not files.limit(1).collect():
+        raise ValueError(f"no landing files for {year} under {storage_root}")
     validation = _validation_for(spark, storage_root, files, dataset)
     bad = validation.where(~F.col("name_ok")).select("path").limit(5).collect()
     if bad:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from censoflow.config import INFRASTRUCTURE_FLAGS, SCHOOL_COLUMN, YEAR_COLUMN
 from censoflow.functions.labels import decode
 from censoflow.functions.numeric import SUM_TYPE, percent_of_rows, round_ratio
-from censoflow.operators.aggregates import paired_totals, sum_measure
+from censoflow.operators.aggregates import paired_measures, paired_totals, sum_measure
 from censoflow.operators.keys import number_rows
 from censoflow.plans.sqltext import sql_pct, sql_round
 
@@ -244,6 +244,59 @@ def approx_distinct_schools_by_state(escola: DataFrame, relative_error: float =
     )
 
 
+def enrolments_by_location(matricula: DataFrame, escola: DataFrame) -> DataFrame:
+    """Enrolments of known schools per year, state and urban or rural label."""
+    dims = {"sigla_uf": F.col("sg_uf"), "localizacao": decode(F.col("tp_localizacao"), "localizacao")}
+    pairs = paired_totals(matricula, "qt_mat_bas", escola, dims, "matriculas")
+    return pairs.groupBy(F.col(YEAR_COLUMN).alias("ano_censo"), "sigla_uf", "localizacao").agg(
+        sum_measure("matriculas").alias("quantidade_matriculas")
+    )
+
+
+def enrolments_by_sex(matricula: DataFrame, escola: DataFrame) -> DataFrame:
+    """Female and male enrolments of known schools per year and state, and
+    the female share of the two, in percent, rounded half away from zero."""
+    measures = {"fem": "qt_mat_bas_fem", "masc": "qt_mat_bas_masc"}
+    pairs = paired_measures(matricula, measures, escola, {"sigla_uf": F.col("sg_uf")})
+    agg = pairs.groupBy(F.col(YEAR_COLUMN).alias("ano_censo"), "sigla_uf").agg(
+        sum_measure("fem").alias("quantidade_matriculas_feminino"),
+        sum_measure("masc").alias("quantidade_matriculas_masculino"),
+    )
+    fem, masc = F.col("quantidade_matriculas_feminino"), F.col("quantidade_matriculas_masculino")
+    return agg.select(
+        "ano_censo",
+        "sigla_uf",
+        "quantidade_matriculas_feminino",
+        "quantidade_matriculas_masculino",
+        round_ratio(fem * F.lit(100), (fem + masc).cast(SUM_TYPE)).alias("percentual_feminino"),
+    )
+
+
+def students_per_class_by_dependency(matricula: DataFrame, turma: DataFrame, escola: DataFrame) -> DataFrame:
+    """Students per class per year, state and dependency label, from
+    enrolment and class totals computed separately.  As in the state view,
+    groups with a NULL state or on one side only drop out; the NULL label of
+    unknown codes is a group of its own."""
+    dims = {
+        "sigla_uf": F.col("sg_uf"),
+        "dependencia_administrativa": decode(F.col("tp_dependencia"), "dependencia_administrativa"),
+    }
+    keys = [F.col(YEAR_COLUMN).alias("ano_censo"), "sigla_uf", "dependencia_administrativa"]
+    m = paired_totals(matricula, "qt_mat_bas", escola, dims, "m").groupBy(*keys).agg(sum_measure("m").alias("quantidade_matriculas"))
+    t = paired_totals(turma, "qt_tur_bas", escola, dims, "t").groupBy(*keys).agg(sum_measure("t").alias("quantidade_turmas"))
+    t = t.select(F.col("ano_censo").alias("_a"), F.col("sigla_uf").alias("_u"), F.col("dependencia_administrativa").alias("_d"), "quantidade_turmas")
+    cond = (m.ano_censo == t._a) & (m.sigla_uf == t._u) & m.dependencia_administrativa.eqNullSafe(t._d)
+    joined = m.join(t, cond, "inner")
+    return joined.select(
+        "ano_censo",
+        "sigla_uf",
+        "dependencia_administrativa",
+        "quantidade_matriculas",
+        "quantidade_turmas",
+        round_ratio(F.col("quantidade_matriculas"), F.col("quantidade_turmas")).alias("razao_alunos_por_turma"),
+    )
+
+
 # --- SQL statements of the same results --------------------------------------
 
 SQL_DEPENDENCY_LABEL = (
@@ -371,3 +424,39 @@ SELECT m.ano_censo, m.sigla_uf, m.quantidade_matriculas, d.quantidade_docentes,
 FROM m JOIN d ON m.ano_censo = d.ano_censo AND m.sigla_uf = d.sigla_uf
 """
 
+
+ENROLMENTS_BY_LOCATION_SQL = """
+SELECT e.nu_ano_censo AS ano_censo, e.sg_uf AS sigla_uf,
+       CASE e.tp_localizacao WHEN '1' THEN 'urbana' WHEN '2' THEN 'rural' END AS localizacao,
+       CAST(SUM(CAST(m.qt_mat_bas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_matriculas
+FROM matricula m JOIN escola e ON m.co_entidade = e.co_entidade AND m.nu_ano_censo = e.nu_ano_censo
+GROUP BY 1, 2, 3
+"""
+
+ENROLMENTS_BY_SEX_SQL = f"""
+WITH g AS (
+  SELECT e.nu_ano_censo AS ano_censo, e.sg_uf AS sigla_uf,
+         CAST(SUM(CAST(m.qt_mat_bas_fem AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS f,
+         CAST(SUM(CAST(m.qt_mat_bas_masc AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS h
+  FROM matricula m JOIN escola e ON m.co_entidade = e.co_entidade AND m.nu_ano_censo = e.nu_ano_censo
+  GROUP BY 1, 2)
+SELECT ano_censo, sigla_uf, f AS quantidade_matriculas_feminino, h AS quantidade_matriculas_masculino,
+       {sql_round('100 * f', 'f + h')} AS percentual_feminino
+FROM g
+"""
+
+STUDENTS_PER_CLASS_BY_DEPENDENCY_SQL = f"""
+WITH m AS (
+  SELECT e.nu_ano_censo AS ano_censo, e.sg_uf AS sigla_uf, {SQL_DEPENDENCY_LABEL.replace('tp_dependencia', 'e.tp_dependencia')} AS dep,
+         CAST(SUM(CAST(x.qt_mat_bas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_matriculas
+  FROM matricula x JOIN escola e ON x.co_entidade = e.co_entidade AND x.nu_ano_censo = e.nu_ano_censo
+  GROUP BY 1, 2, 3),
+t AS (
+  SELECT e.nu_ano_censo AS ano_censo, e.sg_uf AS sigla_uf, {SQL_DEPENDENCY_LABEL.replace('tp_dependencia', 'e.tp_dependencia')} AS dep,
+         CAST(SUM(CAST(x.qt_tur_bas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_turmas
+  FROM turma x JOIN escola e ON x.co_entidade = e.co_entidade AND x.nu_ano_censo = e.nu_ano_censo
+  GROUP BY 1, 2, 3)
+SELECT m.ano_censo, m.sigla_uf, m.dep AS dependencia_administrativa, m.quantidade_matriculas, t.quantidade_turmas,
+       {sql_round('m.quantidade_matriculas', 't.quantidade_turmas')} AS razao_alunos_por_turma
+FROM m JOIN t ON m.ano_censo = t.ano_censo AND m.sigla_uf = t.sigla_uf AND m.dep IS NOT DISTINCT FROM t.dep
+"""

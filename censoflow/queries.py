@@ -187,3 +187,18 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _landing_listing(spark, tables_dir).where(F.col("path").endswith(".csv") & (F.col("length") > 0))
     headers = landing.header_columns(landing.read_headers_from_content(files))
     return landing_jobs.drift_from_headers(files.select("path", "length"), headers)
+
+
+def enrolments_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrolments of known schools per census year, state and location label."""
+    return metrics.enrolments_by_location(*_t(spark, tables_dir, "matricula", "escola"))
+
+
+def enrolments_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Female and male enrolments and the female share per census year and state."""
+    return metrics.enrolments_by_sex(*_t(spark, tables_dir, "matricula", "escola"))
+
+
+def students_per_class_by_dependency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students per class per census year, state and dependency label."""
+    return metrics.students_per_class_by_dependency(*_t(spark, tables_dir, "matricula", "turma", "escola"))

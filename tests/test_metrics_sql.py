@@ -33,6 +33,9 @@ CASES = {
     "staging_rows_by_year": quality.STAGING_ROWS_BY_YEAR_SQL,
     "type_staging_columns": quality.TYPE_STAGING_COLUMNS_SQL,
     "flattened_school_star": star.FLATTENED_SCHOOL_STAR_SQL,
+    "enrolments_by_location": metrics.ENROLMENTS_BY_LOCATION_SQL,
+    "enrolments_by_sex": metrics.ENROLMENTS_BY_SEX_SQL,
+    "students_per_class_by_dependency": metrics.STUDENTS_PER_CLASS_BY_DEPENDENCY_SQL,
 }
 
 
