@@ -184,7 +184,7 @@ def stage_versions(spark: SparkSession, storage_root: str, warehouse: Warehouse,
                 [(r["path"], r["names"], r["year"]) for r in with_rows], f"path string, names array<string>, {LOAD_YEAR} string"
             )
             conformed = landing.conform(records, files, columns, len(with_rows)).join(
-                F.broadcast(files.select("path", LOAD_YEAR)), "path"
+                landing.small(files.select("path", LOAD_YEAR), len(with_rows)), "path"
             )
             with dynamic_overwrite(spark):
                 conformed.select(*columns, LOAD_YEAR).write.insertInto(warehouse.name(warehouse.staging, table), overwrite=True)

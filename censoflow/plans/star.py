@@ -28,18 +28,32 @@ def flattened_school_star(escola: DataFrame, turma: DataFrame, matricula: DataFr
 
     The facts are reduced to one row per school-year before the left joins,
     so repeated fact rows add to the totals and never multiply school rows.
+    Identical school rows are collapsed to one row with a copy count before
+    the joins and expanded after them, so a school repeated across a large
+    share of the table crosses the shuffle once.
     """
     t = measure_totals(turma, "qt_tur_bas", "quantidade_turmas").drop("quantidade_turmas_rows")
     m = measure_totals(matricula, "qt_mat_bas", "quantidade_matriculas").drop("quantidade_matriculas_rows")
-    joined = escola.join(t, NATURAL_KEY, "left").join(m, NATURAL_KEY, "left")
-    return joined.select(
-        F.col(YEAR_COLUMN).alias("ano_censo"),
-        F.col(SCHOOL_COLUMN).alias("id_escola"),
+    rows = escola.select(
+        YEAR_COLUMN,
+        SCHOOL_COLUMN,
         F.col("no_entidade").alias("nome_escola"),
         F.col("sg_uf").alias("sigla_uf"),
         F.col("co_municipio").alias("id_municipio"),
         decode(F.col("tp_dependencia"), "dependencia_administrativa").alias("dependencia_administrativa"),
         decode(F.col("tp_localizacao"), "localizacao").alias("localizacao"),
+    )
+    collapsed = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    joined = collapsed.join(t, NATURAL_KEY, "left").join(m, NATURAL_KEY, "left")
+    expanded = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    return expanded.select(
+        F.col(YEAR_COLUMN).alias("ano_censo"),
+        F.col(SCHOOL_COLUMN).alias("id_escola"),
+        "nome_escola",
+        "sigla_uf",
+        "id_municipio",
+        "dependencia_administrativa",
+        "localizacao",
         "quantidade_turmas",
         "quantidade_matriculas",
     )

@@ -54,7 +54,8 @@ CSV_OPTIONS = {
 BROADCAST_FILES = 200_000
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
+def small(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a per-file table when the file count allows it."""
     return F.broadcast(df) if rows <= BROADCAST_FILES else df
 
 
@@ -228,7 +229,7 @@ def read_records(spark: SparkSession, storage_root: str, layouts: list[tuple[str
     # A file is read whole by one task and its records stay contiguous and in
     # file order within that task, so the smallest id of a file is its first record.
     first = records.groupBy("path").agg(F.min("_mono").alias("_first"))
-    return records.join(_small(first, len(layouts)), "path").select(
+    return records.join(small(first, len(layouts)), "path").select(
         "path", (F.col("_mono") - F.col("_first") + 1).alias("record"), "values", "ragged"
     )
 
@@ -253,9 +254,9 @@ def validate(spark: SparkSession, storage_root: str, files: DataFrame, dataset:
     records = read_records(spark, storage_root, loadable, dataset)
     if records is not None:
         info = parts.select("path", "year")
-        year_of = headers_df.select("path", "year_position").join(_small(info, n_files), "path")
+        year_of = headers_df.select("path", "year_position").join(small(info, n_files), "path")
         stats = (
-            records.join(_small(year_of, n_files), "path")
+            records.join(small(year_of, n_files), "path")
             .groupBy("path")
             .agg(
                 F.count(F.lit(1)).alias("records"),
@@ -267,7 +268,7 @@ def validate(spark: SparkSession, storage_root: str, files: DataFrame, dataset:
         )
     else:
         stats = spark.createDataFrame([], "path string, records bigint, _ragged bigint, _wrong bigint")
-    joined = parts.join(_small(headers_df, n_files), "path", "left").join(_small(stats, n_files), "path", "left")
+    joined = parts.join(small(headers_df, n_files), "path", "left").join(small(stats, n_files), "path", "left")
     readable_file = F.col("field_count").isNotNull() & ~F.coalesce(F.col("duplicate_header"), F.lit(False))
     records_col = F.when(readable_file, F.coalesce(F.col("records"), F.lit(0)))
     status = (
@@ -293,7 +294,7 @@ def validate(spark: SparkSession, storage_root: str, files: DataFrame, dataset:
 def records_as_cells(records: DataFrame, files: DataFrame, n_files: int) -> DataFrame:
     """One row per (path, record, column): each record's fields paired with
     its file's normalised header names."""
-    named = records.join(_small(files.select("path", "names"), n_files), "path")
+    named = records.join(small(files.select("path", "names"), n_files), "path")
     return named.select(
         "path", "record", F.explode(F.arrays_zip(F.col("names").alias("column_name"), F.col("values").alias("value"))).alias("cell")
     ).select("path", "record", F.col("cell.column_name").alias("column_name"), F.col("cell.value").alias("value"))
@@ -302,7 +303,7 @@ def records_as_cells(records: DataFrame, files: DataFrame, n_files: int) -> Data
 def conform(records: DataFrame, files: DataFrame, columns: list[str], n_files: int) -> DataFrame:
     """Records of files with differing layouts as rows of the given columns,
     matched by normalised name; a column a file lacks is NULL."""
-    named = records.join(_small(files.select("path", "names"), n_files), "path")
+    named = records.join(small(files.select("path", "names"), n_files), "path")
     cols = []
     for c in columns:
         pos = F.array_position(F.col("names"), F.lit(c)).cast("int")
