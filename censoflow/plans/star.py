@@ -10,7 +10,7 @@ from censoflow.functions.labels import decode
 from censoflow.operators.aggregates import NATURAL_KEY, measure_totals
 
 FLATTENED_COMMENTS = {
-    "ano_censo": "School census reference year.",
+    "ano_censo": "Census year of the data.",
     "id_escola": "School code.",
     "nome_escola": "School name.",
     "sigla_uf": "State abbreviation.",

@@ -369,7 +369,7 @@ VIEW_COMMENTS = {
     "view_escolas_por_uf_dependencia": (
         "Number of distinct schools by census year, state and administrative dependency.",
         {
-            "ano_censo": "School census reference year.",
+            "ano_censo": "Census year of the data.",
             "sigla_uf": "State abbreviation.",
             "dependencia_administrativa": "Administrative dependency (federal, estadual, municipal or privada).",
             "quantidade_escolas": "Number of distinct schools.",
@@ -378,7 +378,7 @@ VIEW_COMMENTS = {
     "view_escolas_por_uf_localizacao": (
         "Number of distinct schools by census year, state and location.",
         {
-            "ano_censo": "School census reference year.",
+            "ano_censo": "Census year of the data.",
             "sigla_uf": "State abbreviation.",
             "localizacao": "School location (urbana or rural).",
             "quantidade_escolas": "Number of distinct schools.",
@@ -387,7 +387,7 @@ VIEW_COMMENTS = {
     "view_percentual_escolas_infraestrutura": (
         "Infrastructure coverage by census year and state; percentages are of school rows.",
         {
-            "ano_censo": "School census reference year.",
+            "ano_censo": "Census year of the data.",
             "sigla_uf": "State abbreviation.",
             "quantidade_escolas": "Number of distinct schools.",
             "percentual_escolas_com_internet": "Percentage of school rows with internet access.",
@@ -401,7 +401,7 @@ VIEW_COMMENTS = {
     "view_turmas_por_escola_uf": (
         "Classes and mean classes per school by census year and state.",
         {
-            "ano_censo": "School census reference year.",
+            "ano_censo": "Census year of the data.",
             "sigla_uf": "State abbreviation.",
             "quantidade_turmas": "Total basic education classes.",
             "quantidade_escolas": "Distinct schools with a class row.",
@@ -411,7 +411,7 @@ VIEW_COMMENTS = {
     "view_matriculas_por_uf_dependencia": (
         "Enrolments by census year, state and administrative dependency.",
         {
-            "ano_censo": "School census reference year.",
+            "ano_censo": "Census year of the data.",
             "sigla_uf": "State abbreviation.",
             "dependencia_administrativa": "Administrative dependency (federal, estadual, municipal or privada).",
             "quantidade_matriculas": "Total basic education enrolments.",
@@ -420,7 +420,7 @@ VIEW_COMMENTS = {
     "view_razao_alunos_por_turma": (
         "Students per class by census year and state, from separately computed totals.",
         {
-            "ano_censo": "School census reference year.",
+            "ano_censo": "Census year of the data.",
             "sigla_uf": "State abbreviation.",
             "quantidade_matriculas": "Total basic education enrolments.",
             "quantidade_turmas": "Total basic education classes.",
