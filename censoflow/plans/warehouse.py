@@ -431,60 +431,62 @@ VIEW_COMMENTS = {
 
 
 def view_statements(analytics: str) -> dict[str, str]:
-    """``SELECT`` text of each metric view over the warehouse tables."""
-    a = q(analytics)
-    e = f"{a}.dim_escola"
-    dep = f"{a}.dim_dependencia_administrativa"
-    loc = f"{a}.dim_localizacao"
-    tur = f"{a}.dim_turma"
-    mat = f"{a}.fato_matricula"
+    """``SELECT`` text of each metric view over the warehouse tables.
+
+    Facts meet schools through ``USING (id_escola, ano_censo)``; codes meet
+    their lookup through ``USING`` on the code column, left-joined so unknown
+    codes keep a NULL label.  Sums are reduced per year and state before the
+    students-per-class ratio joins them.
+    """
+    ns = q(analytics)
+    schools = f"{ns}.dim_escola"
+    classes = f"{ns}.dim_turma"
+    enrolments = f"{ns}.fato_matricula"
+    deps = f"{ns}.dim_dependencia_administrativa"
+    places = f"{ns}.dim_localizacao"
+    one = "'1'"
     flags = ["internet", "biblioteca", "laboratorio_informatica", "laboratorio_ciencias", "agua_potavel", "energia_rede_publica"]
-    pct = ",\n  ".join(
-        f"{_sql_ratio(f'100 * count_if(e.possui_{f} = ' + chr(39) + '1' + chr(39) + ')', 'count(*)')} AS percentual_escolas_com_{f}"
-        for f in flags
+    shares = ",\n  ".join(
+        f"{_sql_ratio(f'100 * count_if(possui_{f} = {one})', 'count(*)')} AS percentual_escolas_com_{f}" for f in flags
     )
-    m_cte = (
-        f"SELECT e.ano_censo, e.sigla_uf, CAST(sum(CAST(m.quantidade_matriculas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_matriculas "
-        f"FROM {mat} m JOIN {e} e ON m.id_escola = e.id_escola AND m.ano_censo = e.ano_censo GROUP BY e.ano_censo, e.sigla_uf"
+    total = "CAST(sum(CAST({0} AS DECIMAL(28,6))) AS DECIMAL(38,6))"
+    enrolled = (
+        f"SELECT ano_censo, sigla_uf, {total.format('quantidade_matriculas')} AS quantidade_matriculas "
+        f"FROM {enrolments} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL"
     )
-    t_cte = (
-        f"SELECT e.ano_censo, e.sigla_uf, CAST(sum(CAST(t.quantidade_turmas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_turmas "
-        f"FROM {tur} t JOIN {e} e ON t.id_escola = e.id_escola AND t.ano_censo = e.ano_censo GROUP BY e.ano_censo, e.sigla_uf"
+    taught = (
+        f"SELECT ano_censo, sigla_uf, {total.format('quantidade_turmas')} AS quantidade_turmas "
+        f"FROM {classes} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL"
     )
     return {
         "view_escolas_por_uf_dependencia": (
-            f"SELECT e.ano_censo, e.sigla_uf, d.dependencia_administrativa, count(DISTINCT e.id_escola) AS quantidade_escolas "
-            f"FROM {e} e LEFT JOIN {dep} d ON e.id_dependencia_administrativa = d.id_dependencia_administrativa "
-            f"GROUP BY e.ano_censo, e.sigla_uf, d.dependencia_administrativa"
+            f"SELECT ano_censo, sigla_uf, dependencia_administrativa, count(DISTINCT id_escola) AS quantidade_escolas "
+            f"FROM {schools} LEFT JOIN {deps} USING (id_dependencia_administrativa) GROUP BY ALL"
         ),
         "view_escolas_por_uf_localizacao": (
-            f"SELECT e.ano_censo, e.sigla_uf, l.localizacao, count(DISTINCT e.id_escola) AS quantidade_escolas "
-            f"FROM {e} e LEFT JOIN {loc} l ON e.id_localizacao = l.id_localizacao "
-            f"GROUP BY e.ano_censo, e.sigla_uf, l.localizacao"
+            f"SELECT ano_censo, sigla_uf, localizacao, count(DISTINCT id_escola) AS quantidade_escolas "
+            f"FROM {schools} LEFT JOIN {places} USING (id_localizacao) GROUP BY ALL"
         ),
         "view_percentual_escolas_infraestrutura": (
-            f"SELECT e.ano_censo, e.sigla_uf, count(DISTINCT e.id_escola) AS quantidade_escolas,\n  {pct}\n"
-            f"FROM {e} e GROUP BY e.ano_censo, e.sigla_uf"
+            f"SELECT ano_censo, sigla_uf, count(DISTINCT id_escola) AS quantidade_escolas,\n  {shares}\n"
+            f"FROM {schools} GROUP BY ano_censo, sigla_uf"
         ),
         "view_turmas_por_escola_uf": (
             f"SELECT ano_censo, sigla_uf, quantidade_turmas, quantidade_escolas, "
             f"{_sql_ratio('quantidade_turmas', 'quantidade_escolas')} AS media_turmas_por_escola FROM ("
-            f"SELECT e.ano_censo, e.sigla_uf, CAST(sum(CAST(t.quantidade_turmas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_turmas, "
-            f"count(DISTINCT e.id_escola) AS quantidade_escolas "
-            f"FROM {tur} t JOIN {e} e ON t.id_escola = e.id_escola AND t.ano_censo = e.ano_censo GROUP BY e.ano_censo, e.sigla_uf) g"
+            f"SELECT ano_censo, sigla_uf, {total.format('quantidade_turmas')} AS quantidade_turmas, "
+            f"count(DISTINCT id_escola) AS quantidade_escolas "
+            f"FROM {classes} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL) per_state"
         ),
         "view_matriculas_por_uf_dependencia": (
-            f"SELECT e.ano_censo, e.sigla_uf, d.dependencia_administrativa, "
-            f"CAST(sum(CAST(m.quantidade_matriculas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_matriculas "
-            f"FROM {mat} m JOIN {e} e ON m.id_escola = e.id_escola AND m.ano_censo = e.ano_censo "
-            f"LEFT JOIN {dep} d ON e.id_dependencia_administrativa = d.id_dependencia_administrativa "
-            f"GROUP BY e.ano_censo, e.sigla_uf, d.dependencia_administrativa"
+            f"SELECT ano_censo, sigla_uf, dependencia_administrativa, {total.format('quantidade_matriculas')} AS quantidade_matriculas "
+            f"FROM {enrolments} JOIN {schools} USING (id_escola, ano_censo) "
+            f"LEFT JOIN {deps} USING (id_dependencia_administrativa) GROUP BY ALL"
         ),
         "view_razao_alunos_por_turma": (
-            f"WITH m AS ({m_cte}), t AS ({t_cte}) "
-            f"SELECT m.ano_censo, m.sigla_uf, m.quantidade_matriculas, t.quantidade_turmas, "
-            f"{_sql_ratio('m.quantidade_matriculas', 't.quantidade_turmas')} AS razao_alunos_por_turma "
-            f"FROM m JOIN t ON m.ano_censo = t.ano_censo AND m.sigla_uf = t.sigla_uf"
+            f"SELECT ano_censo, sigla_uf, quantidade_matriculas, quantidade_turmas, "
+            f"{_sql_ratio('quantidade_matriculas', 'quantidade_turmas')} AS razao_alunos_por_turma "
+            f"FROM ({enrolled}) enrolled_by_state JOIN ({taught}) taught_by_state USING (ano_censo, sigla_uf)"
         ),
     }
 
