@@ -45,3 +45,19 @@ def test_report_matches_sql(spark, name, folder):
     d = tables_dir(folder)
     df = getattr(queries, name)(spark, d)
     assert_same_rows(df, duckdb_rows(d, CASES[name], ALL))
+
+
+@pytest.mark.parametrize("name", ["enrolments_by_dependency", "teachers_by_municipality", "rank_states_by_schools", "flattened_school_star"])
+def test_results_independent_of_shuffle_partitions(spark, name):
+    d = tables_dir("sf0.01")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = getattr(queries, name)(spark, d)
+        one_rows = one.drop("ordinal").collect() if "ordinal" in one.columns else one.collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = getattr(queries, name)(spark, d)
+        many_rows = many.drop("ordinal").collect() if "ordinal" in many.columns else many.collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert sorted(one_rows, key=repr) == sorted(many_rows, key=repr)
