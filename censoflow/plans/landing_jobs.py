@@ -7,8 +7,6 @@ DataFrames or, for the loads, a report of what was written.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +65,18 @@ def schema_drift_report(spark: SparkSession, storage_root: str, dataset: str = D
     return drift_from_headers(files, landing.header_columns(landing.read_headers(files, storage_root)), dataset)
 
 
-def landing_file_validation(spark: SparkSession, storage_root: str, dataset: str = DATASET) -> DataFrame:
+def landing_file_validation(
+    spark: SparkSession, storage_root: str, dataset: str = DATASET, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every landing file with its status (first defect or ``ok``), data
-    records and, for ``ok`` files, records of another census year."""
+    records and, for ``ok`` files, records of another census year.  With a
+    warehouse, the files that must not be staged are kept there as the
+    quarantine list."""
     files = landing.list_landing(spark, storage_root, dataset)
-    return landing.validate(spark, storage_root, files, dataset).select("path", "status", "records", "wrong_year")
+    validation = landing.validate(spark, storage_root, files, dataset).select("path", "status", "records", "wrong_year")
+    if warehouse is not None:
+        write_quarantine(warehouse, validation)
+    return validation
 
 
 def quarantine(validation: DataFrame) -> DataFrame:
@@ -197,18 +202,27 @@ def stage_versions(spark: SparkSession, storage_root: str, warehouse: Warehouse,
     return loaded, failures
 
 
-def _newest_parseable(validation: DataFrame) -> DataFrame:
+def _with_names(files: DataFrame, dataset: str) -> DataFrame:
+    """The listing with its layout parts and name checks, from paths alone."""
+    parts = landing.with_landing_parts(files, dataset)
+    return parts.withColumn("is_csv", F.col("name").endswith(".csv")).withColumn(
+        "name_ok", F.col("is_csv") & F.col("stamp").isNotNull()
+    )
+
+
+def _newest_parseable(parts: DataFrame) -> DataFrame:
     """Per (table, year) the file with the largest stamp among parseable
     ``.csv`` names in the landing layout."""
-    parseable = validation.where(F.col("folder").isNotNull() & F.col("name_ok"))
+    parseable = parts.where(F.col("folder").isNotNull() & F.col("name_ok"))
     top = parseable.groupBy("table_name", "year").agg(F.max("stamp").alias("_top"))
     return parseable.join(top, ["table_name", "year"]).where(F.col("stamp") == F.col("_top")).drop("_top")
 
 
-def _validation_for(spark: SparkSession, storage_root: str, files: DataFrame, dataset: str) -> DataFrame:
-    v = landing.validate(spark, storage_root, files, dataset)
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
-    return v.withColumn("is_csv", name.endswith(".csv")).withColumn("name_ok", F.col("is_csv") & F.col("stamp").isNotNull())
+def _validate_newest(spark: SparkSession, storage_root: str, newest: DataFrame, dataset: str) -> list:
+    """Validate only the winning versions: older versions are never read."""
+    listing = newest.select("path", "length", "modification_time")
+    validation = landing.validate(spark, storage_root, listing, dataset)
+    return validation.orderBy("table_name", "year", "path").collect()
 
 
 def load_year(
@@ -228,13 +242,12 @@ def load_year(
     files = files.where(F.col("path").rlike(rf"^landing/{dataset}/[^/]+/{year}/[^/]+\.csv$"))
     if not files.limit(1).collect():
         raise ValueError(f"no landing files for {year} under {storage_root}")
-    validation = _validation_for(spark, storage_root, files, dataset)
-    bad = validation.where(~F.col("name_ok")).select("path").limit(5).collect()
+    parts = _with_names(files, dataset)
+    bad = parts.where(~F.col("name_ok")).select("path").limit(5).collect()
     if bad:
         raise ValueError(f"landing names that do not parse: {[r['path'] for r in bad]}")
-    chosen = _newest_parseable(validation).orderBy("table_name", "path").collect()
     per_table: dict[str, object] = {}
-    for r in chosen:
+    for r in _validate_newest(spark, storage_root, _newest_parseable(parts), dataset):
         per_table.setdefault(r["table_name"], r)
     loaded, failures = stage_versions(spark, storage_root, warehouse, list(per_table.values()), dataset)
     report = spark.createDataFrame(
@@ -255,11 +268,12 @@ def backfill_staging_years(spark: SparkSession, storage_root: str, warehouse: Wa
     keep their previous staging rows; the rest load, one job per table.
     """
     files = landing.list_landing(spark, storage_root, dataset)
-    validation = _validation_for(spark, storage_root, files, dataset).where(F.col("folder").isNotNull() & F.col("is_csv"))
-    broken_dirs = validation.where(~F.col("name_ok")).select("folder", "year").distinct()
-    newest = _newest_parseable(validation)
-    tagged = newest.join(broken_dirs.withColumn("_broken", F.lit(True)), ["folder", "year"], "left")
-    candidates = tagged.orderBy("table_name", "year", "path").collect()
+    parts = _with_names(files, dataset).where(F.col("folder").isNotNull() & F.col("is_csv"))
+    broken = {(r["folder"], r["year"]) for r in parts.where(~F.col("name_ok")).select("folder", "year").distinct().collect()}
+    candidates = [
+        r.asDict() | {"_broken": (r["folder"], r["year"]) in broken}
+        for r in _validate_newest(spark, storage_root, _newest_parseable(parts), dataset)
+    ]
     chosen, failed = {}, {}
     for r in candidates:
         key = (r["table_name"], r["year"])
@@ -278,12 +292,3 @@ def backfill_staging_years(spark: SparkSession, storage_root: str, warehouse: Wa
     return spark.createDataFrame(
         rows, "table_name string, year string, status string, source_path string, stamp bigint, rows_loaded bigint"
     )
-
-
-def staged_union(warehouse: Warehouse, tables: list[str]) -> dict[str, DataFrame]:
-    """The staging tables that exist, without the load partition column."""
-    return {t: warehouse.staging_table(t) for t in tables if warehouse.exists(warehouse.staging, t)}
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

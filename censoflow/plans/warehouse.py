@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from censoflow.config import LOOKUPS, TableMapping
 from censoflow.operators.keys import (
@@ -542,7 +541,3 @@ def publish_flattened_star(warehouse: Warehouse, view: str = "view_escola_estrel
     spark.sql(f"DROP VIEW IF EXISTS {full}")
     spark.sql(f"CREATE VIEW {full} ({cols}) COMMENT 'One row per school row with labels and class and enrolment totals.' AS {select}")
     return full
-
-
-def schema_of(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
