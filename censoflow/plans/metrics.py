@@ -82,13 +82,21 @@ def infrastructure_by_municipality(escola: DataFrame) -> DataFrame:
     return _coverage(escola, ["ano_censo", "sigla_uf", "id_municipio"], {"id_municipio": F.col("co_municipio")})
 
 
-def classes_per_school(turma: DataFrame, escola: DataFrame) -> DataFrame:
-    """Total classes, schools with a class row and mean classes per such school."""
+def class_state_totals(turma: DataFrame, escola: DataFrame) -> DataFrame:
+    """Classes of known schools and schools with a class row, per year and
+    state (NULL state kept).  Both class metrics derive from this one frame,
+    so a plan that needs both computes the pairing once (Spark reuses the
+    identical exchange)."""
     pairs = paired_totals(turma, "qt_tur_bas", escola, {"sigla_uf": F.col("sg_uf")}, "turmas")
-    agg = pairs.groupBy(F.col(YEAR_COLUMN).alias("ano_censo"), "sigla_uf").agg(
+    return pairs.groupBy(F.col(YEAR_COLUMN).alias("ano_censo"), "sigla_uf").agg(
         sum_measure("turmas").alias("quantidade_turmas"),
         F.count_distinct(SCHOOL_COLUMN).alias("quantidade_escolas"),
     )
+
+
+def classes_per_school(turma: DataFrame, escola: DataFrame) -> DataFrame:
+    """Total classes, schools with a class row and mean classes per such school."""
+    agg = class_state_totals(turma, escola)
     return agg.select(
         "ano_censo",
         "sigla_uf",
@@ -130,8 +138,7 @@ def enrolment_totals(matricula: DataFrame, escola: DataFrame) -> DataFrame:
 
 def class_totals(turma: DataFrame, escola: DataFrame) -> DataFrame:
     """Classes of known schools per year and state (NULL state kept)."""
-    pairs = paired_totals(turma, "qt_tur_bas", escola, {"sigla_uf": F.col("sg_uf")}, "turmas")
-    return pairs.groupBy(F.col(YEAR_COLUMN).alias("ano_censo"), "sigla_uf").agg(sum_measure("turmas").alias("quantidade_turmas"))
+    return class_state_totals(turma, escola).select("ano_censo", "sigla_uf", "quantidade_turmas")
 
 
 def students_per_class(matricula: DataFrame, turma: DataFrame, escola: DataFrame) -> DataFrame:
@@ -168,17 +175,29 @@ def rank_states_by_schools(escola: DataFrame) -> DataFrame:
 
 def state_year_dashboard(escola: DataFrame, turma: DataFrame, matricula: DataFrame) -> DataFrame:
     """One row per year and state of the coverage view, with mean classes per
-    school and the students-per-class figures of the same year and state."""
+    school and the students-per-class figures of the same year and state.
+
+    Each aggregate is computed once: class totals and enrolment totals meet
+    in one outer join, and the students-per-class figures are kept only where
+    both sides exist with a non-NULL state, as in that view."""
     cov = infrastructure_coverage(escola).select("ano_censo", "sigla_uf", "quantidade_escolas", "percentual_escolas_com_internet")
-    cls = classes_per_school(turma, escola).select(
-        F.col("ano_censo").alias("_a1"), F.col("sigla_uf").alias("_u1"), "media_turmas_por_escola"
+    cls = class_state_totals(turma, escola).select(
+        F.col("ano_censo").alias("_a1"), F.col("sigla_uf").alias("_u1"), F.col("quantidade_turmas").alias("_t"),
+        F.col("quantidade_escolas").alias("_s"),
     )
-    spc = students_per_class(matricula, turma, escola).select(
-        F.col("ano_censo").alias("_a2"), F.col("sigla_uf").alias("_u2"), "quantidade_matriculas", "razao_alunos_por_turma"
+    enr = enrolment_totals(matricula, escola).select(
+        F.col("ano_censo").alias("_a2"), F.col("sigla_uf").alias("_u2"), F.col("quantidade_matriculas").alias("_m")
     )
-    out = cov.join(cls, (cov.ano_censo == cls._a1) & cov.sigla_uf.eqNullSafe(cls._u1), "left").join(
-        spc, (cov.ano_censo == spc._a2) & cov.sigla_uf.eqNullSafe(spc._u2), "left"
+    both = cls.join(enr, (cls._a1 == enr._a2) & cls._u1.eqNullSafe(enr._u2), "full_outer").select(
+        F.coalesce("_a1", "_a2").alias("_a"),
+        F.when(F.col("_a1").isNotNull(), F.col("_u1")).otherwise(F.col("_u2")).alias("_u"),
+        round_ratio(F.col("_t"), F.col("_s")).alias("media_turmas_por_escola"),
+        F.when(F.col("_a1").isNotNull() & F.col("_a2").isNotNull() & F.col("_u1").isNotNull(), F.col("_m")).alias("quantidade_matriculas"),
+        F.when(F.col("_a1").isNotNull() & F.col("_a2").isNotNull() & F.col("_u1").isNotNull(), round_ratio(F.col("_m"), F.col("_t"))).alias(
+            "razao_alunos_por_turma"
+        ),
     )
+    out = cov.join(both, (cov.ano_censo == both._a) & cov.sigla_uf.eqNullSafe(both._u), "left")
     return out.select(
         "ano_censo",
         "sigla_uf",
