@@ -154,6 +154,15 @@ def _copy_members(storage_root: str):
     return run
 
 
+def check_new_versions(storage_root: str, plan: DataFrame) -> None:
+    """Landing versions are immutable: fail before writing when a planned
+    landing path already exists.  The plan has one row per selected member,
+    so its paths are checked where the job is planned."""
+    taken = [r["landing_path"] for r in plan.select("landing_path").collect() if storage.exists(storage.join(storage_root, r["landing_path"]))]
+    if taken:
+        raise ValueError(f"landing versions already exist: {taken[:5]}")
+
+
 def land_members(spark: SparkSession, storage_root: str, plan: DataFrame, archives: DataFrame, members: int) -> DataFrame:
     """Copy each planned member unchanged to its landing path and return the
     landed manifest.
@@ -189,6 +198,7 @@ def extract_archive(
     checkpoint_dir(spark)
     plan = plan.checkpoint(eager=True)
     n = check_landing_plan(plan)
+    check_new_versions(storage_root, plan)
     return land_members(spark, storage_root, plan, archives, n)
 
 
@@ -210,4 +220,5 @@ def extract_all_archives(
     checkpoint_dir(spark)
     plan = plan.checkpoint(eager=True)
     n = check_landing_plan(plan, archives)
+    check_new_versions(storage_root, plan)
     return land_members(spark, storage_root, plan, archives, n)

@@ -55,6 +55,11 @@ def write_atomically(uri: str, chunks: Iterable[bytes]) -> int:
     return written
 
 
+def exists(uri: str) -> bool:
+    fs, path = resolve(uri)
+    return fs.get_file_info(path).type != pafs.FileType.NotFound
+
+
 def list_files(root: str) -> list[tuple[str, int, int]]:
     """``(relative path, size, modification time in ms)`` of every regular
     file under ``root``, recursively.  Like Spark's own file index, the

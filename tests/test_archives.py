@@ -121,3 +121,10 @@ def test_members_spread_over_tasks(spark):
     members = archives.archive_members(archives.list_archives(spark, root))
     plan = archives.plan_landing(archives.select_members(members), F.lit(1))
     assert plan.count() == 4
+
+
+def test_extract_refuses_to_overwrite_a_version(spark):
+    root = archive_root()
+    archives.extract_archive(spark, root, "raw/censo_escolar/2025/micro_2025.zip", 77)
+    with pytest.raises(ValueError, match="already exist"):
+        archives.extract_archive(spark, root, "raw/censo_escolar/2025/micro_2025.zip", 77)
