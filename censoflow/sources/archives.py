@@ -222,3 +222,23 @@ def extract_all_archives(
     n = check_landing_plan(plan, archives)
     check_new_versions(storage_root, plan)
     return land_members(spark, storage_root, plan, archives, n)
+
+
+# The selection rule over an archive member listing (``archive_entries``),
+# stated in SQL for DuckDB with the default data folder and keywords.
+SELECT_ARCHIVE_MEMBERS_SQL = """
+WITH m AS (
+  SELECT archive_path, member_path, regexp_extract(member_path, '([^/]+)/*$', 1) AS base
+  FROM archive_entries),
+k AS (
+  SELECT *, upper(regexp_replace(base, '(?i)_[0-9]{4}(\\.csv)$', '\\1')) AS key FROM m)
+SELECT archive_path, member_path,
+       NULLIF(regexp_extract(archive_path, '(?:^|/)raw/censo_escolar/([0-9]{4})(?:/|$)', 1), '') AS year,
+       lower(regexp_replace(base, '(?i)^tabela_|_[0-9]{4}\\.csv$', '', 'g')) AS table_name
+FROM k
+WHERE NOT ends_with(member_path, '/')
+  AND list_contains(string_split(lower(member_path), '/'), 'dados')
+  AND ends_with(key, '.CSV')
+  AND (contains(key, 'TABELA_ESCOLA') OR contains(key, 'TABELA_TURMA')
+       OR contains(key, 'TABELA_MATRICULA') OR contains(key, 'TABELA_DOCENTE'))
+"""

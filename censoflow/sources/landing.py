@@ -309,3 +309,25 @@ def conform(records: DataFrame, files: DataFrame, columns: list[str], n_files: i
         pos = F.array_position(F.col("names"), F.lit(c)).cast("int")
         cols.append(F.when(pos > 0, F.element_at(F.col("values"), pos)).alias(c))
     return named.select("path", "record", *cols)
+
+
+# The version audit over the ``landing_files`` listing, stated in SQL for DuckDB.
+LANDING_VERSION_AUDIT_SQL = """
+WITH p AS (
+  SELECT path,
+         regexp_extract(path, '^landing/censo_escolar/([^/]+)/([^/]+)/([^/]+)$', 1) AS folder,
+         regexp_extract(path, '^landing/censo_escolar/([^/]+)/([^/]+)/([^/]+)$', 2) AS year,
+         regexp_extract(path, '^landing/censo_escolar/([^/]+)/([^/]+)/([^/]+)$', 3) AS name
+  FROM landing_files
+  WHERE regexp_matches(path, '^landing/censo_escolar/[^/]+/[^/]+/[^/]+$')),
+n AS (
+  SELECT path, folder, year,
+         CASE WHEN regexp_matches(name, '(?i)^(.*?)_([0-9]+)\\.csv$')
+              THEN lower(regexp_extract(name, '(?i)^(.*?)_([0-9]+)\\.csv$', 1)) END AS table_name,
+         CASE WHEN regexp_matches(name, '(?i)^(.*?)_([0-9]+)\\.csv$')
+              THEN TRY_CAST(regexp_extract(name, '(?i)^(.*?)_([0-9]+)\\.csv$', 2) AS BIGINT) END AS stamp
+  FROM p WHERE ends_with(name, '.csv'))
+SELECT path, folder, year, table_name, stamp,
+       coalesce(stamp = max(stamp) OVER (PARTITION BY folder, year), false) AS is_newest
+FROM n
+"""

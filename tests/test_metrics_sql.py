@@ -6,9 +6,10 @@ import pytest
 
 from censoflow import queries
 from censoflow.plans import metrics, quality, star, teachers
+from censoflow.sources import archives, landing
 from tests.conftest import assert_same_rows, duckdb_rows, tables_dir
 
-ALL = ["escola", "turma", "matricula", "docente"]
+ALL = ["escola", "turma", "matricula", "docente", "landing_files", "archive_entries"]
 
 CASES = {
     "schools_by_dependency": metrics.SCHOOLS_BY_DEPENDENCY_SQL,
@@ -36,6 +37,8 @@ CASES = {
     "enrolments_by_location": metrics.ENROLMENTS_BY_LOCATION_SQL,
     "enrolments_by_sex": metrics.ENROLMENTS_BY_SEX_SQL,
     "students_per_class_by_dependency": metrics.STUDENTS_PER_CLASS_BY_DEPENDENCY_SQL,
+    "select_archive_members": archives.SELECT_ARCHIVE_MEMBERS_SQL,
+    "landing_version_audit": landing.LANDING_VERSION_AUDIT_SQL,
 }
 
 
