@@ -39,9 +39,10 @@ def list_archives(spark: SparkSession, storage_root: str, dataset: str = DATASET
         .load(storage.join(storage_root, "raw", dataset))
         .select("path", "length")
     )
+    path = storage.decoded_path(F.col("path"))
     return listing.select(
-        F.regexp_extract("path", rf"^.*/(raw/{dataset}/.*)$", 1).alias("archive_path"),
-        F.col("path").alias("uri"),
+        F.regexp_extract(path, rf"^.*/(raw/{dataset}/.*)$", 1).alias("archive_path"),
+        path.alias("uri"),
         "length",
     )
 

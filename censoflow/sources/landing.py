@@ -212,7 +212,7 @@ def read_records(spark: SparkSession, storage_root: str, layouts: list[tuple[str
         )
         frames.append(
             df.select(
-                F.regexp_extract(F.col("_metadata.file_path"), rf"^.*/(landing/{dataset}/.*)$", 1).alias("path"),
+                F.regexp_extract(storage.decoded_path(F.col("_metadata.file_path")), rf"^.*/(landing/{dataset}/.*)$", 1).alias("path"),
                 F.monotonically_increasing_id().alias("_mono"),
                 F.array(*[F.col(f"c{i}") for i in range(1, width + 1)]).alias("values"),
                 # The length test always holds; it keeps a data column in the

@@ -13,10 +13,19 @@ import uuid
 from typing import Iterable
 
 from pyarrow import fs as pafs
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 CHUNK = 1 << 20  # copy in 1 MiB pieces; no task holds a whole file
 
 
+def decoded_path(c: Column) -> Column:
+    """A file path as Spark reports it (percent-encoded URI) back in plain
+    text.  A literal ``+`` is protected first, since URL decoding would turn
+    it into a space."""
+    return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
+
+
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     """File system and path inside it for a URI or local path."""
     if uri.startswith("file:"):

@@ -128,3 +128,9 @@ def test_extract_refuses_to_overwrite_a_version(spark):
     archives.extract_archive(spark, root, "raw/censo_escolar/2025/micro_2025.zip", 77)
     with pytest.raises(ValueError, match="already exist"):
         archives.extract_archive(spark, root, "raw/censo_escolar/2025/micro_2025.zip", 77)
+
+
+def test_archive_names_with_spaces(spark):
+    root = archive_root(name="raw/censo_escolar/2025/micro dados+extra 2025.zip")
+    rows = archives.list_archive_members(spark, root).collect()
+    assert {r["archive_path"] for r in rows} == {"raw/censo_escolar/2025/micro dados+extra 2025.zip"}

@@ -238,3 +238,12 @@ def test_schema_drift(spark, area):
 def test_listing_includes_empty_files(spark, area):
     files = landing.list_landing(spark, area)
     assert files.where(F.col("length") == 0).count() == 1
+
+
+def test_names_with_spaces_and_plus_signs(spark):
+    # Made-up folder and file names with characters that URIs encode.
+    root = write_files(fresh_root(), {f"{L}/turma a+b/2025/turma x+y_4.csv": TURMA_OK})
+    got = {r["path"]: (r["status"], r["records"]) for r in landing_jobs.landing_file_validation(spark, root).collect()}
+    assert got == {f"{L}/turma a+b/2025/turma x+y_4.csv": ("ok", 2)}
+    cells = landing_jobs.scan_landing_records(spark, root).collect()
+    assert len(cells) == 6 and {r["path"] for r in cells} == {f"{L}/turma a+b/2025/turma x+y_4.csv"}
