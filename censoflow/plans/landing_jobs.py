@@ -97,7 +97,7 @@ def scan_landing_records(spark: SparkSession, storage_root: str, dataset: str =
     file order), normalised column name and text value."""
     files = landing.list_landing(spark, storage_root, dataset)
     valid = [r for r in landing.validate(spark, storage_root, files, dataset).where(F.col("status") == "ok").collect()]
-    records = landing.read_records(spark, storage_root, [(r["path"], r["field_count"]) for r in valid], dataset)
+    records = landing.read_records(spark, storage_root, [(r["path"], r["field_count"]) for r in valid], dataset, numbered=True)
     if records is None:
         return spark.createDataFrame([], "path string, record bigint, column_name string, value string")
     named = spark.createDataFrame([(r["path"], r["names"]) for r in valid], "path string, names array<string>")

@@ -186,14 +186,17 @@ def header_summary(columns: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, storage_root: str, layouts: list[tuple[str, int]], dataset: str = DATASET) -> DataFrame | None:
+def read_records(
+    spark: SparkSession, storage_root: str, layouts: list[tuple[str, int]], dataset: str = DATASET, numbered: bool = False
+) -> DataFrame | None:
     """Parse the data records of the given ``(path, field count)`` files.
 
     Files are read together per field count with a positional all-text
     schema plus a corrupt-record column, so a record whose field count
     differs from its header is flagged rather than silently padded.  Returns
-    ``path``, ``record`` (1-based, file order), ``values`` (array of text)
-    and ``ragged``; None when there is nothing to read.
+    ``path``, ``values`` (array of text) and ``ragged``, plus ``record``
+    (1-based, file order) when ``numbered``; None when there is nothing to
+    read.  Each file is parsed once.
     """
     frames = []
     by_width: dict[int, list[str]] = {}
@@ -226,12 +229,13 @@ def read_records(spark: SparkSession, storage_root: str, layouts: list[tuple[str
     records = frames[0]
     for f in frames[1:]:
         records = records.unionByName(f)
-    # A file is read whole by one task and its records stay contiguous and in
-    # file order within that task, so the smallest id of a file is its first record.
-    first = records.groupBy("path").agg(F.min("_mono").alias("_first"))
-    return records.join(small(first, len(layouts)), "path").select(
-        "path", (F.col("_mono") - F.col("_first") + 1).alias("record"), "values", "ragged"
-    )
+    if not numbered:
+        return records.drop("_mono")
+    # A file is read whole by one task and its records keep file order in
+    # that task, so ordering a file's records by the increasing id numbers
+    # them in file order.
+    order = Window.partitionBy("path").orderBy("_mono")
+    return records.select("path", F.row_number().over(order).cast("bigint").alias("record"), "values", "ragged")
 
 
 def validate(spark: SparkSession, storage_root: str, files: DataFrame, dataset: str = DATASET) -> DataFrame:
@@ -308,7 +312,7 @@ def conform(records: DataFrame, files: DataFrame, columns: list[str], n_files: i
     for c in columns:
         pos = F.array_position(F.col("names"), F.lit(c)).cast("int")
         cols.append(F.when(pos > 0, F.element_at(F.col("values"), pos)).alias(c))
-    return named.select("path", "record", *cols)
+    return named.select("path", *cols)
 
 
 # The version audit over the ``landing_files`` listing, stated in SQL for DuckDB.
