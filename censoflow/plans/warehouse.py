@@ -318,8 +318,9 @@ def merge_by_business_key(
     ycol = mapping.target_year_column
     cols = mapping.target_columns
     distinct = source.select(*cols).distinct()
-    versions = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
-    tagged = distinct.join(versions, keys)
+    # Versions per key, NULL key parts grouping together; repeats are gone
+    # after the distinct, so a key's partition holds only its differing rows.
+    tagged = distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     rejected = tagged.where(F.col("_versions") > 1).drop("_versions")
     accepted = tagged.where(F.col("_versions") == 1).drop("_versions")
     rejects_name = rejects_table or f"{mapping.target_table}_rejects"
@@ -329,13 +330,13 @@ def merge_by_business_key(
     years = source.select(F.col(ycol)).distinct()
     target_years = target.join(years, ycol, "left_semi")
     src_flagged = accepted.withColumn("_in_src", F.lit(True))
-    joined = target_years.alias("t").join(src_flagged.alias("s"), keys, "full_outer")
+    # Keys match NULL-safely, so a NULL key part merges like any other value.
+    on = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    joined = target_years.alias("t").join(src_flagged.alias("s"), on, "full_outer")
     # A key present in the accepted source takes its values, NULLs included;
     # any other target row keeps its own.
     values = [
-        F.col(k).alias(k)
-        if k in keys
-        else F.when(F.col("s._in_src").isNotNull(), F.col(f"s.{k}")).otherwise(F.col(f"t.{k}")).alias(k)
+        F.when(F.col("s._in_src").isNotNull(), F.col(f"s.{k}")).otherwise(F.col(f"t.{k}")).alias(k)
         for k in cols
     ]
     merged = joined.select(F.col(f"t.{key_col}").alias(key_col), *values)

@@ -241,3 +241,14 @@ def test_flattened_star_view(spark, staging):
     got = sorted(spark.table(view).collect(), key=repr)
     assert got == sorted(flattened_school_star(staging["escola"], staging["turma"], staging["matricula"]).collect(), key=repr)
     assert spark.catalog.getTable(view).description
+
+
+def test_merge_matches_null_key_parts(spark, staging):
+    w = _warehouse(spark, "mgnull")
+    source = wh.project_year(staging["escola"], ESCOLA_MAP, "2025").withColumn(
+        "id_escola", F.when(F.col("id_escola") == "7", F.lit(None)).otherwise(F.col("id_escola"))
+    )
+    keys = ["ano_censo", "id_escola"]
+    first = sorted(tuple(r) for r in wh.merge_by_business_key(w, ESCOLA_MAP, source, keys).collect())
+    second = sorted(tuple(r) for r in wh.merge_by_business_key(w, ESCOLA_MAP, source, keys).collect())
+    assert first == second and len(first) == 8
