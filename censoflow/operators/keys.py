@@ -7,7 +7,7 @@ partition its offset, and rows take ``offset + position in partition``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from censoflow.session import checkpoint_dir
@@ -15,17 +15,24 @@ from censoflow.session import checkpoint_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _partition_offsets(tagged: DataFrame) -> DataFrame:
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running sum runs in a single task over a
-    # table whose size is the partition count, not the data.
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+def _partition_offsets(tagged: DataFrame) -> tuple[DataFrame, int]:
+    """Offset of each partition's first row and the total row count.
 
+    The counts have one row per partition, so they are brought to the driver,
+    summed there and sent back as a broadcast table of the same size.
+    """
+    counts = sorted((r["_pid"], r["_n"]) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], 0
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    spark = tagged.sparkSession
+    return spark.createDataFrame(offsets, "_pid int, _offset long"), running
 
-def number_rows(df: DataFrame, name: str, start: int = 1, materialize: bool = False) -> DataFrame:
+
+def number_rows_counted(df: DataFrame, name: str, start: int = 1, materialize: bool = False) -> tuple[DataFrame, int]:
     """Number the rows of ``df`` consecutively from ``start`` in partition
-    order (global order after a sort).
+    order (global order after a sort), and return the row count too.
 
     The set of numbers is ``start .. start + count - 1`` however the data is
     split.  With ``materialize`` the tagged rows are checkpointed first, so a
@@ -36,22 +43,33 @@ def number_rows(df: DataFrame, name: str, start: int = 1, materialize: bool = Fa
     if materialize:
         checkpoint_dir(df.sparkSession)
         tagged = tagged.checkpoint(eager=True)
-    offsets = _partition_offsets(tagged)
+    offsets, total = _partition_offsets(tagged)
     within = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), _ROW_BITS)
     numbered = tagged.join(F.broadcast(offsets), "_pid").withColumn(
         name, (F.lit(start).cast("bigint") + F.col("_offset") + within).cast("bigint")
     )
-    return numbered.drop("_pid", "_mono", "_offset")
+    return numbered.drop("_pid", "_mono", "_offset"), total
 
 
-def assign_surrogate_keys(df: DataFrame, key: str, current_max: int = 0) -> DataFrame:
-    """Give every row a unique bigint key above ``current_max``, placed first.
+def number_rows(df: DataFrame, name: str, start: int = 1, materialize: bool = False) -> DataFrame:
+    """:func:`number_rows_counted` without the count."""
+    return number_rows_counted(df, name, start, materialize)[0]
+
+
+def assign_surrogate_keys_counted(df: DataFrame, key: str, current_max: int = 0) -> tuple[DataFrame, int]:
+    """Give every row a unique bigint key above ``current_max``, placed
+    first, and return the number of rows keyed.
 
     Repeated rows each get their own key.  Which row receives which key is
     not specified; the keys are ``current_max + 1 ..`` without gaps.
     """
-    numbered = number_rows(df, key, start=int(current_max) + 1, materialize=True)
-    return numbered.select(key, *df.columns)
+    numbered, total = number_rows_counted(df, key, start=int(current_max) + 1, materialize=True)
+    return numbered.select(key, *df.columns), total
+
+
+def assign_surrogate_keys(df: DataFrame, key: str, current_max: int = 0) -> DataFrame:
+    """:func:`assign_surrogate_keys_counted` without the count."""
+    return assign_surrogate_keys_counted(df, key, current_max)[0]
 
 
 def current_max_key(df: DataFrame | None, key: str) -> int:

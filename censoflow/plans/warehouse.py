@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from censoflow.config import LOOKUPS, TableMapping
 from censoflow.operators.keys import (
     assign_surrogate_keys,
-    check_keys,
+    assign_surrogate_keys_counted,
     current_max_key,
     natural_key_violations,
     require_no_violations,
@@ -132,8 +132,7 @@ class Warehouse:
         self.create_model(mapping)
         target = self.table(self.analytics, mapping.target_table)
         current = current_max_key(target, mapping.key_column)
-        keyed = assign_surrogate_keys(rows, mapping.key_column, current)
-        n = keyed.count()
+        keyed, n = assign_surrogate_keys_counted(rows, mapping.key_column, current)
         ycol = mapping.target_year_column
         ordered = keyed.select(mapping.key_column, *[c for c in mapping.target_columns if c != ycol], ycol)
         self.replace_partition(self.analytics, mapping.target_table, ycol, year, ordered, empty=(n == 0))
@@ -195,6 +194,19 @@ def upsert_lookup_rows(current: DataFrame, seed: DataFrame) -> DataFrame:
     return base.where(F.col("sk").isNotNull()).unionByName(fresh)
 
 
+def lookup_violations(lookups: DataFrame) -> DataFrame:
+    """Codes or keys repeated within a lookup, and NULL codes, keys or
+    labels: one row per problem, checked in a single pass."""
+    dup_code = lookups.groupBy("lookup_name", "code").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    dup_sk = lookups.groupBy("lookup_name", "sk").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    nulls = lookups.where(F.col("code").isNull() | F.col("sk").isNull() | F.col("label").isNull())
+    return (
+        dup_code.select(F.lit("duplicate_code").alias("problem"), "lookup_name", F.col("code").alias("value"))
+        .unionByName(dup_sk.select(F.lit("duplicate_key").alias("problem"), "lookup_name", F.col("sk").cast("string").alias("value")))
+        .unionByName(nulls.select(F.lit("null_value").alias("problem"), "lookup_name", F.col("code").alias("value")))
+    )
+
+
 def upsert_lookups(warehouse: Warehouse, current: DataFrame | None = None) -> DataFrame:
     """Seed both lookups into the warehouse and return their rows.
 
@@ -213,11 +225,9 @@ def upsert_lookups(warehouse: Warehouse, current: DataFrame | None = None) -> Da
     merged = upsert_lookup_rows(current, seed_lookups(spark))
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
+    require_no_violations(lookup_violations(merged), "lookups")
     for name in LOOKUPS:
-        rows = merged.where(F.col("lookup_name") == name)
-        require_no_violations(check_keys(rows, "code", ["label", "sk"]), f"lookup {name}")
-        require_no_violations(check_keys(rows, "sk", []), f"lookup {name} keys")
-        warehouse.write_lookup(name, rows)
+        warehouse.write_lookup(name, merged.where(F.col("lookup_name") == name))
     parts = [warehouse.read_lookup(n) for n in LOOKUPS]
     out = parts[0]
     for p in parts[1:]:

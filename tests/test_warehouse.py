@@ -252,3 +252,12 @@ def test_merge_matches_null_key_parts(spark, staging):
     first = sorted(tuple(r) for r in wh.merge_by_business_key(w, ESCOLA_MAP, source, keys).collect())
     second = sorted(tuple(r) for r in wh.merge_by_business_key(w, ESCOLA_MAP, source, keys).collect())
     assert first == second and len(first) == 8
+
+
+def test_lookup_violations_found_before_writing(spark):
+    bad = spark.createDataFrame(
+        [("localizacao", 1, "1", "urbana"), ("localizacao", 1, "2", "rural"), ("localizacao", 3, "3", None)],
+        "lookup_name string, sk long, code string, label string",
+    )
+    problems = {r["problem"] for r in wh.lookup_violations(bad).collect()}
+    assert problems == {"duplicate_key", "null_value"}
