@@ -162,7 +162,8 @@ def flattened_school_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census table members picked out of the archive member listing
     (``archive_entries``), with the year and table each one feeds."""
-    members = read_table(spark, tables_dir, "archive_entries").select("archive_path", "member_path")
+    # Rows repeating an (archive, member) pair are copies of one entry.
+    members = read_table(spark, tables_dir, "archive_entries").select("archive_path", "member_path").distinct()
     return archives.select_members(members).select("archive_path", "member_path", "year", "table_name")
 
 

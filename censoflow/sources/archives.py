@@ -229,7 +229,7 @@ def extract_all_archives(
 # stated in SQL for DuckDB with the default data folder and keywords.
 SELECT_ARCHIVE_MEMBERS_SQL = """
 WITH m AS (
-  SELECT archive_path, member_path, regexp_extract(member_path, '([^/]+)/*$', 1) AS base
+  SELECT DISTINCT archive_path, member_path, regexp_extract(member_path, '([^/]+)/*$', 1) AS base
   FROM archive_entries),
 k AS (
   SELECT *, upper(regexp_replace(base, '(?i)_[0-9]{4}(\\.csv)$', '\\1')) AS key FROM m)
