@@ -192,7 +192,7 @@ def stage_versions(spark: SparkSession, storage_root: str, warehouse: Warehouse,
                 landing.small(files.select("path", LOAD_YEAR), len(with_rows)), "path"
             )
             with dynamic_overwrite(spark):
-                conformed.select(*columns, LOAD_YEAR).write.insertInto(warehouse.name(warehouse.staging, table), overwrite=True)
+                conformed.select(*columns, LOAD_YEAR).write.option("partitionOverwriteMode", "dynamic").insertInto(warehouse.name(warehouse.staging, table), overwrite=True)
         for r in good:
             if r["status"] == "header_only":
                 spark.sql(

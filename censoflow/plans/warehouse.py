@@ -85,7 +85,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION ({q(part_col)} = '{value}')")
             return
         with dynamic_overwrite(self.spark):
-            rows.write.insertInto(full, overwrite=True)
+            rows.write.option("partitionOverwriteMode", "dynamic").insertInto(full, overwrite=True)
 
     # --- staging --------------------------------------------------------------
 
@@ -291,7 +291,7 @@ def backfill_model_years(
         ycol = m.target_year_column
         ordered = keyed.select(m.key_column, *[c for c in m.target_columns if c != ycol], ycol)
         with dynamic_overwrite(spark):
-            ordered.write.insertInto(warehouse.name(warehouse.analytics, m.target_table), overwrite=True)
+            ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(warehouse.name(warehouse.analytics, m.target_table), overwrite=True)
     frames = []
     for m in mappings:
         if m.source_table not in staging:
@@ -361,7 +361,7 @@ def merge_by_business_key(
     ordered = result.select(key_col, *[c for c in cols if c != ycol], ycol)
     if result.limit(1).count():
         with dynamic_overwrite(spark):
-            ordered.write.insertInto(warehouse.name(warehouse.analytics, mapping.target_table), overwrite=True)
+            ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(warehouse.name(warehouse.analytics, mapping.target_table), overwrite=True)
     return warehouse.model_table(mapping)
 
 

@@ -13,6 +13,8 @@ from tests.test_golden import ESCOLA, ESCOLA_COLS, MATRICULA
 
 
 def test_enrolment_stream_equals_batch_after_restart(spark):
+    # Enrolment rows arrive in three waves; the stream stops after each and
+    # resumes from its checkpoint.
     base = fresh_root("censoflow-stream-")
     source, out, ckpt = (os.path.join(base, p) for p in ("source", "out", "ckpt"))
     escola = spark.createDataFrame(ESCOLA, ", ".join(f"{c} string" for c in ESCOLA_COLS))
@@ -22,12 +24,13 @@ def test_enrolment_stream_equals_batch_after_restart(spark):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
         q = enrolments.start_enrolment_stream(spark, source, escola, out, ckpt, max_files_per_trigger=1)
         q.awaitTermination()
-    got = sorted(spark.read.parquet(out).collect(), key=repr)
+    got = sorted(enrolments.stream_enrolments(spark, out).collect(), key=repr)
     expected = sorted(metrics.enrolments_by_dependency(spark.createDataFrame(MATRICULA, schema), escola).collect(), key=repr)
     assert got == expected
 
 
 def test_landing_stream_keeps_newest_valid_version(spark):
+    # Made-up landing files arriving late, out of stamp order, or ragged.
     base = fresh_root("censoflow-stream-")
     root, ckpt = os.path.join(base, "storage"), os.path.join(base, "ckpt")
     token = uuid.uuid4().hex[:6]
@@ -51,3 +54,21 @@ def test_landing_stream_keeps_newest_valid_version(spark):
     assert staged == [("1", "5"), ("2", "6"), ("3", "7")]
     quarantined = {r["path"] for r in w.table(w.staging, landing_stream.QUARANTINE_TABLE).collect()}
     assert quarantined == {f"{L}/turma_30.csv"}
+
+
+def test_rerun_batch_replaces_its_own_totals(spark):
+    base = fresh_root("censoflow-stream-")
+    out = os.path.join(base, "out")
+    escola = spark.createDataFrame(ESCOLA, ", ".join(f"{c} string" for c in ESCOLA_COLS))
+    batch = spark.createDataFrame(MATRICULA, "nu_ano_censo string, co_entidade string, qt_mat_bas string")
+    from censoflow.plans.warehouse import dynamic_overwrite
+    from pyspark.sql import functions as F
+
+    totals_dir = os.path.join(out, "batch_totals")
+    for _ in range(2):
+        with dynamic_overwrite(spark):
+            metrics.enrolments_by_dependency(batch, escola).withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy(
+                "batch_id"
+            ).parquet(totals_dir)
+    got = sorted(enrolments.stream_enrolments(spark, out).collect(), key=repr)
+    assert got == sorted(metrics.enrolments_by_dependency(batch, escola).collect(), key=repr)
