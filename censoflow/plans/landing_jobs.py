@@ -171,7 +171,15 @@ def stage_versions(spark: SparkSession, storage_root: str, warehouse: Warehouse,
             continue
         by_table.setdefault(r["table_name"], []).append(r)
     for table, rows in sorted(by_table.items()):
-        rows = sorted(rows, key=lambda r: r["year"])
+        named = []
+        for r in sorted(rows, key=lambda r: r["year"]):
+            if "" in (r["names"] or []):
+                failures[(table, r["year"])] = f"{r['path']}: a header field has no name after normalising"
+            else:
+                named.append(r)
+        rows = named
+        if not rows:
+            continue
         if not warehouse.exists(warehouse.staging, table):
             warehouse.create_staging(table, list(rows[0]["names"]))
         columns = warehouse.staging_columns(table)

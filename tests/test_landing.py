@@ -247,3 +247,13 @@ def test_names_with_spaces_and_plus_signs(spark):
     assert got == {f"{L}/turma a+b/2025/turma x+y_4.csv": ("ok", 2)}
     cells = landing_jobs.scan_landing_records(spark, root).collect()
     assert len(cells) == 6 and {r["path"] for r in cells} == {f"{L}/turma a+b/2025/turma x+y_4.csv"}
+
+
+def test_unnamed_header_field_fails_only_its_table(spark):
+    root = write_files(fresh_root(), {
+        f"{L}/turma/2025/turma_4.csv": csv_bytes(["NU_ANO_CENSO;CO_ENTIDADE;", "2025;1;x"]),
+        f"{L}/escola/2025/escola_4.csv": csv_bytes(["NU_ANO_CENSO;CO_ENTIDADE", "2025;1"]),
+    })
+    w = _warehouse(spark, "unnamed")
+    assert [r["table_name"] for r in landing_jobs.load_year(spark, root, w, "2025").collect()] == ["escola"]
+    assert not w.exists(w.staging, "turma")
