@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from censoflow.config import DATA_DIR, DATASET, DEFAULT_KEYWORDS, DEFAULT_MAPPINGS, TableMapping, validate_year
 from censoflow.plans.landing_jobs import load_year
-from censoflow.plans.warehouse import Warehouse, publish_metric_views, transform_year
+from censoflow.plans.views import publish_metric_views
+from censoflow.plans.warehouse import Warehouse, transform_year
 from censoflow.sources.archives import extract_archive
 
 

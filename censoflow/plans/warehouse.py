@@ -363,192 +363,3 @@ def merge_by_business_key(
         with dynamic_overwrite(spark):
             ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(warehouse.name(warehouse.analytics, mapping.target_table), overwrite=True)
     return warehouse.model_table(mapping)
-
-
-# --- published views ---------------------------------------------------------------
-
-def _sql_ratio(a: str, b: str) -> str:
-    """Exact ``round(a / b, 2)`` with halves away from zero for non-negative
-    decimals, in Spark SQL; NULL for a zero or NULL denominator."""
-    ua = f"CAST(CAST({a} AS DECIMAL(38,6)) * 1000000 AS DECIMAL(38,0))"
-    ub = f"CAST(CAST(NULLIF({b}, 0) AS DECIMAL(38,6)) * 1000000 AS DECIMAL(38,0))"
-    return f"CAST(((200 * {ua} + {ub}) div (2 * {ub})) * 0.01BD AS DECIMAL(20,2))"
-
-
-VIEW_COMMENTS = {
-    "view_escolas_por_uf_dependencia": (
-        "Number of distinct schools by census year, state and administrative dependency.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "dependencia_administrativa": "Administrative dependency (federal, estadual, municipal or privada).",
-            "quantidade_escolas": "Number of distinct schools.",
-        },
-    ),
-    "view_escolas_por_uf_localizacao": (
-        "Number of distinct schools by census year, state and location.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "localizacao": "School location (urbana or rural).",
-            "quantidade_escolas": "Number of distinct schools.",
-        },
-    ),
-    "view_percentual_escolas_infraestrutura": (
-        "Infrastructure coverage by census year and state; percentages are of school rows.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "quantidade_escolas": "Number of distinct schools.",
-            "percentual_escolas_com_internet": "Percentage of school rows with internet access.",
-            "percentual_escolas_com_biblioteca": "Percentage of school rows with a library.",
-            "percentual_escolas_com_laboratorio_informatica": "Percentage of school rows with a computer laboratory.",
-            "percentual_escolas_com_laboratorio_ciencias": "Percentage of school rows with a science laboratory.",
-            "percentual_escolas_com_agua_potavel": "Percentage of school rows with drinking water.",
-            "percentual_escolas_com_energia_rede_publica": "Percentage of school rows on the public power grid.",
-        },
-    ),
-    "view_turmas_por_escola_uf": (
-        "Classes and mean classes per school by census year and state.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "quantidade_turmas": "Total basic education classes.",
-            "quantidade_escolas": "Distinct schools with a class row.",
-            "media_turmas_por_escola": "Mean classes per school.",
-        },
-    ),
-    "view_matriculas_por_uf_dependencia": (
-        "Enrolments by census year, state and administrative dependency.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "dependencia_administrativa": "Administrative dependency (federal, estadual, municipal or privada).",
-            "quantidade_matriculas": "Total basic education enrolments.",
-        },
-    ),
-    "view_razao_alunos_por_turma": (
-        "Students per class by census year and state, from separately computed totals.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "quantidade_matriculas": "Total basic education enrolments.",
-            "quantidade_turmas": "Total basic education classes.",
-            "razao_alunos_por_turma": "Enrolments per class.",
-        },
-    ),
-}
-
-
-def view_statements(analytics: str) -> dict[str, str]:
-    """``SELECT`` text of each metric view over the warehouse tables.
-
-    Facts meet schools through ``USING (id_escola, ano_censo)``; codes meet
-    their lookup through ``USING`` on the code column, left-joined so unknown
-    codes keep a NULL label.  Sums are reduced per year and state before the
-    students-per-class ratio joins them.
-    """
-    ns = q(analytics)
-    schools = f"{ns}.dim_escola"
-    classes = f"{ns}.dim_turma"
-    enrolments = f"{ns}.fato_matricula"
-    deps = f"{ns}.dim_dependencia_administrativa"
-    places = f"{ns}.dim_localizacao"
-    one = "'1'"
-    flags = ["internet", "biblioteca", "laboratorio_informatica", "laboratorio_ciencias", "agua_potavel", "energia_rede_publica"]
-    shares = ",\n  ".join(
-        f"{_sql_ratio(f'100 * count_if(possui_{f} = {one})', 'count(*)')} AS percentual_escolas_com_{f}" for f in flags
-    )
-    total = "CAST(sum(CAST({0} AS DECIMAL(28,6))) AS DECIMAL(38,6))"
-    enrolled = (
-        f"SELECT ano_censo, sigla_uf, {total.format('quantidade_matriculas')} AS quantidade_matriculas "
-        f"FROM {enrolments} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL"
-    )
-    taught = (
-        f"SELECT ano_censo, sigla_uf, {total.format('quantidade_turmas')} AS quantidade_turmas "
-        f"FROM {classes} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL"
-    )
-    return {
-        "view_escolas_por_uf_dependencia": (
-            f"SELECT ano_censo, sigla_uf, dependencia_administrativa, count(DISTINCT id_escola) AS quantidade_escolas "
-            f"FROM {schools} LEFT JOIN {deps} USING (id_dependencia_administrativa) GROUP BY ALL"
-        ),
-        "view_escolas_por_uf_localizacao": (
-            f"SELECT ano_censo, sigla_uf, localizacao, count(DISTINCT id_escola) AS quantidade_escolas "
-            f"FROM {schools} LEFT JOIN {places} USING (id_localizacao) GROUP BY ALL"
-        ),
-        "view_percentual_escolas_infraestrutura": (
-            f"SELECT ano_censo, sigla_uf, count(DISTINCT id_escola) AS quantidade_escolas,\n  {shares}\n"
-            f"FROM {schools} GROUP BY ano_censo, sigla_uf"
-        ),
-        "view_turmas_por_escola_uf": (
-            f"SELECT ano_censo, sigla_uf, quantidade_turmas, quantidade_escolas, "
-            f"{_sql_ratio('quantidade_turmas', 'quantidade_escolas')} AS media_turmas_por_escola FROM ("
-            f"SELECT ano_censo, sigla_uf, {total.format('quantidade_turmas')} AS quantidade_turmas, "
-            f"count(DISTINCT id_escola) AS quantidade_escolas "
-            f"FROM {classes} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL) per_state"
-        ),
-        "view_matriculas_por_uf_dependencia": (
-            f"SELECT ano_censo, sigla_uf, dependencia_administrativa, {total.format('quantidade_matriculas')} AS quantidade_matriculas "
-            f"FROM {enrolments} JOIN {schools} USING (id_escola, ano_censo) "
-            f"LEFT JOIN {deps} USING (id_dependencia_administrativa) GROUP BY ALL"
-        ),
-        "view_razao_alunos_por_turma": (
-            f"SELECT ano_censo, sigla_uf, quantidade_matriculas, quantidade_turmas, "
-            f"{_sql_ratio('quantidade_matriculas', 'quantidade_turmas')} AS razao_alunos_por_turma "
-            f"FROM ({enrolled}) enrolled_by_state JOIN ({taught}) taught_by_state USING (ano_censo, sigla_uf)"
-        ),
-    }
-
-
-def _escape(text: str) -> str:
-    return text.replace("\\", "\\\\").replace("'", "\\'")
-
-
-def publish_metric_views(warehouse: Warehouse, mappings: tuple[TableMapping, ...]) -> DataFrame:
-    """Drop and recreate the six metric views with a comment on every view
-    and column.  Views are not materialised, so later loads show in them.
-    Returns one row per view column read back from the catalog:
-    ``view_name, position, column_name, has_comment``."""
-    spark = warehouse.spark
-    warehouse.ensure_namespaces()
-    for m in mappings:
-        warehouse.create_model(m)
-    for name in LOOKUPS:
-        if warehouse.read_lookup(name) is None:
-            upsert_lookups(warehouse)
-            break
-    rows = []
-    for view, select in view_statements(warehouse.analytics).items():
-        comment, columns = VIEW_COMMENTS[view]
-        cols = ", ".join(f"{q(c)} COMMENT '{_escape(t)}'" for c, t in columns.items())
-        full = warehouse.name(warehouse.analytics, view)
-        spark.sql(f"DROP VIEW IF EXISTS {full}")
-        spark.sql(f"CREATE VIEW {full} ({cols}) COMMENT '{_escape(comment)}' AS {select}")
-        described = spark.catalog.getTable(f"{q(warehouse.analytics)}.{q(view)}").description or ""
-        for i, c in enumerate(spark.catalog.listColumns(f"{q(warehouse.analytics)}.{q(view)}"), start=1):
-            rows.append((view, i, c.name, bool(described.strip()) and bool((c.description or "").strip())))
-    return spark.createDataFrame(rows, "view_name string, position int, column_name string, has_comment boolean")
-
-
-def publish_flattened_star(warehouse: Warehouse, view: str = "view_escola_estrela") -> str:
-    """Publish the flattened star over the model tables as a documented view."""
-    from censoflow.plans.star import FLATTENED_COMMENTS
-
-    spark = warehouse.spark
-    a = q(warehouse.analytics)
-    select = (
-        f"SELECT e.ano_censo, e.id_escola, e.nome_escola, e.sigla_uf, e.id_municipio, d.dependencia_administrativa, "
-        f"l.localizacao, t.quantidade_turmas, m.quantidade_matriculas FROM {a}.dim_escola e "
-        f"LEFT JOIN {a}.dim_dependencia_administrativa d ON e.id_dependencia_administrativa = d.id_dependencia_administrativa "
-        f"LEFT JOIN {a}.dim_localizacao l ON e.id_localizacao = l.id_localizacao "
-        f"LEFT JOIN (SELECT ano_censo, id_escola, CAST(sum(CAST(quantidade_turmas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_turmas "
-        f"FROM {a}.dim_turma GROUP BY ano_censo, id_escola) t ON t.ano_censo = e.ano_censo AND t.id_escola = e.id_escola "
-        f"LEFT JOIN (SELECT ano_censo, id_escola, CAST(sum(CAST(quantidade_matriculas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_matriculas "
-        f"FROM {a}.fato_matricula GROUP BY ano_censo, id_escola) m ON m.ano_censo = e.ano_censo AND m.id_escola = e.id_escola"
-    )
-    cols = ", ".join(f"{q(c)} COMMENT '{_escape(t)}'" for c, t in FLATTENED_COMMENTS.items())
-    full = warehouse.name(warehouse.analytics, view)
-    spark.sql(f"DROP VIEW IF EXISTS {full}")
-    spark.sql(f"CREATE VIEW {full} ({cols}) COMMENT 'One row per school row with labels and class and enrolment totals.' AS {select}")
-    return full

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from censoflow.config import DEFAULT_MAPPINGS
 from censoflow.operators.keys import assign_surrogate_keys, natural_key_violations
-from censoflow.plans import census_run, metrics
+from censoflow.plans import census_run, metrics, views
 from censoflow.plans import warehouse as wh
 from tests.filebuild import csv_bytes, fresh_root, write_files, write_zip
 from tests.test_golden import ESCOLA, ESCOLA_COLS, MATRICULA, TURMA
@@ -106,7 +106,7 @@ def test_published_views_match_dataframe_forms(spark, staging):
     w = _warehouse(spark, "vw")
     wh.backfill_model_years(w, staging, DEFAULT_MAPPINGS)
     wh.upsert_lookups(w)
-    listed = wh.publish_metric_views(w, DEFAULT_MAPPINGS).collect()
+    listed = views.publish_metric_views(w, DEFAULT_MAPPINGS).collect()
     assert len(listed) == 31 and all(r["has_comment"] for r in listed)
     a = w.analytics
     e, t, m = staging["escola"], staging["turma"], staging["matricula"]
@@ -237,7 +237,7 @@ def test_flattened_star_view(spark, staging):
     w = _warehouse(spark, "star")
     wh.backfill_model_years(w, staging, DEFAULT_MAPPINGS)
     wh.upsert_lookups(w)
-    view = wh.publish_flattened_star(w)
+    view = views.publish_flattened_star(w)
     got = sorted(spark.table(view).collect(), key=repr)
     assert got == sorted(flattened_school_star(staging["escola"], staging["turma"], staging["matricula"]).collect(), key=repr)
     assert spark.catalog.getTable(view).description
