@@ -22,6 +22,29 @@ FLATTENED_COMMENTS = {
 }
 
 
+# Copies expanded by one generator call; larger groups are split into chunks first.
+COPY_CHUNK = 4096
+
+
+def expand_copies(df: DataFrame, count: str) -> DataFrame:
+    """Repeat each row ``count`` times.
+
+    A row with up to :data:`COPY_CHUNK` copies expands where it is.  A larger
+    group is cut into chunks of that size, the chunk rows are spread over
+    the shuffle partitions (an explicit count, which adaptive execution keeps)
+    and each chunk expands in its own task, so no task builds or emits a
+    whole large group.
+    """
+    n = F.col(count).cast("long")
+    small = df.where(n <= COPY_CHUNK).withColumn("_copy", F.explode(F.sequence(F.lit(1), n.cast("int"))))
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / COPY_CHUNK).cast("long"))).alias("_chunk")
+    big = df.where(n > COPY_CHUNK).select("*", chunk)
+    size = F.least(F.lit(COPY_CHUNK).cast("long"), n - F.col("_chunk") * COPY_CHUNK).cast("int")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = big.repartition(partitions, F.col("_chunk")).withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop("_chunk")
+    return small.unionByName(spread)
+
+
 def flattened_school_star(escola: DataFrame, turma: DataFrame, matricula: DataFrame) -> DataFrame:
     """Every school row with decoded labels and the school-year's class and
     enrolment totals.
@@ -45,7 +68,7 @@ def flattened_school_star(escola: DataFrame, turma: DataFrame, matricula: DataFr
     )
     collapsed = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     joined = collapsed.join(t, NATURAL_KEY, "left").join(m, NATURAL_KEY, "left")
-    expanded = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    expanded = expand_copies(joined, "_copies")
     return expanded.select(
         F.col(YEAR_COLUMN).alias("ano_censo"),
         F.col(SCHOOL_COLUMN).alias("id_escola"),

@@ -43,9 +43,7 @@ def census(spark):
 
 
 def _rows(df):
-    def norm(v):
-        return v
-    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def _expect(rows):
@@ -124,3 +122,11 @@ def test_rank_states_ordinals(census):
         larger = sum(1 for o in rows if o["quantidade_escolas"] > r["quantidade_escolas"])
         at_least = sum(1 for o in rows if o["quantidade_escolas"] >= r["quantidade_escolas"])
         assert larger + 1 <= r["ordinal"] <= at_least
+
+
+def test_expand_copies_splits_large_groups(spark):
+    from censoflow.plans.star import COPY_CHUNK, expand_copies
+
+    df = spark.createDataFrame([("a", 3), ("b", COPY_CHUNK * 2 + 5), ("c", COPY_CHUNK)], "k string, n long")
+    out = expand_copies(df, "n").groupBy("k").count().collect()
+    assert {r["k"]: r["count"] for r in out} == {"a": 3, "b": COPY_CHUNK * 2 + 5, "c": COPY_CHUNK}
