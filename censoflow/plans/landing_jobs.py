@@ -97,7 +97,8 @@ def scan_landing_records(spark: SparkSession, storage_root: str, dataset: str =
     file order), normalised column name and text value."""
     files = landing.list_landing(spark, storage_root, dataset)
     valid = [r for r in landing.validate(spark, storage_root, files, dataset).where(F.col("status") == "ok").collect()]
-    records = landing.read_records(spark, storage_root, [(r["path"], r["field_count"]) for r in valid], dataset, numbered=True)
+    layouts = [(r["path"], r["field_count"], r["length"]) for r in valid]
+    records = landing.read_records(spark, storage_root, layouts, dataset, numbered=True)
     if records is None:
         return spark.createDataFrame([], "path string, record bigint, column_name string, value string")
     named = spark.createDataFrame([(r["path"], r["names"]) for r in valid], "path string, names array<string>")
@@ -120,7 +121,7 @@ def changed_school_rows(spark: SparkSession, storage_root: str, year: str, datas
         raise ValueError(f"fewer than two valid versions of {table} for {year}")
     b, a = newest[0], newest[1]
     columns = sorted(set(a["names"]) | set(b["names"]))
-    layouts = [(a["path"], a["field_count"]), (b["path"], b["field_count"])]
+    layouts = [(a["path"], a["field_count"], a["length"]), (b["path"], b["field_count"], b["length"])]
     records = landing.read_records(spark, storage_root, layouts, dataset)
     named = spark.createDataFrame([(a["path"], a["names"]), (b["path"], b["names"])], "path string, names array<string>")
     rows = landing.conform(records, named, columns, 2)
@@ -192,7 +193,8 @@ def stage_versions(spark: SparkSession, storage_root: str, warehouse: Warehouse,
                 good.append(r)
         with_rows = [r for r in good if r["status"] == "ok"]
         if with_rows:
-            records = landing.read_records(spark, storage_root, [(r["path"], r["field_count"]) for r in with_rows], dataset)
+            layouts = [(r["path"], r["field_count"], r["length"]) for r in with_rows]
+            records = landing.read_records(spark, storage_root, layouts, dataset)
             files = spark.createDataFrame(
                 [(r["path"], r["names"], r["year"]) for r in with_rows], f"path string, names array<string>, {LOAD_YEAR} string"
             )

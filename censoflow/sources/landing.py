@@ -186,29 +186,62 @@ def header_summary(columns: DataFrame) -> DataFrame:
     )
 
 
+# Files larger than this are checked for quoted line breaks; those without
+# any are parsed in parallel splits instead of by one task.
+SPLIT_BYTES = 256 << 20
+
+
+def splittable_files(spark: SparkSession, storage_root: str, paths: list[str], dataset: str = DATASET) -> set[str]:
+    """The given files in which no quoted field spans a line break.
+
+    A field that spans lines leaves an odd number of quote characters on its
+    first line (escaped quotes come in pairs), so a file whose every physical
+    line holds an even number of quotes can be split at line boundaries.
+    The check reads the files as plain text, which Spark splits freely.
+    """
+    if not paths:
+        return set()
+    text = spark.read.text([storage.join(storage_root, p) for p in paths])
+    rel = F.regexp_extract(storage.decoded_path(F.col("_metadata.file_path")), rf"^.*/(landing/{dataset}/.*)$", 1)
+    quotes = F.size(F.split(F.col("value"), '"')) - 1
+    odd = text.select(rel.alias("path"), (quotes % 2 == 1).alias("odd")).where("odd").select("path").distinct()
+    return set(paths) - {r["path"] for r in odd.collect()}
+
+
 def read_records(
-    spark: SparkSession, storage_root: str, layouts: list[tuple[str, int]], dataset: str = DATASET, numbered: bool = False
+    spark: SparkSession,
+    storage_root: str,
+    layouts: list[tuple[str, int, int]],
+    dataset: str = DATASET,
+    numbered: bool = False,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame | None:
-    """Parse the data records of the given ``(path, field count)`` files.
+    """Parse the data records of the given ``(path, field count, size)`` files.
 
     Files are read together per field count with a positional all-text
     schema plus a corrupt-record column, so a record whose field count
-    differs from its header is flagged rather than silently padded.  Returns
-    ``path``, ``values`` (array of text) and ``ragged``, plus ``record``
-    (1-based, file order) when ``numbered``; None when there is nothing to
-    read.  Each file is parsed once.
+    differs from its header is flagged rather than silently padded.  Files
+    up to ``split_bytes`` are parsed whole by one task each, since quoted
+    line breaks make a file unsplittable; larger files without quoted line
+    breaks (see :func:`splittable_files`) are parsed in parallel splits.
+    Returns ``path``, ``values`` (array of text) and ``ragged``, plus
+    ``record`` (1-based, file order) when ``numbered``; None when there is
+    nothing to read.
     """
+    large = [p for p, _, size in layouts if size is not None and size > split_bytes]
+    split = splittable_files(spark, storage_root, large, dataset)
     frames = []
-    by_width: dict[int, list[str]] = {}
-    for path, width in layouts:
-        by_width.setdefault(int(width), []).append(path)
-    for width, paths in sorted(by_width.items()):
+    groups: dict[tuple[int, bool], list[str]] = {}
+    for path, width, _ in layouts:
+        groups.setdefault((int(width), path in split), []).append(path)
+    for (width, in_splits), paths in sorted(groups.items()):
         schema = T.StructType(
             [T.StructField(f"c{i}", T.StringType()) for i in range(1, width + 1)] + [T.StructField("_corrupt", T.StringType())]
         )
         df = (
             spark.read.schema(schema)
             .options(**CSV_OPTIONS)
+            .option("multiLine", "false" if in_splits else "true")
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", "_corrupt")
             .csv([storage.join(storage_root, p) for p in paths])
@@ -216,6 +249,7 @@ def read_records(
         frames.append(
             df.select(
                 F.regexp_extract(storage.decoded_path(F.col("_metadata.file_path")), rf"^.*/(landing/{dataset}/.*)$", 1).alias("path"),
+                F.col("_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_mono"),
                 F.array(*[F.col(f"c{i}") for i in range(1, width + 1)]).alias("values"),
                 # The length test always holds; it keeps a data column in the
@@ -230,11 +264,10 @@ def read_records(
     for f in frames[1:]:
         records = records.unionByName(f)
     if not numbered:
-        return records.drop("_mono")
-    # A file is read whole by one task and its records keep file order in
-    # that task, so ordering a file's records by the increasing id numbers
-    # them in file order.
-    order = Window.partitionBy("path").orderBy("_mono")
+        return records.drop("_block", "_mono")
+    # Each split of a file is read by one task, in file order, so the split's
+    # starting byte and the increasing id within it order a file's records.
+    order = Window.partitionBy("path").orderBy("_block", "_mono")
     return records.select("path", F.row_number().over(order).cast("bigint").alias("record"), "values", "ragged")
 
 
@@ -254,7 +287,8 @@ def validate(spark: SparkSession, storage_root: str, files: DataFrame, dataset:
     summary = headers.collect()
     n_files = len(summary)
     headers_df = spark.createDataFrame(summary, headers.schema) if summary else headers
-    loadable = [(r["path"], r["field_count"]) for r in summary if not r["duplicate_header"]]
+    sizes = {r["path"]: r["length"] for r in readable.select("path", "length").collect()}
+    loadable = [(r["path"], r["field_count"], sizes.get(r["path"])) for r in summary if not r["duplicate_header"]]
     records = read_records(spark, storage_root, loadable, dataset)
     if records is not None:
         info = parts.select("path", "year")

@@ -257,3 +257,29 @@ def test_unnamed_header_field_fails_only_its_table(spark):
     w = _warehouse(spark, "unnamed")
     assert [r["table_name"] for r in landing_jobs.load_year(spark, root, w, "2025").collect()] == ["escola"]
     assert not w.exists(w.staging, "turma")
+
+
+def test_large_files_without_quoted_breaks_are_split(spark):
+    # Made-up files: one clean and one with a quoted line break, both larger
+    # than the split threshold used here.
+    rows = ["NU_ANO_CENSO;CO_ENTIDADE;NO_ENTIDADE"] + [f'2025;{i};"Escola {i}; sala"' for i in range(1, 3001)]
+    broken = list(rows)
+    broken[1500] = '2025;1500;"Escola\nquebrada"'
+    root = write_files(fresh_root(), {f"{L}/escola/2025/escola_1.csv": csv_bytes(rows), f"{L}/escola/2025/escola_2.csv": csv_bytes(broken)})
+    a, b = f"{L}/escola/2025/escola_1.csv", f"{L}/escola/2025/escola_2.csv"
+    sizes = {a: os.path.getsize(os.path.join(root, a)), b: os.path.getsize(os.path.join(root, b))}
+    assert landing.splittable_files(spark, root, [a, b]) == {a}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        records = landing.read_records(spark, root, [(a, 3, sizes[a]), (b, 3, sizes[b])], numbered=True, split_bytes=1000)
+        assert records.rdd.getNumPartitions() >= 1
+        got = {(r["path"], r["record"]): (tuple(r["values"]), r["ragged"]) for r in records.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = {}
+    for path in (a, b):
+        recs = _python_records(os.path.join(root, path))
+        for i, rec in enumerate(recs[1:], start=1):
+            expected[(path, i)] = (tuple(rec), False)
+    assert got == expected
