@@ -170,7 +170,7 @@ def rank_states_by_schools(escola: DataFrame) -> DataFrame:
         F.col("sigla_uf").asc_nulls_first(),
         F.col("dependencia_administrativa").asc_nulls_first(),
     )
-    return number_rows(ranked, "ordinal")
+    return number_rows(ranked, "ordinal").orderBy("ordinal")
 
 
 def state_year_dashboard(escola: DataFrame, turma: DataFrame, matricula: DataFrame) -> DataFrame:

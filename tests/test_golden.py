@@ -130,3 +130,13 @@ def test_expand_copies_splits_large_groups(spark):
     df = spark.createDataFrame([("a", 3), ("b", COPY_CHUNK * 2 + 5), ("c", COPY_CHUNK)], "k string, n long")
     out = expand_copies(df, "n").groupBy("k").count().collect()
     assert {r["k"]: r["count"] for r in out} == {"a": 3, "b": COPY_CHUNK * 2 + 5, "c": COPY_CHUNK}
+
+
+def test_rank_rows_come_back_in_order(spark):
+    from censoflow import queries
+    from tests.conftest import tables_dir
+
+    rows = queries.rank_states_by_schools(spark, tables_dir("sf0.01")).collect()
+    assert [r["ordinal"] for r in rows] == list(range(1, len(rows) + 1))
+    counts = [r["quantidade_escolas"] for r in rows]
+    assert counts == sorted(counts, reverse=True)
