@@ -129,9 +129,9 @@ class Warehouse:
         if key_gate:
             keys = [mapping.target_year_column, "id_escola"]
             require_no_violations(natural_key_violations(rows, keys), f"{mapping.target_table} {year}")
+        existed = self.exists(self.analytics, mapping.target_table)
         self.create_model(mapping)
-        target = self.table(self.analytics, mapping.target_table)
-        current = current_max_key(target, mapping.key_column)
+        current = current_max_key(self.table(self.analytics, mapping.target_table), mapping.key_column) if existed else 0
         keyed, n = assign_surrogate_keys_counted(rows, mapping.key_column, current)
         ycol = mapping.target_year_column
         ordered = keyed.select(mapping.key_column, *[c for c in mapping.target_columns if c != ycol], ycol)
