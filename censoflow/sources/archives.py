@@ -159,7 +159,7 @@ def check_new_versions(storage_root: str, plan: DataFrame) -> None:
     """Landing versions are immutable: fail before writing when a planned
     landing path already exists.  The plan has one row per selected member,
     so its paths are checked where the job is planned."""
-    taken = [r["landing_path"] for r in plan.select("landing_path").collect() if storage.exists(storage.join(storage_root, r["landing_path"]))]
+    taken = storage.existing(storage_root, [r["landing_path"] for r in plan.select("landing_path").collect()])
     if taken:
         raise ValueError(f"landing versions already exist: {taken[:5]}")
 

@@ -69,6 +69,16 @@ def exists(uri: str) -> bool:
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
+def existing(root: str, relative: list[str]) -> list[str]:
+    """Those of the relative paths that exist under ``root``, checked in one
+    storage call."""
+    if not relative:
+        return []
+    fs, _ = resolve(root)
+    paths = [resolve(join(root, r))[1] for r in relative]
+    return [r for r, info in zip(relative, fs.get_file_info(paths)) if info.type != pafs.FileType.NotFound]
+
+
 def list_files(root: str) -> list[tuple[str, int, int]]:
     """``(relative path, size, modification time in ms)`` of every regular
     file under ``root``, recursively.  Like Spark's own file index, the
