@@ -177,21 +177,34 @@ def publish_metric_views(warehouse: Warehouse, mappings: tuple[TableMapping, ...
     return spark.createDataFrame(rows, "view_name string, position int, column_name string, has_comment boolean")
 
 
+def _seed_case(code: str, lookup_name: str) -> str:
+    """SQL ``CASE`` giving a code's seeded label, NULL for any other code."""
+    whens = " ".join(f"WHEN '{c}' THEN '{_escape(label)}'" for c, label in LOOKUPS[lookup_name])
+    return f"CASE {code} {whens} END"
+
+
 def publish_flattened_star(warehouse: Warehouse, view: str = "view_escola_estrela") -> str:
-    """Publish the flattened star over the model tables as a documented view."""
+    """Publish the flattened star over the model tables as a documented view.
+
+    Labels decode by the seeded codes, exactly as
+    :func:`censoflow.plans.star.flattened_school_star` does, whatever other
+    codes the lookup tables keep.  Class and enrolment totals are summed per
+    school-year before they meet the school rows, so they never multiply them.
+    """
     from censoflow.plans.star import FLATTENED_COMMENTS
 
     spark = warehouse.spark
-    a = q(warehouse.analytics)
+    ns = q(warehouse.analytics)
+    total = "CAST(sum(CAST({0} AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS {0}"
     select = (
-        f"SELECT e.ano_censo, e.id_escola, e.nome_escola, e.sigla_uf, e.id_municipio, d.dependencia_administrativa, "
-        f"l.localizacao, t.quantidade_turmas, m.quantidade_matriculas FROM {a}.dim_escola e "
-        f"LEFT JOIN {a}.dim_dependencia_administrativa d ON e.id_dependencia_administrativa = d.id_dependencia_administrativa "
-        f"LEFT JOIN {a}.dim_localizacao l ON e.id_localizacao = l.id_localizacao "
-        f"LEFT JOIN (SELECT ano_censo, id_escola, CAST(sum(CAST(quantidade_turmas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_turmas "
-        f"FROM {a}.dim_turma GROUP BY ano_censo, id_escola) t ON t.ano_censo = e.ano_censo AND t.id_escola = e.id_escola "
-        f"LEFT JOIN (SELECT ano_censo, id_escola, CAST(sum(CAST(quantidade_matriculas AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS quantidade_matriculas "
-        f"FROM {a}.fato_matricula GROUP BY ano_censo, id_escola) m ON m.ano_censo = e.ano_censo AND m.id_escola = e.id_escola"
+        f"SELECT ano_censo, id_escola, nome_escola, sigla_uf, id_municipio, "
+        f"{_seed_case('id_dependencia_administrativa', 'dependencia_administrativa')} AS dependencia_administrativa, "
+        f"{_seed_case('id_localizacao', 'localizacao')} AS localizacao, quantidade_turmas, quantidade_matriculas "
+        f"FROM {ns}.dim_escola "
+        f"LEFT JOIN (SELECT ano_censo, id_escola, {total.format('quantidade_turmas')} FROM {ns}.dim_turma GROUP BY ALL) classes "
+        f"USING (ano_censo, id_escola) "
+        f"LEFT JOIN (SELECT ano_censo, id_escola, {total.format('quantidade_matriculas')} FROM {ns}.fato_matricula GROUP BY ALL) enrolled "
+        f"USING (ano_censo, id_escola)"
     )
     cols = ", ".join(f"{q(c)} COMMENT '{_escape(t)}'" for c, t in FLATTENED_COMMENTS.items())
     full = warehouse.name(warehouse.analytics, view)

@@ -261,3 +261,16 @@ def test_lookup_violations_found_before_writing(spark):
     )
     problems = {r["problem"] for r in wh.lookup_violations(bad).collect()}
     assert problems == {"duplicate_key", "null_value"}
+
+
+def test_flattened_star_view_ignores_extra_lookup_codes(spark, staging):
+    from censoflow.plans.star import flattened_school_star
+
+    w = _warehouse(spark, "star2")
+    wh.backfill_model_years(w, staging, DEFAULT_MAPPINGS)
+    # A made-up lookup state with a label for the unknown code 9.
+    current = spark.createDataFrame([("dependencia_administrativa", 9, "9", "outra")], "lookup_name string, sk long, code string, label string")
+    wh.upsert_lookups(w, current)
+    view = views.publish_flattened_star(w)
+    got = sorted(spark.table(view).collect(), key=repr)
+    assert got == sorted(flattened_school_star(staging["escola"], staging["turma"], staging["matricula"]).collect(), key=repr)
