@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from censoflow.config import LOOKUPS, TableMapping
-from censoflow.plans.warehouse import Warehouse, q, upsert_lookups
+from censoflow.plans.warehouse import Warehouse, q
 
 
 def _sql_ratio(a: str, b: str) -> str:
@@ -86,20 +86,27 @@ VIEW_COMMENTS = {
 }
 
 
+def _seed_case(code: str, lookup_name: str) -> str:
+    """SQL ``CASE`` giving a code's seeded label, NULL for any other code."""
+    whens = " ".join(f"WHEN '{c}' THEN '{_escape(label)}'" for c, label in LOOKUPS[lookup_name])
+    return f"CASE {code} {whens} END"
+
+
 def view_statements(analytics: str) -> dict[str, str]:
     """``SELECT`` text of each metric view over the warehouse tables.
 
-    Facts meet schools through ``USING (id_escola, ano_censo)``; codes meet
-    their lookup through ``USING`` on the code column, left-joined so unknown
-    codes keep a NULL label.  Sums are reduced per year and state before the
-    students-per-class ratio joins them.
+    Facts meet schools through ``USING (id_escola, ano_censo)``.  Codes take
+    their seeded label by exact text, every other code a NULL label, as in
+    the DataFrame metrics; the lookup tables stay available to readers.  Sums
+    are reduced per year and state before the students-per-class ratio
+    joins them.
     """
     ns = q(analytics)
     schools = f"{ns}.dim_escola"
     classes = f"{ns}.dim_turma"
     enrolments = f"{ns}.fato_matricula"
-    deps = f"{ns}.dim_dependencia_administrativa"
-    places = f"{ns}.dim_localizacao"
+    dep_label = _seed_case("id_dependencia_administrativa", "dependencia_administrativa")
+    loc_label = _seed_case("id_localizacao", "localizacao")
     one = "'1'"
     flags = ["internet", "biblioteca", "laboratorio_informatica", "laboratorio_ciencias", "agua_potavel", "energia_rede_publica"]
     shares = ",\n  ".join(
@@ -116,12 +123,12 @@ def view_statements(analytics: str) -> dict[str, str]:
     )
     return {
         "view_escolas_por_uf_dependencia": (
-            f"SELECT ano_censo, sigla_uf, dependencia_administrativa, count(DISTINCT id_escola) AS quantidade_escolas "
-            f"FROM {schools} LEFT JOIN {deps} USING (id_dependencia_administrativa) GROUP BY ALL"
+            f"SELECT ano_censo, sigla_uf, {dep_label} AS dependencia_administrativa, count(DISTINCT id_escola) AS quantidade_escolas "
+            f"FROM {schools} GROUP BY ALL"
         ),
         "view_escolas_por_uf_localizacao": (
-            f"SELECT ano_censo, sigla_uf, localizacao, count(DISTINCT id_escola) AS quantidade_escolas "
-            f"FROM {schools} LEFT JOIN {places} USING (id_localizacao) GROUP BY ALL"
+            f"SELECT ano_censo, sigla_uf, {loc_label} AS localizacao, count(DISTINCT id_escola) AS quantidade_escolas "
+            f"FROM {schools} GROUP BY ALL"
         ),
         "view_percentual_escolas_infraestrutura": (
             f"SELECT ano_censo, sigla_uf, count(DISTINCT id_escola) AS quantidade_escolas,\n  {shares}\n"
@@ -135,9 +142,9 @@ def view_statements(analytics: str) -> dict[str, str]:
             f"FROM {classes} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL) per_state"
         ),
         "view_matriculas_por_uf_dependencia": (
-            f"SELECT ano_censo, sigla_uf, dependencia_administrativa, {total.format('quantidade_matriculas')} AS quantidade_matriculas "
-            f"FROM {enrolments} JOIN {schools} USING (id_escola, ano_censo) "
-            f"LEFT JOIN {deps} USING (id_dependencia_administrativa) GROUP BY ALL"
+            f"SELECT ano_censo, sigla_uf, {dep_label} AS dependencia_administrativa, "
+            f"{total.format('quantidade_matriculas')} AS quantidade_matriculas "
+            f"FROM {enrolments} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL"
         ),
         "view_razao_alunos_por_turma": (
             f"SELECT ano_censo, sigla_uf, quantidade_matriculas, quantidade_turmas, "
@@ -160,10 +167,6 @@ def publish_metric_views(warehouse: Warehouse, mappings: tuple[TableMapping, ...
     warehouse.ensure_namespaces()
     for m in mappings:
         warehouse.create_model(m)
-    for name in LOOKUPS:
-        if warehouse.read_lookup(name) is None:
-            upsert_lookups(warehouse)
-            break
     rows = []
     for view, select in view_statements(warehouse.analytics).items():
         comment, columns = VIEW_COMMENTS[view]
@@ -177,12 +180,6 @@ def publish_metric_views(warehouse: Warehouse, mappings: tuple[TableMapping, ...
     return spark.createDataFrame(rows, "view_name string, position int, column_name string, has_comment boolean")
 
 
-def _seed_case(code: str, lookup_name: str) -> str:
-    """SQL ``CASE`` giving a code's seeded label, NULL for any other code."""
-    whens = " ".join(f"WHEN '{c}' THEN '{_escape(label)}'" for c, label in LOOKUPS[lookup_name])
-    return f"CASE {code} {whens} END"
-
-
 def publish_flattened_star(warehouse: Warehouse, view: str = "view_escola_estrela") -> str:
     """Publish the flattened star over the model tables as a documented view.
 

@@ -274,3 +274,14 @@ def test_flattened_star_view_ignores_extra_lookup_codes(spark, staging):
     view = views.publish_flattened_star(w)
     got = sorted(spark.table(view).collect(), key=repr)
     assert got == sorted(flattened_school_star(staging["escola"], staging["turma"], staging["matricula"]).collect(), key=repr)
+
+
+def test_metric_views_label_only_seeded_codes(spark, staging):
+    w = _warehouse(spark, "vw2")
+    wh.backfill_model_years(w, staging, DEFAULT_MAPPINGS)
+    # A made-up lookup state with a label for the unknown code 9.
+    current = spark.createDataFrame([("dependencia_administrativa", 9, "9", "outra")], "lookup_name string, sk long, code string, label string")
+    wh.upsert_lookups(w, current)
+    views.publish_metric_views(w, DEFAULT_MAPPINGS)
+    got = sorted(spark.table(f"{w.analytics}.view_escolas_por_uf_dependencia").collect(), key=repr)
+    assert got == sorted(metrics.schools_by_dependency(staging["escola"]).collect(), key=repr)
