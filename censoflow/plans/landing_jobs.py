@@ -201,8 +201,9 @@ def stage_versions(spark: SparkSession, storage_root: str, warehouse: Warehouse,
             conformed = landing.conform(records, files, columns, len(with_rows)).join(
                 landing.small(files.select("path", LOAD_YEAR), len(with_rows)), "path"
             )
+            target = warehouse.name(warehouse.staging, table)
             with dynamic_overwrite(spark):
-                conformed.select(*columns, LOAD_YEAR).write.option("partitionOverwriteMode", "dynamic").insertInto(warehouse.name(warehouse.staging, table), overwrite=True)
+                conformed.select(*columns, LOAD_YEAR).write.option("partitionOverwriteMode", "dynamic").insertInto(target, overwrite=True)
         for r in good:
             if r["status"] == "header_only":
                 spark.sql(
