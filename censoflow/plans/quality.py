@@ -84,30 +84,37 @@ def unknown_code_report(escola: DataFrame) -> DataFrame:
     return _union(frames)
 
 
-def column_profile(name: str, df: DataFrame) -> DataFrame:
-    """Per column of one text table: rows, NULLs, empty strings, distinct
-    values and longest value.
+def _cells(name: str, df: DataFrame) -> DataFrame:
+    """One row per cell of a table: ``table_name, column_name, value``."""
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+    ).alias("cell")
+    return df.select(cells).select(F.lit(name).alias("table_name"), "cell.column_name", "cell.value")
+
+
+def staging_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of every given text table: rows, NULLs, empty strings,
+    distinct values and longest value.
 
-    The table is unpivoted to (column, value) and reduced per distinct value
-    first; repeated values collapse map-side before the per-column merge.
+    All tables are unpivoted to (table, column, value) cells and reduced
+    together: first per distinct value, which collapses repeated values
+    map-side, then per column.  Two shuffles in all, whatever the number of
+    tables.
     """
-    cols = df.columns
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])).alias("cell")
-    ).select("cell.column_name", "cell.value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.groupBy("column_name").agg(
+    cells = _union([_cells(name, df) for name, df in tables.items()])
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.groupBy("table_name", "column_name").agg(
         F.sum("_n").cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.coalesce(F.sum(F.when(F.col("value") == F.lit(""), F.col("_n"))), F.lit(0)).cast("bigint").alias("empty_count"),
         F.count("value").alias("distinct_count"),
         F.max(F.length("value")).cast("int").alias("max_length"),
-    ).select(F.lit(name).alias("table_name"), "column_name", "row_count", "null_count", "empty_count", "distinct_count", "max_length")
+    )
 
 
-def staging_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """:func:`column_profile` of every given table."""
-    return _union([column_profile(name, df) for name, df in tables.items()])
+def column_profile(name: str, df: DataFrame) -> DataFrame:
+    """:func:`staging_column_profile` of one table."""
+    return staging_column_profile({name: df})
 
 
 def staging_rows_by_year(tables: dict[str, DataFrame]) -> DataFrame:
