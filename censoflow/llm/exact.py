@@ -38,27 +38,25 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ``group_size``: rows with this text; ``kept``; ``text_sha256`` of the
     normalised text.  A null text counts as empty.  An empty table gives no rows.
     """
-    source = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
-    source = numbered(source)
-    texts = source.withColumn("text", one_space(F.col("doc").getField(text_column)))
+    rows = numbered(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc")))
+    texts = rows.select("_row", one_space(F.col("doc").getField(text_column)).alias("text"))
     texts = texts.withColumn("length", F.length("text")).withColumn("opening", F.left("text", F.lit(OPENING)))
-    repeated = saved(texts.groupBy("length", "opening").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"))
+    repeated = saved(texts.groupBy("length", "opening").agg(F.count("*").alias("n")).where("n > 1"))
     texts = saved(
-        texts.join(repeated.withColumn("again", F.lit(True)), ["length", "opening"], "left").select(
-            "_row", "doc", "length", F.sha2("text", 256).alias("text_sha256"), F.when(F.col("again"), F.col("text")).alias("text")
+        texts.join(repeated, ["length", "opening"], "left").select(
+            "_row", "length", F.sha2("text", 256).alias("text_sha256"), F.when(F.col("n") > 1, F.col("text")).alias("text")
         )
     )
-    names = _text_names(texts.where("text IS NOT NULL").select("_row", "length", "text"))
-    order = F.struct(F.col("id").isNull(), F.col("id"), F.col("_row"))
-    names = saved(names.join(texts.select("_row", F.col("doc").getField(id_column).alias("id")), "_row"))
-    groups = saved(names.groupBy("length", "name").agg(F.min(order).alias("_first"), F.count("*").alias("group_size")))
-    found = names.join(groups, ["length", "name"]).select("_row", "_first", "group_size")
     own = F.col("doc").getField(id_column)
-    return texts.drop("text").join(found, "_row", "left").select(
+    names = _text_names(texts.where("text IS NOT NULL").select("_row", "length", "text"))
+    names = saved(names.join(rows.select("_row", own.alias("id")), "_row"))
+    groups = saved(names.groupBy("length", "name").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first"), F.count("*").alias("group_size")))
+    found = names.join(groups, ["length", "name"]).select("_row", "first", "group_size")
+    return rows.join(texts.select("_row", "text_sha256").join(found, "_row", "left"), "_row").select(
         "doc",
-        F.when(F.col("_first").isNull(), own).otherwise(F.col("_first.id")).alias("keep_id"),
+        F.when(F.col("first").isNull(), own).otherwise(F.col("first.id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("_first._row") == F.col("_row"), F.lit(True)).alias("kept"),
+        F.coalesce(F.col("first._row") == F.col("_row"), F.lit(True)).alias("kept"),
         "text_sha256",
     )
 

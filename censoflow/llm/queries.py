@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censoflow.llm import bpe, exact, licenses, mixing, near, quality, secrets
+from censoflow.llm import bpe, exact, licenses, mixing, near, quality, repeats, secrets
 from censoflow.llm.common import WORD, saved
 
 #: Weights of the sources in code-point order, repeating.
@@ -103,3 +103,9 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """The licences that each document states or is."""
     return licenses.find_licenses(read(spark, tables, "documents"), licenses.known_licenses(spark))
+
+
+def without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document once long passages that repeat are gone."""
+    found = repeats.repeated_passages(read(spark, tables, "documents").select("doc_id", "text"))
+    return found.select("doc.doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
