@@ -8,9 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censoflow.llm import bpe, exact, licenses, mixing, near, quality, repeats, secrets
+from censoflow.llm import bpe, exact, licenses, lm, mixing, near, quality, repeats, secrets, vectors
 from censoflow.llm.common import WORD, saved
 
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"  # in the folder that TOKENIZER_DIR names
 #: Weights of the sources in code-point order, repeating.
 SOURCE_WEIGHTS = [3, 1, 2]
 MIX_SHARE = 1.5  # of all words
@@ -24,7 +25,7 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of each document's ids and of the text decoded
     from them."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     tokenizer = bpe.Tokenizer(spark, path)
     ids = read(spark, tables, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
     return ids.select(
@@ -109,3 +110,17 @@ def without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document once long passages that repeat are gone."""
     found = repeats.repeated_passages(read(spark, tables, "documents").select("doc_id", "text"))
     return found.select("doc.doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def vector_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """The component of near-duplicate embeddings that each vector belongs to."""
+    return vectors.similar_vectors(read(spark, tables, "embeddings")).select("doc.vec_id", "n_links", "component_id", "kept")
+
+
+def language_scores(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
+    """Each document's log10 probability by both language models, which learn
+    from the four fifths that are not held out."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    scored = lm.text_scores(docs, ~held_out("doc_id", 5), path)
+    return scored.select("doc.doc_id", held_out("doc.doc_id", 5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
