@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,21 +28,39 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def saved(df: DataFrame) -> DataFrame:
+_scratch: list[str] = []  # folders of the open scratch blocks
+
+
+@contextmanager
+def scratch(spark: SparkSession):
+    """Tables saved inside the block are removed when it ends, unless they are
+    to be kept.  What the block leaves behind must not read them any more."""
+    folder = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    _scratch.append(folder)
+    try:
+        yield
+    finally:
+        _scratch.remove(folder)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def saved(df: DataFrame, keep: bool = False) -> DataFrame:
     """``df`` written once as Parquet to the shared folder and read back.
 
     It cuts the lineage, so a lost executor costs no earlier step, and later
-    steps read only the columns they need.  The tables go with the session's
-    checkpoint folder."""
-    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    steps read only the columns they need.  Tables that are kept go with the
+    session's checkpoint folder."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark) if keep or not _scratch else _scratch[-1]}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
-    """``df`` saved with a unique number for each row, so that rows without
-    an id, or with a repeated one, stay apart."""
-    return saved(df.withColumn(name, F.monotonically_increasing_id()))
+    """``df`` saved, and kept, with a unique number for each row, so that rows
+    without an id, or with a repeated one, stay apart."""
+    return saved(df.withColumn(name, F.monotonically_increasing_id()), keep=True)
 
 
 def one_space(text: Column) -> Column:
@@ -49,6 +68,26 @@ def one_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITESPACE, " ")
 
 
+def _marked(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with ``_marked``: true wherever the keys are in ``wanted``, and
+    seldom elsewhere.  The keys of ``wanted`` set bits of a bitmap that is sent
+    to all tasks and has 4 MB at most, whatever their number."""
+    spot = F.pmod(F.xxhash64(*keys), F.lit(1 << 25)) + 1
+    bit = F.bitmap_bit_position(spot)
+    marks = wanted.groupBy(F.bitmap_bucket_number(spot).alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(marks), F.bitmap_bucket_number(spot) == F.col("_bucket"), "left")
+    return found.withColumn("_marked", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))).drop("_bucket", "_bits")
+
+
+def join_few(rows: DataFrame, few: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Inner or left join for wide ``rows`` of which few have a partner: only
+    those that may have one are shuffled."""
+    marked = _marked(rows, few, keys)
+    joined = marked.where("_marked").drop("_marked").join(few, keys, how)
+    return joined if how == "inner" else joined.unionByName(marked.where("NOT _marked").drop("_marked"), allowMissingColumns=True)
+
+
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``function`` to tables that hold whole groups of ``keys``, sorted
     by them, many small groups at a time.  Callers bound the group size."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censoflow.llm.common import numbered, one_space, saved
+from censoflow.llm.common import join_few, numbered, one_space, saved, scratch
 
 BLOCK = 4096
 OPENING = 64
@@ -39,20 +39,18 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     normalised text.  A null text counts as empty.  An empty table gives no rows.
     """
     rows = numbered(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc")))
-    texts = rows.select("_row", one_space(F.col("doc").getField(text_column)).alias("text"))
-    texts = texts.withColumn("length", F.length("text")).withColumn("opening", F.left("text", F.lit(OPENING)))
-    repeated = saved(texts.groupBy("length", "opening").agg(F.count("*").alias("n")).where("n > 1"))
-    texts = saved(
-        texts.join(repeated, ["length", "opening"], "left").select(
-            "_row", "length", F.sha2("text", 256).alias("text_sha256"), F.when(F.col("n") > 1, F.col("text")).alias("text")
-        )
-    )
-    own = F.col("doc").getField(id_column)
-    names = _text_names(texts.where("text IS NOT NULL").select("_row", "length", "text"))
-    names = saved(names.join(rows.select("_row", own.alias("id")), "_row"))
-    groups = saved(names.groupBy("length", "name").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first"), F.count("*").alias("group_size")))
-    found = names.join(groups, ["length", "name"]).select("_row", "first", "group_size")
-    return rows.join(texts.select("_row", "text_sha256").join(found, "_row", "left"), "_row").select(
+    own, text = (F.col("doc").getField(c) for c in (id_column, text_column))
+    with scratch(docs.sparkSession):
+        texts = rows.select("_row", one_space(text).alias("text"))
+        texts = texts.withColumn("length", F.length("text")).withColumn("opening", F.left("text", F.lit(OPENING)))
+        openings = ["length", "opening"]
+        repeated = saved(texts.groupBy(*openings).agg(F.count("*").alias("n")).where("n > 1").drop("n"))
+        names = _text_names(saved(join_few(texts, repeated, openings).select("_row", "length", "text")))
+        names = saved(names.join(rows.select("_row", own.alias("id")), "_row"))
+        groups = names.groupBy("length", "name").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first"), F.count("*").alias("group_size"))
+        groups = saved(groups.where("group_size > 1"))
+        found = saved(names.join(groups, ["length", "name"]).select("_row", "first", "group_size"), keep=True)
+    return join_few(rows.withColumn("text_sha256", F.sha2(one_space(text), 256)), found, ["_row"], "left").select(
         "doc",
         F.when(F.col("first").isNull(), own).otherwise(F.col("first.id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censoflow.llm.common import components, map_groups, numbered, saved
+from censoflow.llm.common import components, join_few, map_groups, numbered, saved, scratch
 from censoflow.llm.words import local_roots, mixed, shingle_sets
 
 THRESHOLD = 0.8
@@ -178,28 +178,38 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     white space.  Texts without words, null ones too, link with nothing.
     """
     rows = numbered(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc")))
-    texts = rows.select("_row", F.col("doc").getField(text_column).alias("text"))
-    sets = saved(texts.mapInArrow(_describe, "_row long, size int, digest binary, sketch binary"))
-    first = saved(sets.where("size > 0").groupBy("digest").agg(F.min("_row").alias("_row"), F.count("*").alias("copies")))
-    families = saved(_families(saved(first.select("_row").join(sets, "_row"))))
-
-    sizes = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = families.join(saved(sizes), "root").withColumnRenamed("node", "_row").join(first, "_row")
+    own, text = (F.col("doc").getField(c) for c in (id_column, text_column))
+    texts = rows.select("_row", text.alias("text"))
+    with scratch(docs.sparkSession):
+        sets = saved(texts.mapInArrow(_describe, "_row long, size int, digest binary, sketch binary"))
+        first = saved(sets.where("size > 0").groupBy("digest").agg(F.min("_row").alias("_row"), F.count("*").alias("copies")))
+        families = saved(_families(saved(first.select("_row").join(sets, "_row").select("_row", "sketch"))))
+        links = _links(texts, first, families)
+        classes = components(links.select(F.col("_row").alias("a"), F.col("first").alias("b")))
+
+        counts = links.groupBy("_row").agg(F.sum("links").alias("links"))
+        linked = first.join(counts, "_row", "left").join(classes.withColumnRenamed("node", "_row"), "_row", "left").where("copies > 1 OR root IS NOT NULL")
+        linked = saved(linked.select("digest", F.coalesce("root", "_row").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+        members = saved(sets.select("_row", "digest").join(linked, "digest").join(rows.select("_row", own.alias("id")), "_row").drop("digest"))
+        least = saved(members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("least")))
+        found = saved(members.join(least, "root").select("_row", "n_links", "least"), keep=True)
+    return join_few(rows, found, ["_row"], "left").select(
+        "doc",
+        F.when(F.col("least").isNull(), own).otherwise(F.col("least.id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce(F.col("least._row") == F.col("_row"), F.lit(True)).alias("kept"),
+    )
+
+
+def _links(texts: DataFrame, first: DataFrame, families: DataFrame) -> DataFrame:
+    """Exact links of the sets in ``families``, whose blocks meet in pairs."""
+    sizes = saved(families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
+    members = families.join(sizes, "root").withColumnRenamed("node", "_row").join(first, "_row")
     members = members.withColumn("block", F.pmod(F.xxhash64("_row"), "blocks").cast("int"))
-    shingles = texts.join(families.select(F.col("node").alias("_row")), "_row").mapInArrow(_sets_as_binary, "_row long, shingles binary")
-    pairs = saved(members.join(shingles, "_row")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    shingles = join_few(texts, families.select(F.col("node").alias("_row")), ["_row"]).mapInArrow(_sets_as_binary, "_row long, shingles binary")
+    pairs = members.join(shingles, "_row").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = pairs.select("root", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "_row", "copies", "shingles")
-    links = saved(map_groups(pairs, ["root", "left", "right"], _compare, "_row long, links long, first long"))
-    classes = components(links.select(F.col("_row").alias("a"), F.col("first").alias("b")))
-
-    counts = links.groupBy("_row").agg(F.sum("links").alias("links"))
-    found = first.join(counts, "_row", "left").join(classes.withColumnRenamed("node", "_row"), "_row", "left")
-    found = saved(found.select("digest", F.coalesce("root", "_row").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    all_ = saved(sets.select("_row", "digest", "size").join(found, "digest", "left").select("_row", F.when(F.col("size") > 0, F.col("root")).otherwise(F.col("_row")).alias("root"), F.when(F.col("size") > 0, F.col("n_links")).otherwise(0).alias("n_links")))
-    rows = rows.join(all_, "_row")
-    own = F.col("doc").getField(id_column)
-    least = saved(rows.groupBy("root").agg(F.min(F.struct(own.isNull().alias("none"), own.alias("id"), "_row")).alias("least")))
-    return rows.join(least, "root").select("doc", F.col("least.id").alias("class_id"), "n_links", (F.col("least._row") == F.col("_row")).alias("kept"))
+    return saved(map_groups(pairs, ["root", "left", "right"], _compare, "_row long, links long, first long"))
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

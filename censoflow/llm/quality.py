@@ -124,9 +124,11 @@ def fit(x: np.ndarray, y: np.ndarray) -> Trees:
     return Trees(base, *(np.stack(v) for v in zip(*trees)))
 
 
-def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Trees:
-    """Fit on ``features`` and ``label`` (0 or 1; others are left out).  Of more
-    than ``rows`` rows, those with the smallest hash of ``key`` are taken."""
-    found = labelled.where("label IN (0, 1)").orderBy(F.xxhash64("key"), "key").limit(rows).select("features", "label").collect()
-    x = np.array([r[0] for r in found], np.float32)
-    return fit(x, np.array([r[1] for r in found], float))
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_column: str = "doc_id", text_column: str = "text") -> Trees:
+    """Fit on the texts whose id has a ``label`` of 0 or 1 in ``labels``.  Of
+    more than ``rows`` such ids, those with the smallest hash are taken."""
+    key = F.col(id_column)
+    ids = labels.where("label IN (0, 1)").select(id_column, "label").join(docs.select(id_column), id_column).orderBy(F.xxhash64(key), key, "label").limit(rows)
+    texts = docs.select(id_column, text_column).join(F.broadcast(ids), id_column)
+    found = sorted(tuple(r) for r in texts.select(id_column, "label", statistics(F.col(text_column))).collect())
+    return fit(np.array([r[2] for r in found], np.float32), np.array([r[1] for r in found], float))

@@ -68,10 +68,8 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Trees:
-    """Trees fitted on the labelled documents outside the held-out third;
-    ``docs`` has ``doc_id`` and ``features``."""
-    labels = labels.where(~held_out("doc_id", 3)).select("doc_id", F.col("quality").alias("label"))
-    return quality.train(docs.join(labels, "doc_id").select(F.col("doc_id").alias("key"), "features", "label"))
+    """Trees fitted on the labelled documents outside the held-out third."""
+    return quality.train(docs, labels.where(~held_out("doc_id", 3)).withColumn("label", F.col("quality")))
 
 
 def held_out(column: str, parts: int) -> Column:
@@ -81,9 +79,9 @@ def held_out(column: str, parts: int) -> Column:
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's probability of being good text."""
-    docs = saved(read(spark, tables, "documents").select("doc_id", quality.statistics(F.col("text")).alias("features")))
+    docs = read(spark, tables, "documents").select("doc_id", "text")
     model = quality_model(docs, read(spark, tables, "labels"))
-    scored = docs.select("doc_id", held_out("doc_id", 3).alias("held_out"), model.score(F.col("features")).alias("score"))
+    scored = docs.select("doc_id", held_out("doc_id", 3).alias("held_out"), model.score(quality.statistics(F.col("text"))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censoflow.llm.common import map_groups, numbered, saved
+from censoflow.llm.common import join_few, map_groups, numbered, saved, scratch
 from censoflow.llm.words import mixed
 
 LENGTH = 400
@@ -214,30 +214,32 @@ def repeated_passages(docs: DataFrame, text_column: str = "text") -> DataFrame:
     count as repeats too, and so do the texts of repeated rows."""
     rows = numbered(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc")))
     texts = rows.select("_row", F.coalesce(F.col("doc").getField(text_column), F.lit("")).alias("text"))
-    where = "key long, content long, before int, strings int, _row long, start long"
-    anchors = saved(texts.mapInArrow(_anchors, where))
-    contexts = saved(anchors.groupBy(*_CONTEXT).agg(F.count("*").alias("copies"), F.min(F.struct("_row", "start")).alias("at")))
-    shared = saved(contexts.groupBy("key").agg(F.sum("copies").alias("all"), F.count("*").alias("kinds")).where("all > 1"))
-    candidates = saved(texts.join(anchors.join(shared, "key", "left_semi").select("_row").distinct(), "_row"))
-
-    different = contexts.join(shared.where("kinds > 1"), "key").select(F.col("at._row").alias("_row"), F.struct(*_CONTEXT, F.col("at.start").alias("start"), (F.col("kinds") > MANY).alias("many")).alias("one"))
-    wanted = different.groupBy("_row").agg(F.collect_list("one").alias("wanted"))
-    cut = saved(candidates.join(wanted, "_row").select("text", "wanted").mapInArrow(_cut, "key long, content long, before int, strings int, many boolean, bytes binary"))
-    spans = "key long, content long, before int, strings int, first long, end long"
-    indexed = map_groups(cut.where("NOT many").drop("many"), ["key"], _index, spans)
-    strings = saved(cut.where("many").mapInArrow(_single_strings, "key long, content long, before int, strings int, first long, string long"))
-    place = ["key", (F.col("before") - F.col("first")).alias("place"), "string"]
-    often = saved(strings.groupBy(*place).agg(F.count("*").alias("n")).where("n > 1").drop("n"))
-    counted = strings.withColumn("place", F.col("before") - F.col("first")).join(often, ["key", "place", "string"], "left_semi").select(*_CONTEXT, "first", (F.col("first") + 1).alias("end"))
-    whole = contexts.where("copies > 1").select(*_CONTEXT, F.lit(0).cast("long").alias("first"), F.col("strings").cast("long").alias("end"))
-    repeated = saved(whole.unionByName(indexed).unionByName(counted))
-
-    hits = anchors.join(repeated, _CONTEXT).select("_row", F.struct((F.col("start") + F.col("first")).alias("from"), (F.col("start") + F.col("end") + LENGTH - 1).alias("to")).alias("span"))
-    found = candidates.join(hits.groupBy("_row").agg(F.collect_list("span").alias("spans")), "_row")
-    found = saved(found.mapInArrow(_removed, "_row long, n_removed long, kept_sha256 string, spans array<struct<start:long,end:long>>"))
+    with scratch(docs.sparkSession):
+        where = "key long, content long, before int, strings int, _row long, start long"
+        anchors = saved(texts.mapInArrow(_anchors, where))
+        contexts = saved(anchors.groupBy(*_CONTEXT).agg(F.count("*").alias("copies"), F.min(F.struct("_row", "start")).alias("at")))
+        shared = saved(contexts.groupBy("key").agg(F.sum("copies").alias("all"), F.count("*").alias("kinds")).where("all > 1"))
+        sharing = saved(anchors.join(shared, "key", "left_semi").select("_row").distinct())
+        candidates = saved(join_few(texts, sharing, ["_row"]))
+
+        different = contexts.join(shared.where("kinds > 1"), "key").select(F.col("at._row").alias("_row"), F.struct(*_CONTEXT, F.col("at.start").alias("start"), (F.col("kinds") > MANY).alias("many")).alias("one"))
+        wanted = different.groupBy("_row").agg(F.collect_list("one").alias("wanted"))
+        cut = saved(candidates.join(wanted, "_row").select("text", "wanted").mapInArrow(_cut, "key long, content long, before int, strings int, many boolean, bytes binary"))
+        spans = "key long, content long, before int, strings int, first long, end long"
+        indexed = map_groups(cut.where("NOT many").drop("many"), ["key"], _index, spans)
+        strings = saved(cut.where("many").mapInArrow(_single_strings, "key long, content long, before int, strings int, first long, string long"))
+        place = ["key", (F.col("before") - F.col("first")).alias("place"), "string"]
+        often = saved(strings.groupBy(*place).agg(F.count("*").alias("n")).where("n > 1").drop("n"))
+        counted = strings.withColumn("place", F.col("before") - F.col("first")).join(often, ["key", "place", "string"], "left_semi").select(*_CONTEXT, "first", (F.col("first") + 1).alias("end"))
+        whole = contexts.where("copies > 1").select(*_CONTEXT, F.lit(0).cast("long").alias("first"), F.col("strings").cast("long").alias("end"))
+        repeated = saved(whole.unionByName(indexed).unionByName(counted))
+
+        hits = anchors.join(repeated, _CONTEXT).select("_row", F.struct((F.col("start") + F.col("first")).alias("from"), (F.col("start") + F.col("end") + LENGTH - 1).alias("to")).alias("span"))
+        found = candidates.join(hits.groupBy("_row").agg(F.collect_list("span").alias("spans")), "_row")
+        found = saved(found.mapInArrow(_removed, "_row long, n_removed long, kept_sha256 string, spans array<struct<start:long,end:long>>"), keep=True)
     text = F.coalesce(F.col("doc").getField(text_column), F.lit(""))
     own = rows.select("_row", "doc", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("_whole"))
-    return own.join(found, "_row", "left").select(
+    return join_few(own, found, ["_row"], "left").select(
         "doc",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
