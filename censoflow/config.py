@@ -51,11 +51,17 @@ SCHOOL_COLUMN = "co_entidade"
 
 
 def normalize_keywords(keywords: str) -> list[str]:
-    """Trim each keyword, drop a trailing ``_YYYY`` and upper-case it.
+    """Comma-separated keywords in the form that member names are matched in:
+    upper case, without blanks around them or a census year at the end.
 
-    An empty keyword survives as ``""`` and therefore matches every member.
+    An empty keyword stays and matches every member.
     """
-    return [re.sub(r"_\d{4}$", "", k.strip(), flags=re.IGNORECASE).upper() for k in keywords.split(",")]
+    found = []
+    for keyword in keywords.upper().split(","):
+        table, mark, year = keyword.strip().rpartition("_")
+        dated = bool(mark) and len(year) == 4 and year.isdecimal()
+        found.append(table if dated else keyword.strip())
+    return found
 
 
 def validate_year(year: int | str) -> int:

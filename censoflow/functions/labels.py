@@ -21,21 +21,3 @@ def decode(code: Column, lookup_name: str) -> Column:
     pairs = LOOKUPS[lookup_name]
     mapping = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in pairs))
     return F.when(code.isNotNull(), F.try_element_at(mapping, code))
-
-
-# Largest lookup broadcast to every task; bigger lookups join by shuffle.
-BROADCAST_LOOKUP_ROWS = 100_000
-
-
-def decode_with_table(df: DataFrame, code: str, lookup: DataFrame, lookup_code: str, label: str, alias: str) -> DataFrame:
-    """Left join ``df`` to a lookup table on an exact code match; unknown and
-    NULL codes keep their row with a NULL label.
-
-    The lookup is broadcast only after its row count is checked against
-    :data:`BROADCAST_LOOKUP_ROWS`; a larger one falls back to a shuffle join.
-    Lookup rows repeating a code are copies and count once.
-    """
-    small = lookup.select(F.col(lookup_code).alias("_lk_code"), F.col(label).alias(alias)).dropDuplicates(["_lk_code"])
-    rows = small.count()
-    side = F.broadcast(small) if rows <= BROADCAST_LOOKUP_ROWS else small
-    return df.join(side, df[code] == side["_lk_code"], "left").drop("_lk_code")

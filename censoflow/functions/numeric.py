@@ -19,16 +19,6 @@ def text_to_number(c: Column) -> Column:
     return c.cast(MEASURE_TYPE)
 
 
-def flag_indicator(c: Column) -> Column:
-    """1 when the flag is exactly ``'1'``, else 0 (NULL included)."""
-    return F.when(c == F.lit("1"), F.lit(1)).otherwise(F.lit(0))
-
-
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """Division that is NULL for a zero or NULL denominator."""
-    return numerator / F.nullif(denominator, F.lit(0))
-
-
 def _to_units(c: Column) -> Column:
     """A decimal with at most six fractional digits as an exact integer of millionths."""
     return (c.cast(SUM_TYPE) * F.lit(1_000_000)).cast("decimal(38,0)")

@@ -95,29 +95,6 @@ def natural_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     return per_key.where(F.col("copies") > 1)
 
 
-def check_keys(df: DataFrame, key: str, not_null: list[str]) -> DataFrame:
-    """Violations of a primary key: duplicate or NULL keys and NULLs in
-    required columns.  One row per problem: ``problem``, ``key``, ``rows``."""
-    dup = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 1)
-        .select(F.lit("duplicate_key").alias("problem"), F.col(key).cast("string").alias("key"), "rows")
-    )
-    nulls = [
-        df.where(F.col(c).isNull())
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 0)
-        .select(F.lit(f"null_{c}").alias("problem"), F.lit(None).cast("string").alias("key"), "rows")
-        for c in [key, *not_null]
-    ]
-    out = dup
-    for n in nulls:
-        out = out.unionByName(n)
-    return out
-
-
 def require_no_violations(violations: DataFrame, what: str) -> None:
     """Raise when a violations DataFrame has any row (a write gate)."""
     sample = violations.limit(5).collect()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censoflow.config import DATASET, SCHOOL_COLUMN
+from censoflow.config import DATASET, SCHOOL_COLUMN, YEAR_COLUMN
 from censoflow.plans.warehouse import LOAD_YEAR, Warehouse, dynamic_overwrite, q
 from censoflow.sources import landing
 
@@ -303,3 +303,19 @@ def backfill_staging_years(spark: SparkSession, storage_root: str, warehouse: Wa
     return spark.createDataFrame(
         rows, "table_name string, year string, status string, source_path string, stamp bigint, rows_loaded bigint"
     )
+
+
+def staging_wrong_year_report(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
+    """For each staged table and load year of ``loads`` (``table_name, year,
+    status``), the rows staged and those whose census year is another text than
+    the load year.  A table without a census year column has only such rows."""
+    out = None
+    loads = loads.where("status = 'loaded'").select("table_name", F.col("year").alias(LOAD_YEAR))
+    for (table,) in loads.select("table_name").distinct().collect():
+        staged = warehouse.table(warehouse.staging, table)
+        right = F.col(YEAR_COLUMN).eqNullSafe(F.col(LOAD_YEAR)) if YEAR_COLUMN in staged.columns else F.lit(False)
+        counts = staged.groupBy(LOAD_YEAR).agg(F.count("*").alias("rows_loaded"), F.count_if(~right).alias("wrong_year_rows"))
+        years = loads.where(F.col("table_name") == table).join(counts, LOAD_YEAR, "left").na.fill(0, ["rows_loaded", "wrong_year_rows"])
+        years = years.select("table_name", LOAD_YEAR, "rows_loaded", "wrong_year_rows")
+        out = years if out is None else out.unionByName(years)
+    return out if out is not None else loads.select("*", F.lit(0).cast("bigint").alias("rows_loaded"), F.lit(0).cast("bigint").alias("wrong_year_rows"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from censoflow.config import LOOKUPS, TableMapping
-from censoflow.plans.warehouse import Warehouse, q
+from censoflow.plans.warehouse import Warehouse, q, upsert_lookups
 
 
 def _sql_ratio(a: str, b: str) -> str:
@@ -21,67 +21,63 @@ def _sql_ratio(a: str, b: str) -> str:
     return f"CAST(((200 * {ua} + {ub}) div (2 * {ub})) * 0.01BD AS DECIMAL(20,2))"
 
 
+# What readers of the catalog see.  Columns that mean the same in every view
+# are described once.
+_COLUMNS = {
+    "ano_censo": "The census a figure belongs to; figures of different years are never added up.",
+    "sigla_uf": "State as the school row gives it; NULL gathers the schools without one.",
+    "dependencia_administrativa": "Who runs the schools: the label of codes 1 to 4. NULL gathers every other code.",
+    "localizacao": "Urban or rural: the label of codes 1 and 2. NULL gathers every other code.",
+    "quantidade_matriculas": "Basic education pupils enrolled at schools that have a school row that year.",
+    "quantidade_turmas": "Basic education classes of schools that have a school row that year.",
+    "media_turmas_por_escola": "quantidade_turmas over quantidade_escolas, to two decimals; NULL if no school counts.",
+    "razao_alunos_por_turma": "quantidade_matriculas over quantidade_turmas, to two decimals; NULL if there are no classes.",
+}
+_SCHOOLS = "Schools, each code counted once however many rows it has."
+_SHARE = "Of 100 school rows, how many report {}; rows without an answer count as not having it."
+_ITEMS = {
+    "internet": "an internet connection",
+    "biblioteca": "a library",
+    "laboratorio_informatica": "a room with computers for pupils",
+    "laboratorio_ciencias": "a science lab",
+    "agua_potavel": "water fit to drink",
+    "energia_rede_publica": "power from the public grid",
+}
+
+
+_YES = "'1'"
+
+
+def _described(view: str, *columns: str, **own: str) -> tuple[str, dict[str, str]]:
+    return view, {c: own.get(c) or _COLUMNS[c] for c in columns}
+
+
 VIEW_COMMENTS = {
-    "view_escolas_por_uf_dependencia": (
-        "Number of distinct schools by census year, state and administrative dependency.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "dependencia_administrativa": "Administrative dependency (federal, estadual, municipal or privada).",
-            "quantidade_escolas": "Number of distinct schools.",
-        },
+    "view_escolas_por_uf_dependencia": _described(
+        "How many schools each kind of authority runs in a state.",
+        "ano_censo", "sigla_uf", "dependencia_administrativa", "quantidade_escolas", quantidade_escolas=_SCHOOLS,
     ),
-    "view_escolas_por_uf_localizacao": (
-        "Number of distinct schools by census year, state and location.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "localizacao": "School location (urbana or rural).",
-            "quantidade_escolas": "Number of distinct schools.",
-        },
+    "view_escolas_por_uf_localizacao": _described(
+        "How a state's schools divide into urban and rural ones.",
+        "ano_censo", "sigla_uf", "localizacao", "quantidade_escolas", quantidade_escolas=_SCHOOLS,
     ),
-    "view_percentual_escolas_infraestrutura": (
-        "Infrastructure coverage by census year and state; percentages are of school rows.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "quantidade_escolas": "Number of distinct schools.",
-            "percentual_escolas_com_internet": "Percentage of school rows with internet access.",
-            "percentual_escolas_com_biblioteca": "Percentage of school rows with a library.",
-            "percentual_escolas_com_laboratorio_informatica": "Percentage of school rows with a computer laboratory.",
-            "percentual_escolas_com_laboratorio_ciencias": "Percentage of school rows with a science laboratory.",
-            "percentual_escolas_com_agua_potavel": "Percentage of school rows with drinking water.",
-            "percentual_escolas_com_energia_rede_publica": "Percentage of school rows on the public power grid.",
-        },
+    "view_percentual_escolas_infraestrutura": _described(
+        "What schools are equipped with. Shares are of school rows, so a repeated row weighs twice.",
+        "ano_censo", "sigla_uf", "quantidade_escolas", *(f"percentual_escolas_com_{i}" for i in _ITEMS),
+        quantidade_escolas=_SCHOOLS, **{f"percentual_escolas_com_{i}": _SHARE.format(t) for i, t in _ITEMS.items()},
     ),
-    "view_turmas_por_escola_uf": (
-        "Classes and mean classes per school by census year and state.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "quantidade_turmas": "Total basic education classes.",
-            "quantidade_escolas": "Distinct schools with a class row.",
-            "media_turmas_por_escola": "Mean classes per school.",
-        },
+    "view_turmas_por_escola_uf": _described(
+        "How many classes a school has on average. Schools that report no classes are left out.",
+        "ano_censo", "sigla_uf", "quantidade_turmas", "quantidade_escolas", "media_turmas_por_escola",
+        quantidade_escolas="Schools with both a school row and a class row that year.",
     ),
-    "view_matriculas_por_uf_dependencia": (
-        "Enrolments by census year, state and administrative dependency.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "dependencia_administrativa": "Administrative dependency (federal, estadual, municipal or privada).",
-            "quantidade_matriculas": "Total basic education enrolments.",
-        },
+    "view_matriculas_por_uf_dependencia": _described(
+        "Where pupils are enrolled, by the authority that runs the school.",
+        "ano_censo", "sigla_uf", "dependencia_administrativa", "quantidade_matriculas",
     ),
-    "view_razao_alunos_por_turma": (
-        "Students per class by census year and state, from separately computed totals.",
-        {
-            "ano_censo": "Census year of the data.",
-            "sigla_uf": "State abbreviation.",
-            "quantidade_matriculas": "Total basic education enrolments.",
-            "quantidade_turmas": "Total basic education classes.",
-            "razao_alunos_por_turma": "Enrolments per class.",
-        },
+    "view_razao_alunos_por_turma": _described(
+        "How full classes are. Pupils and classes are summed apart, then divided.",
+        "ano_censo", "sigla_uf", "quantidade_matriculas", "quantidade_turmas", "razao_alunos_por_turma",
     ),
 }
 
@@ -95,61 +91,50 @@ def _seed_case(code: str, lookup_name: str) -> str:
 def view_statements(analytics: str) -> dict[str, str]:
     """``SELECT`` text of each metric view over the warehouse tables.
 
-    Facts meet schools through ``USING (id_escola, ano_censo)``.  Codes take
-    their seeded label by exact text, every other code a NULL label, as in
-    the DataFrame metrics; the lookup tables stay available to readers.  Sums
-    are reduced per year and state before the students-per-class ratio
-    joins them.
+    Labels come from the lookup tables by exact code, so a relabelled code
+    shows its new label at once; a code in no lookup gives NULL.  Facts and
+    schools are summed per school and year before they meet, with the number
+    of copies of each school row, so repeated rows never multiply in a join.
     """
     ns = q(analytics)
-    schools = f"{ns}.dim_escola"
-    classes = f"{ns}.dim_turma"
-    enrolments = f"{ns}.fato_matricula"
-    dep_label = _seed_case("id_dependencia_administrativa", "dependencia_administrativa")
-    loc_label = _seed_case("id_localizacao", "localizacao")
-    one = "'1'"
-    flags = ["internet", "biblioteca", "laboratorio_informatica", "laboratorio_ciencias", "agua_potavel", "energia_rede_publica"]
-    shares = ",\n  ".join(
-        f"{_sql_ratio(f'100 * count_if(possui_{f} = {one})', 'count(*)')} AS percentual_escolas_com_{f}" for f in flags
-    )
-    total = "CAST(sum(CAST({0} AS DECIMAL(28,6))) AS DECIMAL(38,6))"
-    enrolled = (
-        f"SELECT ano_censo, sigla_uf, {total.format('quantidade_matriculas')} AS quantidade_matriculas "
-        f"FROM {enrolments} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL"
-    )
-    taught = (
-        f"SELECT ano_censo, sigla_uf, {total.format('quantidade_turmas')} AS quantidade_turmas "
-        f"FROM {classes} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL"
-    )
+
+    def labelled(lookup: str) -> str:
+        labels = f"(SELECT id_{lookup} AS code, {lookup} FROM {ns}.dim_{lookup})"
+        return f"{ns}.dim_escola LEFT JOIN {labels} labels ON id_{lookup} = labels.code"
+
+    def schools_by(lookup: str) -> str:
+        return f"SELECT ano_censo, sigla_uf, {lookup}, count(DISTINCT id_escola) AS quantidade_escolas FROM {labelled(lookup)} GROUP BY ALL"
+
+    def summed(fact: str, column: str, schools: str, *by: str, extra: str = "") -> str:
+        keys = ", ".join(["ano_censo", "sigla_uf", *by])
+        per_school = f"(SELECT id_escola, ano_censo, sum(CAST({column} AS DECIMAL(28,6))) AS total FROM {ns}.{fact} GROUP BY ALL)"
+        copies = f"(SELECT id_escola, {keys}, count(*) AS copies FROM {schools} GROUP BY ALL)"
+        return (
+            f"SELECT {keys}, CAST(sum(total * copies) AS DECIMAL(38,6)) AS {column}{extra} "
+            f"FROM {per_school} facts JOIN {copies} schools USING (id_escola, ano_censo) GROUP BY {keys}"
+        )
+
+    enrolled = summed("fato_matricula", "quantidade_matriculas", f"{ns}.dim_escola")
+    taught = summed("dim_turma", "quantidade_turmas", f"{ns}.dim_escola")
+    with_schools = summed("dim_turma", "quantidade_turmas", f"{ns}.dim_escola", extra=", count(DISTINCT id_escola) AS quantidade_escolas")
+    shares = ", ".join(f"{_sql_ratio(f'100 * count_if(possui_{i} = {_YES})', 'count(*)')} AS percentual_escolas_com_{i}" for i in _ITEMS)
     return {
-        "view_escolas_por_uf_dependencia": (
-            f"SELECT ano_censo, sigla_uf, {dep_label} AS dependencia_administrativa, count(DISTINCT id_escola) AS quantidade_escolas "
-            f"FROM {schools} GROUP BY ALL"
-        ),
-        "view_escolas_por_uf_localizacao": (
-            f"SELECT ano_censo, sigla_uf, {loc_label} AS localizacao, count(DISTINCT id_escola) AS quantidade_escolas "
-            f"FROM {schools} GROUP BY ALL"
-        ),
+        "view_escolas_por_uf_dependencia": schools_by("dependencia_administrativa"),
+        "view_escolas_por_uf_localizacao": schools_by("localizacao"),
         "view_percentual_escolas_infraestrutura": (
-            f"SELECT ano_censo, sigla_uf, count(DISTINCT id_escola) AS quantidade_escolas,\n  {shares}\n"
-            f"FROM {schools} GROUP BY ano_censo, sigla_uf"
+            f"SELECT ano_censo, sigla_uf, count(DISTINCT id_escola) AS quantidade_escolas, {shares} FROM {ns}.dim_escola GROUP BY ano_censo, sigla_uf"
         ),
         "view_turmas_por_escola_uf": (
             f"SELECT ano_censo, sigla_uf, quantidade_turmas, quantidade_escolas, "
-            f"{_sql_ratio('quantidade_turmas', 'quantidade_escolas')} AS media_turmas_por_escola FROM ("
-            f"SELECT ano_censo, sigla_uf, {total.format('quantidade_turmas')} AS quantidade_turmas, "
-            f"count(DISTINCT id_escola) AS quantidade_escolas "
-            f"FROM {classes} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL) per_state"
+            f"{_sql_ratio('quantidade_turmas', 'quantidade_escolas')} AS media_turmas_por_escola FROM ({with_schools}) totals"
         ),
-        "view_matriculas_por_uf_dependencia": (
-            f"SELECT ano_censo, sigla_uf, {dep_label} AS dependencia_administrativa, "
-            f"{total.format('quantidade_matriculas')} AS quantidade_matriculas "
-            f"FROM {enrolments} JOIN {schools} USING (id_escola, ano_censo) GROUP BY ALL"
+        "view_matriculas_por_uf_dependencia": summed(
+            "fato_matricula", "quantidade_matriculas", labelled("dependencia_administrativa"), "dependencia_administrativa"
         ),
         "view_razao_alunos_por_turma": (
             f"SELECT ano_censo, sigla_uf, quantidade_matriculas, quantidade_turmas, "
             f"{_sql_ratio('quantidade_matriculas', 'quantidade_turmas')} AS razao_alunos_por_turma "
-            f"FROM ({enrolled}) enrolled_by_state JOIN ({taught}) taught_by_state USING (ano_censo, sigla_uf)"
+            f"FROM ({enrolled}) enrolled JOIN ({taught}) taught USING (ano_censo, sigla_uf)"
         ),
     }
 
@@ -167,6 +152,8 @@ def publish_metric_views(warehouse: Warehouse, mappings: tuple[TableMapping, ...
     warehouse.ensure_namespaces()
     for m in mappings:
         warehouse.create_model(m)
+    if any(warehouse.read_lookup(name) is None for name in LOOKUPS):
+        upsert_lookups(warehouse)
     rows = []
     for view, select in view_statements(warehouse.analytics).items():
         comment, columns = VIEW_COMMENTS[view]

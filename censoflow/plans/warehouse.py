@@ -3,15 +3,16 @@
 Two namespaces hold the tables: ``staging`` (text copies of the census
 files, partitioned by the year they were loaded for) and ``analytics`` (the
 star schema, partitioned by census year, plus the code lookups and the
-metric views).  A year is replaced with a dynamic partition overwrite: the
-new files are written aside and swapped in at commit, so a failed job keeps
-the previous year and readers never see it half replaced.  An empty input
+metric views).  A year or a lookup is replaced by writing its new rows to a
+folder of their own and then pointing the partition or table there, so a job
+that stops at any moment leaves the previous rows in place.  An empty input
 drops the partition instead.
 """
 
 from __future__ import annotations
 
 import contextlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -84,8 +85,23 @@ class Warehouse:
         if empty:
             self.spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION ({q(part_col)} = '{value}')")
             return
-        with dynamic_overwrite(self.spark):
-            rows.write.option("partitionOverwriteMode", "dynamic").insertInto(full, overwrite=True)
+        folder = self._new_folder(db, table)
+        rows.drop(part_col).write.parquet(folder)
+        partition = f"PARTITION ({q(part_col)} = '{value}')"
+        self.spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+        self.spark.sql(f"ALTER TABLE {full} {partition} SET LOCATION '{folder}'")
+
+    def _new_folder(self, db: str, table: str) -> str:
+        return f"{self.location.rstrip('/')}/{db}.versions/{table}/{uuid.uuid4().hex}"
+
+    def replace_table(self, db: str, table: str, rows: DataFrame) -> None:
+        """Make an unpartitioned table hold exactly ``rows``."""
+        folder, full = self._new_folder(db, table), self.name(db, table)
+        rows.write.parquet(folder)
+        if self.exists(db, table):
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{folder}'")
 
     # --- staging --------------------------------------------------------------
 
@@ -147,7 +163,7 @@ class Warehouse:
         """Overwrite a lookup table with ``(sk, code, label)`` rows."""
         sk, code, label = f"sk_{lookup_name}", f"id_{lookup_name}", lookup_name
         out = rows.select(F.col("sk").alias(sk), F.col("code").alias(code), F.col("label").alias(label))
-        out.write.mode("overwrite").format("parquet").saveAsTable(self.name(self.analytics, self.lookup_table(lookup_name)))
+        self.replace_table(self.analytics, self.lookup_table(lookup_name), out)
 
     def read_lookup(self, lookup_name: str) -> DataFrame | None:
         table = self.lookup_table(lookup_name)
@@ -175,9 +191,10 @@ def upsert_lookup_rows(current: DataFrame, seed: DataFrame) -> DataFrame:
 
     Matched codes take the seed label and keep their key; new codes get keys
     above the lookup's largest; codes only in the current table stay.
-    Current rows that repeat a (lookup, code) are copies and count once.
+    Current rows that are equal throughout count once; rows that give one code
+    different keys or labels all stay, for the key check to find.
     """
-    cur = current.select("lookup_name", "code", "sk", "label").dropDuplicates(["lookup_name", "code"])
+    cur = current.select("lookup_name", "code", "sk", "label").distinct()
     merged = cur.alias("c").join(seed.alias("s"), ["lookup_name", "code"], "full_outer")
     base = merged.select(
         "lookup_name",
@@ -235,6 +252,13 @@ def upsert_lookups(warehouse: Warehouse, current: DataFrame | None = None) -> Da
     return out.select("lookup_name", "code", "sk", "label")
 
 
+def lookup_label_drift(current: DataFrame) -> DataFrame:
+    """Codes whose label in ``current`` is not the seeded one, by exact text."""
+    seed = seed_lookups(current.sparkSession).withColumnRenamed("label", "seed_label")
+    both = current.withColumnRenamed("label", "current_label").join(seed, ["lookup_name", "code"])
+    return both.where(~F.col("current_label").eqNullSafe(F.col("seed_label"))).select("lookup_name", "code", "sk", "current_label", "seed_label")
+
+
 # --- model transforms -----------------------------------------------------------
 
 def project_year(staging: DataFrame, mapping: TableMapping, year: str) -> DataFrame:
@@ -315,8 +339,8 @@ def merge_by_business_key(
     """Merge mapped rows into a model table on a business key.
 
     Exact repeated source rows count once.  Keys whose source rows still
-    differ are rejected: written with their rows to ``rejects_table`` and
-    left as the target had them.  A matched key takes the source values and
+    differ are rejected: written with their rows to ``rejects_table``, where
+    they replace those of the same years, and left as the target had them.  A matched key takes the source values and
     keeps its surrogate key; a new key is inserted with a fresh key above
     the table's maximum; target keys absent from the source stay.  Only the
     partitions (years) present in the source are rewritten.
@@ -334,7 +358,11 @@ def merge_by_business_key(
     rejected = tagged.where(F.col("_versions") > 1).drop("_versions")
     accepted = tagged.where(F.col("_versions") == 1).drop("_versions")
     rejects_name = rejects_table or f"{mapping.target_table}_rejects"
-    rejected.write.mode("overwrite").format("parquet").saveAsTable(warehouse.name(warehouse.analytics, rejects_name))
+    names = ", ".join(f"{q(c)} STRING" for c in [*(c for c in cols if c != ycol), ycol])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {warehouse.name(warehouse.analytics, rejects_name)} ({names}) USING parquet PARTITIONED BY ({q(ycol)})")
+    for (year,) in source.where(F.col(ycol).isNotNull()).select(ycol).distinct().collect():
+        bad = rejected.where(F.col(ycol) == year)
+        warehouse.replace_partition(warehouse.analytics, rejects_name, ycol, year, bad, empty=bad.isEmpty())
 
     target = warehouse.model_table(mapping)
     years = source.select(F.col(ycol)).distinct()

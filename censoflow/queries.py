@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censoflow.plans import history, landing_jobs, metrics, quality, star, teachers
+from censoflow.plans import history, landing_jobs, metrics, quality, star, teachers, warehouse
 from censoflow.sources import archives, landing
 from censoflow.sources.tables import read_table
 
@@ -203,3 +203,8 @@ def enrolments_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
 def students_per_class_by_dependency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Students per class per census year, state and dependency label."""
     return metrics.students_per_class_by_dependency(*_t(spark, tables_dir, "matricula", "turma", "escola"))
+
+
+def lookup_label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes that the next lookup upsert would relabel (``code_labels``)."""
+    return warehouse.lookup_label_drift(read_table(spark, tables_dir, "code_labels"))

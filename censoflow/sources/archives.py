@@ -14,10 +14,11 @@ import zipfile
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censoflow.config import DATA_DIR, DATASET, DEFAULT_KEYWORDS, normalize_keywords
+from censoflow.operators.keys import number_rows
 from censoflow.functions.naming import base_name, landing_path, match_key, table_from_member
 from censoflow.session import checkpoint_dir
 from censoflow.sources import storage
@@ -105,11 +106,9 @@ def plan_landing(selected: DataFrame, stamp: F.Column, dataset: str = DATASET) -
 
 def archive_stamps(archives: DataFrame, base_stamp: int) -> DataFrame:
     """Run stamp per archive: ``base_stamp + i`` for the i-th archive in
-    ascending path order.  One row per archive, so the ordering window is
-    over the archive list, not the data."""
-    distinct = archives.select("archive_path").distinct()
-    w = Window.orderBy("archive_path")
-    return distinct.select("archive_path", (F.lit(int(base_stamp)) + F.row_number().over(w) - 1).cast("bigint").alias("stamp"))
+    ascending path order, numbered without gathering the archives in one task."""
+    ordered = archives.select("archive_path").distinct().orderBy("archive_path")
+    return number_rows(ordered, "stamp", start=int(base_stamp), materialize=True).select("archive_path", "stamp")
 
 
 def check_landing_plan(plan: DataFrame, archives: DataFrame | None = None) -> int:

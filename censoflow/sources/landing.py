@@ -97,14 +97,14 @@ def version_audit(files: DataFrame, dataset: str = DATASET) -> DataFrame:
     parsed table and stamp and whether it is the newest parseable version of
     that folder and year.  Ties at the largest stamp are all newest."""
     parts = with_landing_parts(files, dataset).where(F.col("folder").isNotNull() & F.col("name").endswith(".csv"))
-    newest = F.max("stamp").over(Window.partitionBy("folder", "year"))
-    return parts.select(
+    newest = parts.groupBy("folder", "year").agg(F.max("stamp").alias("_newest"))
+    return parts.join(newest, ["folder", "year"]).select(
         "path",
         "folder",
         "year",
         "table_name",
         "stamp",
-        F.coalesce(F.col("stamp") == newest, F.lit(False)).alias("is_newest"),
+        F.coalesce(F.col("stamp") == F.col("_newest"), F.lit(False)).alias("is_newest"),
     )
 
 

@@ -117,12 +117,3 @@ def test_config_helpers():
     assert validate_year("2025") == 2025
     with pytest.raises(ValueError):
         validate_year(1994)
-
-
-def test_decode_with_table_keeps_unknown_codes(spark):
-    from censoflow.functions.labels import decode_with_table
-
-    df = spark.createDataFrame([("1",), ("7",), (None,), ("02",)], "code string")
-    lookup = spark.createDataFrame([("1", "federal"), ("1", "federal"), ("7", "conveniada")], "id string, label string")
-    got = sorted(decode_with_table(df, "code", lookup, "id", "label", "dependencia").collect(), key=repr)
-    assert got == sorted([("1", "federal"), ("7", "conveniada"), (None, None), ("02", None)], key=repr)

@@ -276,12 +276,57 @@ def test_flattened_star_view_ignores_extra_lookup_codes(spark, staging):
     assert got == sorted(flattened_school_star(staging["escola"], staging["turma"], staging["matricula"]).collect(), key=repr)
 
 
-def test_metric_views_label_only_seeded_codes(spark, staging):
+def test_metric_views_take_labels_from_the_lookup_tables(spark, staging):
     w = _warehouse(spark, "vw2")
     wh.backfill_model_years(w, staging, DEFAULT_MAPPINGS)
     # A made-up lookup state with a label for the unknown code 9.
     current = spark.createDataFrame([("dependencia_administrativa", 9, "9", "outra")], "lookup_name string, sk long, code string, label string")
     wh.upsert_lookups(w, current)
     views.publish_metric_views(w, DEFAULT_MAPPINGS)
-    got = sorted(spark.table(f"{w.analytics}.view_escolas_por_uf_dependencia").collect(), key=repr)
-    assert got == sorted(metrics.schools_by_dependency(staging["escola"]).collect(), key=repr)
+    got = [tuple(r) for r in spark.table(f"{w.analytics}.view_escolas_por_uf_dependencia").collect()]
+    seeded = [tuple(r) for r in metrics.schools_by_dependency(staging["escola"]).collect()]
+    assert ("2025", "SP", "outra", 1) in got
+    unlabelled = [(year, state, None if label == "outra" else label, n) for year, state, label, n in got]
+    assert sorted(unlabelled, key=repr) == sorted(seeded, key=repr)
+
+
+def test_stopped_writes_leave_the_previous_rows(spark, staging, monkeypatch):
+    """A write that stops before its rows are complete changes neither the
+    lookups nor a model year, and the next run succeeds."""
+    from pyspark.sql import DataFrameWriter
+
+    w = _warehouse(spark, "stop")
+    wh.transform_year(w, staging, DEFAULT_MAPPINGS, "2024")
+    mapping = ESCOLA_MAP
+    lookups = lambda: sorted(map(tuple, w.read_lookup("localizacao").collect()))
+    model = lambda: sorted(map(tuple, w.model_table(mapping).collect()), key=repr)
+    before = lookups(), model()
+    write = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(RuntimeError):
+        wh.upsert_lookups(w)
+    with pytest.raises(RuntimeError):
+        w.replace_model_year(mapping, "2024", wh.project_year(staging["escola"], mapping, "2024"))
+    assert (lookups(), model()) == before
+    monkeypatch.undo()
+    wh.transform_year(w, staging, DEFAULT_MAPPINGS, "2024")
+    assert lookups() == before[0] and len(model()) == len(before[1])
+
+
+def test_conflicting_lookup_codes_fail_before_any_write(spark):
+    w = _warehouse(spark, "stop")
+    current = spark.createDataFrame([("localizacao", 1, "1", "urbana"), ("localizacao", 2, "1", "urbana")], "lookup_name string, sk bigint, code string, label string")
+    with pytest.raises(ValueError):
+        wh.upsert_lookups(w, current)
+    assert w.read_lookup("localizacao") is None
+
+
+def test_lookup_label_drift(spark):
+    rows = [("localizacao", 4, "1", "urbana "), ("localizacao", 5, "2", "rural"), ("localizacao", 6, "9", "x")]
+    current = spark.createDataFrame(rows, "lookup_name string, sk bigint, code string, label string")
+    assert [tuple(r) for r in wh.lookup_label_drift(current).collect()] == [("localizacao", "1", 4, "urbana ", "urbana")]
