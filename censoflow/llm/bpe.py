@@ -5,7 +5,7 @@ off a rank queue: one bucket for each merge rank holds the positions in the
 linked list of parts where that merge applies, and a hierarchical bitmap over
 the buckets finds the lowest rank with find-first-set.  Entries that a later
 merge has made stale are skipped.  A piece of n bytes costs O(n log n), so one
-very long word needs no special case.
+very long word needs no special case, and many short pieces share one queue.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from __future__ import annotations
 import base64
 import uuid
 from array import array
-from heapq import heappop, heappush
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
@@ -25,7 +26,8 @@ from censoflow.llm.common import kept_by_worker
 #: How the rank files' texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 400_000
+KEPT_PIECES = 400_000
+TOGETHER = 1 << 21  # characters of texts whose pieces are merged together
 
 
 def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -34,80 +36,113 @@ def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(p[0]): int(p[1]) for p in pairs if len(p) == 2}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n, rank_of = len(piece), ranks.get
-    after = list(range(1, n + 1))  # where the next part starts
-    before = list(range(-1, n))
-    pair = [rank_of(piece[i : i + 2]) for i in range(n - 1)]  # rank of merging the part here with the next
-    pair.append(None)
-    # The queue.  Bit i of top: words[i] is not 0; bit j of words[i]: bucket 256 i + j has positions.
-    top, words, buckets = 0, {}, {}
-    fresh = range(n - 1)
-    while True:
-        for at in fresh:
-            rank = pair[at]
-            if rank is None:
-                continue
-            if rank in buckets:
-                heappush(buckets[rank], at)  # the leftmost position goes first
-            else:
-                buckets[rank] = [at]
-                word = rank >> 8
-                words[word] = words.get(word, 0) | 1 << (rank & 255)
-                top |= 1 << word
-        if not top:
-            break
-        word = (top & -top).bit_length() - 1
-        bits = words[word]
-        low = bits & -bits
-        rank = (word << 8) + low.bit_length() - 1
-        bucket = buckets[rank]
-        at = heappop(bucket)
-        if not bucket:
-            del buckets[rank]
-            words[word] = bits ^ low
-            if bits == low:
-                top ^= 1 << word
-        fresh = ()
-        if pair[at] != rank:
-            continue  # stale: a merge has changed the parts here
-        gone = after[at]
-        end = after[at] = after[gone]
-        pair[gone] = None
-        left = before[at]
-        if end < n:
-            before[end] = at
-            pair[at] = rank_of(piece[at : after[end]])
-        else:
-            pair[at] = None
-        if left >= 0:
-            pair[left] = rank_of(piece[left:end])
-            fresh = (left, at)
-        else:
-            fresh = (at,)
-    ids, at = [], 0
-    while at < n:
-        ids.append(ranks[piece[at : after[at]]])
-        at = after[at]
-    return ids
-
-
-class PieceIds(dict):
-    """Ids of pieces as little-endian 32-bit integers, merged when first asked for."""
+class Merger:
+    """Merges many pieces in one pass: they stand in one linked list, with a gap
+    after each that no merge crosses."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("I", merge(piece.encode(), self.ranks)).tobytes()
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        if len(piece) < 100:
-            self[piece] = ids
-        return ids
+        self.bytes = np.array([ranks.get(bytes([i]), -1) for i in range(256)], np.int32)
+        self.pairs = np.full(1 << 16, -1, np.int32)  # rank of merging two bytes
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self.pairs[token[0] << 8 | token[1]] = rank
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, as little-endian 32-bit integers."""
+        if not pieces:
+            return []
+        data, rank_of = b"\0".join([*pieces, b""]), self.ranks.get
+        n = len(data)
+        codes = np.frombuffer(data, np.uint8).astype(np.int32)
+        gaps = np.cumsum([len(p) + 1 for p in pieces]) - 1
+        ids, ranks = self.bytes[codes], np.append(self.pairs[codes[:-1] << 8 | codes[1:]], [-1, -1])
+        ids[gaps] = -1
+        ranks[gaps] = ranks[gaps - 1] = -1
+        # A part beside a gap gets an empty slice for its pair there, which has no rank.
+        after, before = np.arange(1, n + 1), np.arange(-1, n)
+        after[gaps], before[0], before[gaps + 1] = 0, n, n
+        buckets, top, words = {}, 0, {}
+        order = np.argsort(ranks, kind="stable")
+        order = order[np.searchsorted(ranks[order], 0) :]
+        for at in np.split(order, np.flatnonzero(np.diff(ranks[order])) + 1) if len(order) else []:
+            buckets[int(ranks[at[0]])] = at.tolist()
+        # The queue.  Bit i of top: words[i] is not 0; bit j of words[i]: bucket 256 i + j has positions.
+        for rank in buckets:
+            words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+            top |= 1 << (rank >> 8)
+        ids, pair, after, before = (array("i", a.astype(np.int32).tobytes()) for a in (ids, ranks, after, before))
+        while top:
+            word = (top & -top).bit_length() - 1
+            low = words[word] & -words[word]
+            rank = (word << 8) + low.bit_length() - 1
+            words[word] ^= low
+            if not words[word]:
+                top ^= 1 << word
+            bucket = buckets.pop(rank)
+            bucket.sort()  # the leftmost position goes first
+            for done, at in enumerate(bucket, 1):
+                if pair[at] != rank:
+                    continue  # stale: a merge has changed the parts here
+                gone, left = after[at], before[at]
+                end = after[at] = after[gone]
+                before[end] = at
+                ids[at], ids[gone], pair[gone] = rank, -1, -1
+                pair[at] = right = rank_of(data[at : after[end]], -1)
+                pair[left] = new = rank_of(data[left:end], -1)
+                if new >= 0:
+                    if new in buckets:
+                        buckets[new].append(left)
+                    else:
+                        buckets[new] = [left]
+                        words[new >> 8] = words.get(new >> 8, 0) | 1 << (new & 255)
+                        top |= 1 << (new >> 8)
+                if right >= 0:
+                    if right in buckets:
+                        buckets[right].append(at)
+                    else:
+                        buckets[right] = [at]
+                        words[right >> 8] = words.get(right >> 8, 0) | 1 << (right & 255)
+                        top |= 1 << (right >> 8)
+                if -1 < new < rank or -1 < right < rank:  # that merge goes before the rest
+                    if done < len(bucket):
+                        buckets[rank] = bucket[done:]
+                        words[word] |= low
+                        top |= 1 << word
+                    break
+        ids = np.frombuffer(ids, np.int32)
+        ends = np.cumsum(ids >= 0)[gaps] * 4
+        joined = ids[ids >= 0].astype("<u4").tobytes()
+        return [joined[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
+
+class Encoder:
+    """Ids of whole texts; the ids of short pieces are kept."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        self.split, self.merger, self.known = regex.compile(pattern).findall, Merger(ranks), {}
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        held, size = [], 0
+        for text in texts:
+            held.append(self.split(text))
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._joined(held)
+                held, size = [], 0
+        yield from self._joined(held)
+
+    def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
+        known = self.known
+        new = list(set().union(*texts).difference(known))
+        known.update(zip(new, self.merger.merge([p.encode() for p in new])))
+        for pieces in texts:
+            yield b"".join(map(known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) >= 100:
+                del known[piece]
+        if len(known) > KEPT_PIECES:
+            known.clear()
 
 
 class Tokenizer:
@@ -125,8 +160,8 @@ class Tokenizer:
         shared, pattern, name = self.ranks, self.pattern, self.name
 
         def ids(texts: pa.Array) -> pa.Array:
-            split, pieces = kept_by_worker(("encode", name), lambda: (regex.compile(pattern).findall, PieceIds(shared.value)))
-            return pa.array((b"".join(map(pieces.__getitem__, split(t.as_py() or ""))) for t in texts), pa.binary())
+            encoder = kept_by_worker(("encode", name), lambda: Encoder(shared.value, pattern))
+            return pa.array(encoder.encode(t.as_py() or "" for t in texts), pa.binary())
 
         return F.arrow_udf(ids, "binary")(text)
 
