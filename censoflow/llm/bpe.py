@@ -113,7 +113,8 @@ class Merger:
         ids = np.frombuffer(ids, np.int32)
         ends = np.cumsum(ids >= 0)[gaps] * 4
         joined = ids[ids >= 0].astype("<u4").tobytes()
-        return [joined[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        # A piece that is a token stands for itself, even where merges do not lead to it.
+        return [self.ranks[p].to_bytes(4, "little") if p in self.ranks else joined[a:b] for p, a, b in zip(pieces, [0, *ends.tolist()], ends.tolist())]
 
 
 class Encoder:
