@@ -5,7 +5,8 @@ off a rank queue: one bucket for each merge rank holds the positions in the
 linked list of parts where that merge applies, and a hierarchical bitmap over
 the buckets finds the lowest rank with find-first-set.  Entries that a later
 merge has made stale are skipped.  A piece of n bytes costs O(n log n), so one
-very long word needs no special case, and many short pieces share one queue.
+very long word needs no special case.  Many short pieces share one queue, and
+where a bucket holds many positions they are merged at once.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from censoflow.llm.common import kept_by_worker
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 KEPT_PIECES = 400_000
-TOGETHER = 1 << 21  # characters of texts whose pieces are merged together
+TOGETHER = 1 << 22  # characters of texts whose pieces are merged together
+MANY = 32  # positions of a bucket from which numpy merges them at once
 
 
 def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -38,40 +40,56 @@ def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 class Merger:
     """Merges many pieces in one pass: they stand in one linked list, with a gap
-    after each that no merge crosses."""
+    after each that no merge crosses.  Every byte must be a token."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.bytes = np.array([ranks.get(bytes([i]), -1) for i in range(256)], np.int32)
-        self.pairs = np.full(1 << 16, -1, np.int32)  # rank of merging two bytes
-        for token, rank in ranks.items():
-            if len(token) == 2:
-                self.pairs[token[0] << 8 | token[1]] = rank
+        self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        # Which two tokens make which: left << 32 | right, sorted, and the rank of both together.
+        made = [
+            (ranks[token[:at]] << 32 | ranks[token[at:]], rank)
+            for token, rank in ranks.items()
+            for at in range(1, len(token))
+            if token[:at] in ranks and token[at:] in ranks
+        ]
+        self.made, self.makes = np.array(sorted(made), np.int64).reshape(-1, 2).T.copy()
+        self.rank_of = dict(made).get
+        codes = np.arange(256)
+        self.pairs = self.pair_ranks(self.bytes[codes.repeat(256)], self.bytes[np.tile(codes, 256)])
+
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of merging each two tokens, or -1; a gap has the id -1."""
+        if not len(self.made):
+            return np.full(len(left), -1)
+        key = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.made, key), len(self.made) - 1)
+        return np.where(self.made[at] == key, self.makes[at], -1)
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids of each piece, as little-endian 32-bit integers."""
         if not pieces:
             return []
-        data, rank_of = b"\0".join([*pieces, b""]), self.ranks.get
+        data, rank_of = b"\0".join([b"", *pieces, b""]), self.rank_of
         n = len(data)
+        gaps = np.cumsum([1, *(len(p) + 1 for p in pieces)]) - 1
         codes = np.frombuffer(data, np.uint8).astype(np.int32)
-        gaps = np.cumsum([len(p) + 1 for p in pieces]) - 1
-        ids, ranks = self.bytes[codes], np.append(self.pairs[codes[:-1] << 8 | codes[1:]], [-1, -1])
-        ids[gaps] = -1
-        ranks[gaps] = ranks[gaps - 1] = -1
-        # A part beside a gap gets an empty slice for its pair there, which has no rank.
-        after, before = np.arange(1, n + 1), np.arange(-1, n)
-        after[gaps], before[0], before[gaps + 1] = 0, n, n
-        buckets, top, words = {}, 0, {}
-        order = np.argsort(ranks, kind="stable")
-        order = order[np.searchsorted(ranks[order], 0) :]
-        for at in np.split(order, np.flatnonzero(np.diff(ranks[order])) + 1) if len(order) else []:
-            buckets[int(ranks[at[0]])] = at.tolist()
+        ranks = np.append(self.pairs[codes[:-1] << 8 | codes[1:]], -1).astype(np.int32)
+        ranks[gaps] = ranks[gaps[1:] - 1] = -1
+        start = self.bytes[codes]
+        start[gaps] = -1
+        # Single positions are quicker in arrays, many at once in the numpy views of the same memory.
+        ids, pair, after, before = (array("i", a.astype(np.int32).tobytes()) for a in (start, ranks, np.arange(1, n + 1), np.arange(-1, n - 1)))
+        views = tuple(np.frombuffer(a, np.int32) for a in (ids, pair, after, before))
         # The queue.  Bit i of top: words[i] is not 0; bit j of words[i]: bucket 256 i + j has positions.
-        for rank in buckets:
+        buckets, top, words = {}, 0, {}
+        order = np.flatnonzero(ranks >= 0)
+        order = order[np.argsort(ranks[order], kind="stable")]
+        cuts = np.flatnonzero(np.diff(ranks[order], prepend=-1))
+        bytewise = dict(zip(ranks[order[cuts]].tolist(), np.split(order, cuts[1:])))  # what a bucket holds at the start
+        for rank in bytewise:
+            buckets[rank] = []
             words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
             top |= 1 << (rank >> 8)
-        ids, pair, after, before = (array("i", a.astype(np.int32).tobytes()) for a in (ids, ranks, after, before))
         while top:
             word = (top & -top).bit_length() - 1
             low = words[word] & -words[word]
@@ -80,48 +98,72 @@ class Merger:
             if not words[word]:
                 top ^= 1 << word
             bucket = buckets.pop(rank)
-            bucket.sort()  # the leftmost position goes first
-            for done, at in enumerate(bucket, 1):
-                if pair[at] != rank:
-                    continue  # stale: a merge has changed the parts here
-                gone, left = after[at], before[at]
-                end = after[at] = after[gone]
-                before[end] = at
-                ids[at], ids[gone], pair[gone] = rank, -1, -1
-                pair[at] = right = rank_of(data[at : after[end]], -1)
-                pair[left] = new = rank_of(data[left:end], -1)
-                if new >= 0:
-                    if new in buckets:
-                        buckets[new].append(left)
-                    else:
-                        buckets[new] = [left]
-                        words[new >> 8] = words.get(new >> 8, 0) | 1 << (new & 255)
-                        top |= 1 << (new >> 8)
-                if right >= 0:
-                    if right in buckets:
-                        buckets[right].append(at)
-                    else:
-                        buckets[right] = [at]
-                        words[right >> 8] = words.get(right >> 8, 0) | 1 << (right & 255)
-                        top |= 1 << (right >> 8)
-                if -1 < new < rank or -1 < right < rank:  # that merge goes before the rest
-                    if done < len(bucket):
-                        buckets[rank] = bucket[done:]
-                        words[word] |= low
-                        top |= 1 << word
-                    break
-        ids = np.frombuffer(ids, np.int32)
+            if rank in bytewise:
+                here = bytewise.pop(rank)
+                bucket += here[views[1][here] == rank].tolist()
+            if len(bucket) >= MANY:
+                found = self._merge_many(rank, np.sort(np.array(bucket, np.int32)), gaps, *views)
+            else:
+                bucket.sort()  # the leftmost position goes first
+                found = []
+                for done, at in enumerate(bucket, 1):
+                    if pair[at] != rank:
+                        continue  # stale: a merge has changed the parts here
+                    gone, left = after[at], before[at]
+                    end = after[at] = after[gone]
+                    before[end] = at
+                    ids[at], ids[gone], pair[gone] = rank, -1, -1
+                    pair[at] = right = rank_of(rank << 32 | ids[end], -1) if ids[end] >= 0 else -1
+                    pair[left] = new = rank_of(ids[left] << 32 | rank, -1) if ids[left] >= 0 else -1
+                    if new >= 0:
+                        found.append((new, left))
+                    if right >= 0:
+                        found.append((right, at))
+                    if -1 < new < rank or -1 < right < rank:  # that merge goes before the rest
+                        found += [(rank, later) for later in bucket[done:]]
+                        break
+            for new, at in found:
+                if new in buckets:
+                    buckets[new].append(at)
+                else:
+                    buckets[new] = [at]
+                    words[new >> 8] = words.get(new >> 8, 0) | 1 << (new & 255)
+                    top |= 1 << (new >> 8)
+        ids = views[0]
         ends = np.cumsum(ids >= 0)[gaps] * 4
         joined = ids[ids >= 0].astype("<u4").tobytes()
         # A piece that is a token stands for itself, even where merges do not lead to it.
-        return [self.ranks[p].to_bytes(4, "little") if p in self.ranks else joined[a:b] for p, a, b in zip(pieces, [0, *ends.tolist()], ends.tolist())]
+        return [self.ranks[p].to_bytes(4, "little") if p in self.ranks else joined[a:b] for p, a, b in zip(pieces, ends[:-1].tolist(), ends[1:].tolist())]
+
+    def _merge_many(self, rank: int, at: np.ndarray, gaps: np.ndarray, ids: np.ndarray, pair: np.ndarray, after: np.ndarray, before: np.ndarray) -> Iterable[tuple[int, int]]:
+        """Merges at sorted positions that do not touch each other, and returns
+        the new entries of the queue, those that have to wait among them."""
+        at = at[(pair[at] == rank) & (np.diff(at, prepend=-1) > 0)]
+        end = after[after[at]]
+        free = np.append(True, at[1:] > end[:-1])[: len(at)]  # an untouched part lies between
+        wait, at, end = at[~free], at[free], end[free]
+        left = before[at]
+        right, new = self.pair_ranks(np.full(len(at), rank), ids[end]), self.pair_ranks(ids[left], np.full(len(at), rank))
+        early = ((right >= 0) & (right < rank)) | ((new >= 0) & (new < rank))
+        if early.any():  # such a merge goes before the rest of its piece
+            piece = np.searchsorted(gaps, at)
+            ready = ~np.isin(piece, piece[early]) | np.append(True, piece[1:] != piece[:-1])
+            wait = np.append(wait, at[~ready])
+            at, end, left, right, new = (a[ready] for a in (at, end, left, right, new))
+        gone = after[at]
+        after[at], before[end] = end, at
+        ids[at], ids[gone], pair[gone] = rank, -1, -1
+        pair[at], pair[left] = right, new
+        ranks = np.concatenate([new, right, np.full(len(wait), rank)])
+        places = np.concatenate([left, at, wait])
+        return zip(ranks[ranks >= 0].tolist(), places[ranks >= 0].tolist())
 
 
 class Encoder:
     """Ids of whole texts; the ids of short pieces are kept."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.split, self.merger, self.known = regex.compile(pattern).findall, Merger(ranks), {}
+        self.split, self.merger, self.known, self.older = regex.compile(pattern).findall, Merger(ranks), {}, {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         held, size = [], 0
@@ -134,16 +176,19 @@ class Encoder:
         yield from self._joined(held)
 
     def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
-        known = self.known
-        new = list(set().union(*texts).difference(known))
+        known, older = self.known, self.older
+        new = set().union(*texts).difference(known)
+        again = new.intersection(older)
+        known.update((p, older[p]) for p in again)
+        new = list(new - again)
         known.update(zip(new, self.merger.merge([p.encode() for p in new])))
         for pieces in texts:
             yield b"".join(map(known.__getitem__, pieces))
         for piece in new:
             if len(piece) >= 100:
                 del known[piece]
-        if len(known) > KEPT_PIECES:
-            known.clear()
+        if len(known) > KEPT_PIECES:  # pieces not seen again until the next time are forgotten
+            self.known, self.older = {}, known
 
 
 class Tokenizer:
