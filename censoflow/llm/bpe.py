@@ -27,8 +27,8 @@ from censoflow.llm.common import kept_by_worker
 #: How the rank files' texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_PIECES = 400_000
-TOGETHER = 1 << 22  # characters of texts whose pieces are merged together
+KEPT_PIECES = 200_000
+TOGETHER = 1 << 21  # characters of texts whose pieces are merged together
 MANY = 32  # positions of a bucket from which numpy merges them at once
 
 
@@ -209,7 +209,8 @@ class Tokenizer:
             encoder = kept_by_worker(("encode", name), lambda: Encoder(shared.value, pattern))
             return pa.array(encoder.encode(t.as_py() or "" for t in texts), pa.binary())
 
-        return F.arrow_udf(ids, "binary")(text)
+        # Spark repeats a deterministic function wherever its result is used, and so would encode again to decode.
+        return F.arrow_udf(ids, "binary").asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that binary ids stand for."""

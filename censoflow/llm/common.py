@@ -144,7 +144,10 @@ _KEPT: dict = {}
 
 
 def kept_by_worker(key, make: Callable):
-    """What a Python worker makes once and keeps from batch to batch."""
+    """What a Python worker makes once and keeps from batch to batch.  A worker
+    outlives queries, so it keeps only the latest of each kind, ``key[0]``."""
     if key not in _KEPT:
+        for old in [k for k in _KEPT if k[0] == key[0]]:
+            del _KEPT[old]
         _KEPT[key] = make()
     return _KEPT[key]
