@@ -27,7 +27,7 @@ from censoflow.llm.common import kept_by_worker
 #: How the rank files' texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_PIECES = 200_000
+KEPT_PIECES = 100_000
 TOGETHER = 1 << 21  # characters of texts whose pieces are merged together
 MANY = 32  # positions of a bucket from which numpy merges them at once
 
