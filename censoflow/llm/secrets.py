@@ -2,9 +2,10 @@
 
 Three forms are always reported: assignments to a credential name, access
 keys and long hexadecimal strings.  Further values that stand where a
-credential would stand are reported if guessing them would cost much.  The
-cost comes from dynamic programming over all ways to cut a value into common
-words, dates, repeats, keyboard walks and brute-force spans.
+credential would stand are reported whole if guessing them would cost much,
+also where one of the three forms covers a part of them.  The cost comes from
+dynamic programming over all ways to cut a value into common words, dates,
+repeats, keyboard walks and brute-force spans.
 """
 
 from __future__ import annotations
@@ -18,15 +19,23 @@ from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "value")
 HARD = 10.0  # log10 of the guesses from which a value counts as a secret
-LONGEST = 128  # characters of a value that its cost is worked out for; no more are needed to call it hard
+LONGEST_WALK = 128  # keys of one keyboard walk; a longer one counts as several
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Other places of credentials: names beside the above, user information in URLs, bearer headers.
+#: Names that credentials are assigned to.  Short ones must begin a word, as in DB_PASS or dbPass, but not in compass.
+_NAMES = r"""(?:password|passwd|secret|token|(?:api|access|secret|private|signing|encryption|account)[_-]?key
+    |(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))(?:pwd|pass|passphrase|passcode|pin|credentials?|auth|authorization))"""
+#: A bare value ends at white space, a quote, or a separator that ends a phrase or stands before the next name.
+_BARE = r"""(?:[^\s"',;&]|[,;&](?![\s"',;&]|$|[a-z_][\w.-]+=))+"""
+#: Places of credentials: named values, user information in URLs (but not ports), bearer headers.
 _PLACES = re.compile(
-    r"""(?:\b(?:pwd|pass|passphrase|passcode|pin|credentials?|auth|private_?key|access_?key|signing_?key)["']?\x20*[:=]\x20*["']?|://[^\s:/@]{1,64}:|\bbearer\x20+)([^\s"'@,;]{6,128})""",
-    re.I | re.A,
+    rf"""{_NAMES}["']?\x20*[:=]\x20*
+        (?:"(?:(?:bearer|basic)\x20+)?(?P<double>(?:[^"\\\n]|\\.)+)"|'(?:(?:bearer|basic)\x20+)?(?P<single>(?:[^'\\\n]|\\.)+)'|["']?(?:(?:bearer|basic)\x20+)?(?P<bare>{_BARE}))
+    |://[^\s:/@]*:(?!\d{{1,5}}(?:[^\w@]|$))(?P<url>(?:[^\s"'@]|@(?=[^\s"'/@]*@))+)
+    |\bbearer\x20+(?P<bearer>{_BARE})""",
+    re.I | re.X,
 )
 #: Words people build passwords from, most common first.
 _WORDS = """password qwerty admin welcome letmein monkey dragon login master hello freedom secret love
@@ -52,6 +61,10 @@ def guesses(value: str) -> float:
     n, low, each = len(value), value.lower(), _alphabet(value)
     plain = low.translate(_PLAIN)
     cost = [0.0] + [float("inf")] * n
+    alike = {unit: [0] * (n + 1) for unit in range(1, min(8, n // 2) + 1)}  # characters from here on that come again one unit later
+    for unit, run in alike.items():
+        for i in range(n - unit - 1, -1, -1):
+            run[i] = run[i + 1] + 1 if value[i] == value[i + unit] else 0
     for i in range(n):
         here = cost[i]
         cost[i + 1] = min(cost[i + 1], here + each)
@@ -63,14 +76,12 @@ def guesses(value: str) -> float:
         if date := _DATE.match(value, i):
             cost[date.end()] = min(cost[date.end()], here + 4.5)
         end = i + 1
-        while end < n and low[end - 1 : end + 1] in _WALK:
+        while end < min(n, i + LONGEST_WALK) and low[end - 1 : end + 1] in _WALK:
             end += 1
             if end - i >= 3:
                 cost[end] = min(cost[end], here + 1.5 + log10(end - i))
         for unit in range(1, min(8, (n - i) // 2) + 1):
-            end = i + unit
-            while value.startswith(value[i : i + unit], end):
-                end += unit
+            end = i + unit + alike[unit][i] // unit * unit
             if end - i >= max(3, 2 * unit):
                 cost[end] = min(cost[end], here + unit * each + log10((end - i) / unit))
     return cost[n]
@@ -80,15 +91,18 @@ def find(text: str) -> list[tuple[str, int, int, float]]:
     """``kind, start, end, guesses`` of all secrets in a text, by start, then kind."""
     found, signs = [], ":" in text or "=" in text
     if signs:
-        found += [("assign", *m.span(), guesses(m[2][:LONGEST])) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found += [("assign", *m.span(), guesses(m[2])) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
-        found += [("access", *m.span(), guesses(m[0][4:LONGEST])) for m in _ACCESS.finditer(text)]
-    found += [("hex", *m.span(), guesses(m[0][:LONGEST])) for m in _HEX.finditer(text)]
-    if signs or "earer" in text or "EARER" in text:
-        known = list(found)
+        found += [("access", *m.span(), guesses(m[0][4:])) for m in _ACCESS.finditer(text)]
+    found += [("hex", *m.span(), guesses(m[0])) for m in _HEX.finditer(text)]
+    if signs or "bearer" in text.lower():
+        known = [span[1:3] for span in found]
         for m in _PLACES.finditer(text):
-            if not any(a < m.end(1) and m.start(1) < b for _, a, b, _ in known) and (cost := guesses(m[1])) >= HARD:
-                found.append(("value", *m.span(1), cost))
+            start, end = m.span(m.lastgroup)
+            if m.lastgroup == "url" and text[end : end + 1] != "@" or any(a <= start and end <= b for a, b in known):
+                continue
+            if (cost := guesses(m[m.lastgroup])) >= HARD:
+                found.append(("value", start, end, cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
