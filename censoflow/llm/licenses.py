@@ -72,14 +72,13 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     the entire text is, else null) and ``licenses`` (all found, sorted; empty
     if none).  Rows that repeat an id share what is found in any of them.
 
-    ``known`` has ``license`` and ``text``.  A line is looked up only if it has
-    a word that all known one-line notices share."""
+    ``known`` has ``license`` and ``text``, and goes to every task."""
     digest = lambda text: F.sha2(canonical(text), 256)
     known = known.select(digest(F.col("text")).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
-    texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).where(F.col("text").rlike("(?i)licen[cs]e|permission"))
-    lines = F.filter(F.split("text", r"[\n\r]+"), lambda line: line.rlike("(?i)licen[cs]e"))
+    texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    lines = F.filter(F.split("text", r"[\n\r]+"), lambda line: line != "")
     parts = F.concat(F.array(F.struct(F.col("text").alias("part"), F.lit(True).alias("whole"))), F.transform(lines, lambda line: F.struct(line.alias("part"), F.lit(False).alias("whole"))))
     looked_up = texts.select("id", F.explode(parts).alias("part")).select("id", "part.whole", digest(F.col("part.part")).alias("digest"))
-    found = looked_up.join(known, "digest").groupBy("id").agg(F.max(F.when(F.col("whole"), F.col("license"))).alias("text_license"), F.array_sort(F.collect_set("license")).alias("licenses"))
+    found = looked_up.join(F.broadcast(known), "digest").groupBy("id").agg(F.max(F.when(F.col("whole"), F.col("license"))).alias("text_license"), F.array_sort(F.collect_set("license")).alias("licenses"))
     ids = docs.select(docs[id_column])
     return ids.join(found, ids[id_column].eqNullSafe(found["id"]), "left").select(id_column, "text_license", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"))
