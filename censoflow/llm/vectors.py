@@ -6,13 +6,15 @@ may hold a near neighbour.  There, distances to all members come from a table
 look-up per subspace, and each member within reach, given the error of its own
 code, has its exact cosine computed in double precision.
 
-Centres and codes are fitted on a bounded sample; every vector is indexed.
+Centres and codes are fitted on a bounded sample of each dimension; every vector
+is indexed, among those of its own dimension.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,8 @@ def _centres(points: np.ndarray, n: int, rounds: int = 10) -> np.ndarray:
 class Index:
     """Coarse centres, and codes of what is left in each subspace."""
 
-    def __init__(self, sample: np.ndarray, lists: int) -> None:
+    def __init__(self, sample: np.ndarray, lists: int, first: int = 0) -> None:
+        self.first = first  # number of the first list
         self.centres = _centres(sample, lists)
         rest = sample - self.centres[self.nearest(sample)]
         self.cuts = np.linspace(0, sample.shape[1], min(SUBSPACES, sample.shape[1]) + 1).astype(int)
@@ -90,39 +93,47 @@ def _units(column) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
-def _visit(index: Index, reach: float):
+def _visit(indexes: dict[int, Index], reach: float):
     def run(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
-                part = batch.slice(at, 4096)
-                x = _units(part.column("vector"))
-                own = index.nearest(x)
-                row, place = index.visits(x, own, reach)
-                yield pa.RecordBatch.from_arrays([part.column("_row").take(pa.array(row)), part.column("label").take(pa.array(row)), pa.array(place), pa.array(own[row] == place)], ["_row", "label", "list", "member"])
+                some = batch.slice(at, 4096)
+                sizes = pc.list_value_length(some.column("vector"))
+                for size in pc.unique(sizes).to_pylist():
+                    part, index = some.filter(pc.equal(sizes, size)), indexes[size]
+                    x = _units(part.column("vector"))
+                    own = index.nearest(x)
+                    row, place = index.visits(x, own, reach)
+                    yield pa.RecordBatch.from_arrays([part.column("_row").take(pa.array(row)), part.column("label").take(pa.array(row)), pa.array(index.first + place), pa.array(own[row] == place)], ["_row", "label", "list", "member"])
 
     return run
 
 
-def _compare(index: Index, threshold: float, reach: float):
+def _compare(indexes: dict[int, Index], threshold: float, reach: float):
     """Links between the visitors and the members of lists."""
 
     def run(table: pa.Table) -> pa.Table:
         keys = [np.array(table.column(k)) for k in ("label", "list", "left", "right")]
         cuts = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], 0)) + 1
         row, copies, member, query = (table.column(k).to_numpy() for k in ("_row", "copies", "is_member", "is_visitor"))
-        own, x, out = table.column("member").to_numpy(), _units(table.column("vector")), []
+        own, vectors, out = table.column("member").to_numpy(), table.column("vector"), []
         for a, b in zip([0, *cuts], [*cuts, len(row)]):
-            members, visitors = a + np.flatnonzero(member[a:b]), a + np.flatnonzero(query[a:b])
-            centre = index.centres[keys[1][a]]
+            if a == b:
+                continue
+            x = _units(vectors.slice(a, b - a))
+            index = indexes[x.shape[1]]
+            members, visitors = np.flatnonzero(member[a:b]), np.flatnonzero(query[a:b])
+            centre = index.centres[keys[1][a] - index.first]
             codes, error = index.encode(x[members] - centre)
             for at in range(0, len(visitors), 256):
                 some = visitors[at : at + 256]
                 i, j = index.near(x[some] - centre, codes, error, reach)
                 i, j = some[i], members[j]
-                once = ~own[i] | (row[i] < row[j])  # two members meet both ways
+                once = ~own[a + i] | (row[a + i] < row[a + j])  # two members meet both ways
                 i, j = i[once], j[once]
                 same = np.concatenate([np.einsum("ij,ij->i", x[i[k : k + 65536]], x[j[k : k + 65536]]) for k in range(0, len(i), 65536)] or [np.zeros(0)])
                 i, j = i[same >= threshold], j[same >= threshold]
+                i, j = a + i, a + j
                 ends, others = np.concatenate([i, j]), np.concatenate([j, i])
                 nodes, place = np.unique(row[ends], return_inverse=True)
                 root = local_roots(len(nodes), place[: len(i)], place[len(i) :])
@@ -138,22 +149,23 @@ def similar_vectors(vectors: DataFrame, threshold: float = COSINE, id_column: st
     ``n_links``: other rows with the same label and a cosine of at least
     ``threshold``; ``component_id``: the smallest id reachable by links (null
     ids come last); ``kept``: one row of each component.  Rows without a label,
-    and vectors that are null, zero, not finite or of another dimension than
-    most, link with nothing.  Equal vectors are compared once."""
+    and vectors that are null, zero or not finite, link with nothing; vectors of
+    different dimensions never link.  Equal vectors are compared once."""
     rows = numbered(vectors.select(F.struct(*[vectors[c] for c in vectors.columns]).alias("doc")))
     field = lambda name: F.col("doc").getField(name)
     usable = rows.select("_row", field(vector_column).cast("array<double>").alias("vector"), field(label_column).alias("label")).where("label IS NOT NULL AND size(vector) > 0")
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     usable = usable.where(F.forall("vector", finite) & F.exists("vector", lambda v: v != 0))
-    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").head()
     own = rows.select("_row", F.col("_row").alias("root"), F.lit(0).cast("long").alias("n_links"))
-    if sizes:
-        usable = usable.where(F.size("vector") == sizes[0])
-        first = saved(usable.groupBy("label", "vector").agg(F.min("_row").alias("_row"), F.count("*").alias("copies")))
-        sample = first.orderBy(F.xxhash64("_row"), "_row").limit(SAMPLE).select("vector").toArrow()
-        index = Index(_units(sample.column("vector")), int(min(LISTS, max(1, first.count() // LIST_SIZE))))
+    first = saved(usable.groupBy("label", "vector").agg(F.min("_row").alias("_row"), F.count("*").alias("copies")))
+    indexes, lists = {}, 0
+    for size, count in first.groupBy(F.size("vector")).count().collect():
+        sample = first.where(F.size("vector") == size).orderBy(F.xxhash64("_row"), "_row").limit(SAMPLE).select("vector").toArrow()
+        indexes[size] = Index(_units(sample.column("vector")), int(min(LISTS, max(1, count // LIST_SIZE))), lists)
+        lists += len(indexes[size].centres)
+    if indexes:
         reach = float(np.sqrt(max(0.0, 2 - 2 * threshold)))
-        visits = saved(first.select("_row", "label", "vector").mapInArrow(_visit(index, reach), f"_row long, label {first.schema['label'].dataType.simpleString()}, list long, member boolean"))
+        visits = saved(first.select("_row", "label", "vector").mapInArrow(_visit(indexes, reach), f"_row long, label {first.schema['label'].dataType.simpleString()}, list long, member boolean"))
         size = visits.groupBy("label", "list").agg(*(F.greatest(F.lit(1), F.ceil(n / BLOCK)).cast("int").alias(k) for k, n in (("lefts", F.count_if("member")), ("rights", F.count("*")))))
         dealt = visits.join(saved(size), ["label", "list"])
         # Each member meets each visitor in one cell of a grid over the list.
@@ -164,7 +176,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = COSINE, id_column: st
         as_visitor = F.when(F.col("member"), F.filter(as_visitor, lambda c: c["left"] != place("lefts"))).otherwise(as_visitor)
         grid = dealt.select("_row", "label", "list", "member", F.explode(F.when(F.col("member"), F.concat(as_member, as_visitor)).otherwise(as_visitor)).alias("cell"))
         grid = grid.select("_row", "label", "list", "member", "cell.*").join(first.select("_row", "vector", "copies"), "_row")
-        links = saved(map_groups(grid, ["label", "list", "left", "right"], _compare(index, threshold, reach), "_row long, links long, first long"))
+        links = saved(map_groups(grid, ["label", "list", "left", "right"], _compare(indexes, threshold, reach), "_row long, links long, first long"))
         roots = components(links.select(F.col("_row").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "_row")
         found = first.join(links.groupBy("_row").agg(F.sum("links").alias("links")), "_row", "left").join(roots, "_row", "left")
         found = saved(found.select("label", "vector", F.coalesce("root", "_row").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
