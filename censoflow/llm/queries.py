@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censoflow.llm import bpe, exact, licenses, lm, mixing, near, quality, repeats, secrets, vectors
+from censoflow.llm import bpe, clusters, exact, infill, licenses, lm, mixing, near, quality, repeats, secrets, topk, vectors
 from censoflow.llm.common import WORD, saved
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"  # in the folder that TOKENIZER_DIR names
@@ -122,3 +122,32 @@ def language_scores(spark: SparkSession, tables: str, vocabulary: str | None = N
     docs = read(spark, tables, "documents").select("doc_id", "text")
     scored = lm.text_scores(docs, ~held_out("doc_id", 5), path)
     return scored.select("doc.doc_id", held_out("doc.doc_id", 5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def best_matches(spark: SparkSession, tables: str, k: int = 5, every: int = 50) -> DataFrame:
+    """The vectors with the largest inner products for every 50th embedding."""
+    return topk.top_products(read(spark, tables, "embeddings"), F.col("vec_id") % every == 0, k)
+
+
+def vector_clusters(spark: SparkSession, tables: str, k: int = 40, rounds: int = 5, seed: int = 2) -> DataFrame:
+    """The cluster of each embedding, and how close the clusters are."""
+    order = F.sha2(F.concat_ws(":", F.lit(seed), "vec_id").cast("binary"), 256)
+    found, centroids = clusters.cluster_vectors(read(spark, tables, "embeddings").select("vec_id", "embedding"), k, rounds, order)
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256")
+    about = centroids.select("cluster", digest).join(spread, "cluster").crossJoin(total)  # a row for each cluster
+    return found.join(F.broadcast(about), "cluster").select("doc.vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def infilled(spark: SparkSession, tables: str, share: int = 100, suffix_first: int = 50, seed: int = 7) -> DataFrame:
+    """Each document rearranged to train filling a gap, and restored again.
+    ``share`` percent are rearranged, ``suffix_first`` percent of these with
+    the suffix first."""
+    digest = F.sha2(F.concat_ws(":", F.lit(seed), "doc_id").cast("binary"), 256)
+    h = [F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long") for i in range(4)]
+    form = F.when(h[2] % 100 >= share, infill.PLAIN).when(h[3] % 100 < suffix_first, infill.SPM).otherwise(infill.PSM)
+    done = read(spark, tables, "documents").select("doc_id", infill.fill_in_middle(F.col("text"), h[0], h[1], form).alias("done"))
+    return done.select(
+        "doc_id", "done.n", "done.form", "done.prefix_chars", "done.middle_chars", F.sha2("done.output", 256).alias("output_sha256"), F.sha2("done.restored", 256).alias("restored_sha256")
+    )
