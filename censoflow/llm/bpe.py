@@ -191,6 +191,14 @@ class Encoder:
             self.known, self.older = {}, known
 
 
+def _by_id(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    return {i: t for t, i in ranks.items()}
+
+
+def _decoded(ids: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
+    return pa.array((b"".join(map(tokens.__getitem__, memoryview(r.as_py() or b"").cast("I"))) for r in ids), pa.binary())
+
+
 class Tokenizer:
     """Column functions for the ranks of one vocabulary.  The ranks are sent
     to the executors once; a vocabulary has a fixed size."""
@@ -209,16 +217,28 @@ class Tokenizer:
             encoder = kept_by_worker(("encode", name), lambda: Encoder(shared.value, pattern))
             return pa.array(encoder.encode(t.as_py() or "" for t in texts), pa.binary())
 
-        # Spark repeats a deterministic function wherever its result is used, and so would encode again to decode.
+        # Spark repeats a deterministic function wherever its result is used.
         return F.arrow_udf(ids, "binary").asNondeterministic()(text)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of the text's ``ids``, as :meth:`encode` gives them, and the
+        ``decoded`` bytes.  One worker does both with one copy of the tokens."""
+        shared, pattern, name = self.ranks, self.pattern, self.name
+
+        def both(texts: pa.Array) -> pa.Array:
+            encoder = kept_by_worker(("encode", name), lambda: Encoder(shared.value, pattern))
+            tokens = kept_by_worker(("decode", name), lambda: _by_id(shared.value))
+            ids = pa.array(encoder.encode(t.as_py() or "" for t in texts), pa.binary())
+            return pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["ids", "decoded"])
+
+        return F.arrow_udf(both, "ids binary, decoded binary").asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that binary ids stand for."""
         shared, name = self.ranks, self.name
 
         def text(rows: pa.Array) -> pa.Array:
-            tokens = kept_by_worker(("decode", name), lambda: {i: t for t, i in shared.value.items()})
-            return pa.array((b"".join(map(tokens.__getitem__, memoryview(r.as_py() or b"").cast("I"))) for r in rows), pa.binary())
+            return _decoded(rows, kept_by_worker(("decode", name), lambda: _by_id(shared.value)))
 
         return F.arrow_udf(text, "binary")(ids)
 

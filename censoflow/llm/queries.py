@@ -27,9 +27,9 @@ def token_digests(spark: SparkSession, tables: str, vocabulary: str | None = Non
     from them."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     tokenizer = bpe.Tokenizer(spark, path)
-    ids = read(spark, tables, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return ids.select(
-        "doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256")
+    found = read(spark, tables, "documents").select("doc_id", tokenizer.encode_and_decode(F.col("text")).alias("text"))
+    return found.select(
+        "doc_id", bpe.token_count(F.col("text.ids")).alias("n_tokens"), F.sha2("text.ids", 256).alias("ids_sha256"), F.sha2("text.decoded", 256).alias("decoded_sha256")
     )
 
 
