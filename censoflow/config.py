@@ -50,20 +50,6 @@ YEAR_COLUMN = "nu_ano_censo"
 SCHOOL_COLUMN = "co_entidade"
 
 
-def normalize_keywords(keywords: str) -> list[str]:
-    """Comma-separated keywords in the form that member names are matched in:
-    upper case, without blanks around them or a census year at the end.
-
-    An empty keyword stays and matches every member.
-    """
-    found = []
-    for keyword in keywords.upper().split(","):
-        table, mark, year = keyword.strip().rpartition("_")
-        dated = bool(mark) and len(year) == 4 and year.isdecimal()
-        found.append(table if dated else keyword.strip())
-    return found
-
-
 def validate_year(year: int | str) -> int:
     """Return the year as an int, rejecting years before the first census release."""
     value = int(year)

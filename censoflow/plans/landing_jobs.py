@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censoflow.config import DATASET, SCHOOL_COLUMN, YEAR_COLUMN
-from censoflow.plans.warehouse import LOAD_YEAR, Warehouse, dynamic_overwrite, q
-from censoflow.sources import landing
+from censoflow.plans.warehouse import LOAD_YEAR, Warehouse
+from censoflow.sources import landing, records
 
 LOADABLE = ("ok", "header_only")
 REPORT_SCHEMA = "table_name string, source_path string, stamp bigint, rows_loaded bigint, column_count int"
@@ -87,22 +87,15 @@ def quarantine(validation: DataFrame) -> DataFrame:
 def write_quarantine(warehouse: Warehouse, validation: DataFrame, table: str = "landing_quarantine") -> None:
     """Keep the quarantine list as a staging-side table."""
     warehouse.ensure_namespaces()
-    quarantine(validation).select("path", "status").write.mode("overwrite").format("parquet").saveAsTable(
-        warehouse.name(warehouse.staging, table)
-    )
+    warehouse.replace_table(warehouse.staging, table, quarantine(validation).select("path", "status"))
 
 
 def scan_landing_records(spark: SparkSession, storage_root: str, dataset: str = DATASET) -> DataFrame:
     """Every cell of every ``ok`` landing file: path, record number (from 1,
     file order), normalised column name and text value."""
     files = landing.list_landing(spark, storage_root, dataset)
-    valid = [r for r in landing.validate(spark, storage_root, files, dataset).where(F.col("status") == "ok").collect()]
-    layouts = [(r["path"], r["field_count"], r["length"]) for r in valid]
-    records = landing.read_records(spark, storage_root, layouts, dataset, numbered=True)
-    if records is None:
-        return spark.createDataFrame([], "path string, record bigint, column_name string, value string")
-    named = spark.createDataFrame([(r["path"], r["names"]) for r in valid], "path string, names array<string>")
-    return landing.records_as_cells(records, named, len(valid))
+    valid = landing.validate(spark, storage_root, files, dataset).where("status = 'ok'")
+    return records.read_cells(valid, storage_root)
 
 
 def changed_school_rows(spark: SparkSession, storage_root: str, year: str, dataset: str = DATASET, table: str = "escola") -> DataFrame:
@@ -110,9 +103,7 @@ def changed_school_rows(spark: SparkSession, storage_root: str, year: str, datas
     newest valid versions of a year's school file: ``new``, ``removed`` or
     ``changed``.  Column order and repeated records make no difference; a
     column one version lacks counts as NULL in it."""
-    files = landing.list_landing(spark, storage_root, dataset).where(
-        F.col("path").startswith(f"landing/{dataset}/{table}/{year}/")
-    )
+    files = landing.list_landing(spark, storage_root, dataset, str(year)).where(F.col("path").startswith(f"landing/{dataset}/{table}/"))
     valid = landing.validate(spark, storage_root, files, dataset).where(
         (F.col("status") == "ok") & (F.col("folder") == table) & (F.col("year") == str(year))
     )
@@ -121,10 +112,7 @@ def changed_school_rows(spark: SparkSession, storage_root: str, year: str, datas
         raise ValueError(f"fewer than two valid versions of {table} for {year}")
     b, a = newest[0], newest[1]
     columns = sorted(set(a["names"]) | set(b["names"]))
-    layouts = [(a["path"], a["field_count"], a["length"]), (b["path"], b["field_count"], b["length"])]
-    records = landing.read_records(spark, storage_root, layouts, dataset)
-    named = spark.createDataFrame([(a["path"], a["names"]), (b["path"], b["names"])], "path string, names array<string>")
-    rows = landing.conform(records, named, columns, 2)
+    rows = records.read_columns(valid.where(F.col("path").isin(a["path"], b["path"])), storage_root, columns, ("path",))
     side = F.when(F.col("path") == F.lit(b["path"]), F.lit("b")).otherwise(F.lit("a"))
     keyed = rows.select(F.col(SCHOOL_COLUMN).alias("_code") if SCHOOL_COLUMN in columns else F.lit(None).cast("string").alias("_code"),
                         F.struct(*columns).alias("_rec"), side.alias("_side"))
@@ -152,14 +140,15 @@ class LoadError(RuntimeError):
         self.failures = failures
 
 
-def stage_versions(spark: SparkSession, storage_root: str, warehouse: Warehouse, chosen: list, dataset: str = DATASET) -> tuple[list, dict]:
+def stage_versions(spark: SparkSession, storage_root: str, warehouse: Warehouse, chosen: list, grow: bool = False) -> tuple[list, dict]:
     """Stage the chosen landing versions, at most one per (table, year).
 
     ``chosen`` holds validation rows.  Per table, every chosen year is
     written by one job: the table is created from the oldest version's
-    header if absent, each file's columns are matched to the table by name
-    (absent columns NULL, unknown columns fail that version), and the years
-    written replace their partitions at commit.  Returns the loaded
+    header if absent, and each file's columns are matched to the table by name.
+    Absent columns are NULL.  Columns that the table lacks are added to it with
+    ``grow``, and fail that version otherwise.  All years written replace their
+    partitions at once.  Returns the loaded
     ``(table, year, path, stamp, records, columns)`` tuples and the failures
     by ``(table, year)``.
     """
@@ -183,6 +172,8 @@ def stage_versions(spark: SparkSession, storage_root: str, warehouse: Warehouse,
             continue
         if not warehouse.exists(warehouse.staging, table):
             warehouse.create_staging(table, list(rows[0]["names"]))
+        if grow:
+            warehouse.create_staging(table, list(dict.fromkeys(name for r in rows for name in r["names"])))
         columns = warehouse.staging_columns(table)
         good = []
         for r in rows:
@@ -191,24 +182,12 @@ def stage_versions(spark: SparkSession, storage_root: str, warehouse: Warehouse,
                 failures[(table, r["year"])] = f"{r['path']}: unknown columns {unknown}"
             else:
                 good.append(r)
-        with_rows = [r for r in good if r["status"] == "ok"]
-        if with_rows:
-            layouts = [(r["path"], r["field_count"], r["length"]) for r in with_rows]
-            records = landing.read_records(spark, storage_root, layouts, dataset)
-            files = spark.createDataFrame(
-                [(r["path"], r["names"], r["year"]) for r in with_rows], f"path string, names array<string>, {LOAD_YEAR} string"
-            )
-            conformed = landing.conform(records, files, columns, len(with_rows)).join(
-                landing.small(files.select("path", LOAD_YEAR), len(with_rows)), "path"
-            )
-            target = warehouse.name(warehouse.staging, table)
-            with dynamic_overwrite(spark):
-                conformed.select(*columns, LOAD_YEAR).write.option("partitionOverwriteMode", "dynamic").insertInto(target, overwrite=True)
+        files = [(r["path"], r["length"], r["field_count"], r["names"], r["year"]) for r in good]
+        if files:
+            described = spark.createDataFrame(files, f"path string, length long, field_count int, names array<string>, {LOAD_YEAR} string")
+            rows = records.read_columns(described, storage_root, columns, (LOAD_YEAR,))
+            warehouse.replace_partitions(warehouse.staging, table, rows, [r["year"] for r in good])
         for r in good:
-            if r["status"] == "header_only":
-                spark.sql(
-                    f"ALTER TABLE {warehouse.name(warehouse.staging, table)} DROP IF EXISTS PARTITION ({q(LOAD_YEAR)} = '{r['year']}')"
-                )
             loaded.append((table, r["year"], r["path"], r["stamp"], r["records"], r["field_count"]))
     return loaded, failures
 
@@ -249,7 +228,7 @@ def load_year(
     others still load.  With ``strict`` a failure raises :class:`LoadError`
     after the other tables are loaded.  Returns one row per table loaded.
     """
-    files = landing.list_landing(spark, storage_root, dataset)
+    files = landing.list_landing(spark, storage_root, dataset, str(year))
     files = files.where(F.col("path").rlike(rf"^landing/{dataset}/[^/]+/{year}/[^/]+\.csv$"))
     if not files.limit(1).collect():
         raise ValueError(f"no landing files for {year} under {storage_root}")
@@ -260,7 +239,7 @@ def load_year(
     per_table: dict[str, object] = {}
     for r in _validate_newest(spark, storage_root, _newest_parseable(parts), dataset):
         per_table.setdefault(r["table_name"], r)
-    loaded, failures = stage_versions(spark, storage_root, warehouse, list(per_table.values()), dataset)
+    loaded, failures = stage_versions(spark, storage_root, warehouse, list(per_table.values()))
     report = spark.createDataFrame(
         [(t, p, s, n if n is not None else 0, c) for t, _, p, s, n, c in loaded], REPORT_SCHEMA
     )
@@ -275,8 +254,8 @@ def backfill_staging_years(spark: SparkSession, storage_root: str, warehouse: Wa
 
     A group fails when its folder holds a ``.csv`` name that does not parse,
     or its newest parseable version is empty, has colliding header names or
-    a ragged record (or columns the staging table lacks).  Failed groups
-    keep their previous staging rows; the rest load, one job per table.
+    a ragged record.  Failed groups keep their previous staging rows; the rest
+    load, one job per table, and staging tables take up new columns.
     """
     files = landing.list_landing(spark, storage_root, dataset)
     parts = _with_names(files, dataset).where(F.col("folder").isNotNull() & F.col("is_csv"))
@@ -294,7 +273,7 @@ def backfill_staging_years(spark: SparkSession, storage_root: str, warehouse: Wa
             failed[key] = r
         else:
             chosen[key] = r
-    loaded, failures = stage_versions(spark, storage_root, warehouse, list(chosen.values()), dataset)
+    loaded, failures = stage_versions(spark, storage_root, warehouse, list(chosen.values()), grow=True)
     done = {(t, y) for t, y, *_ in loaded}
     rows = []
     for key, r in sorted({**chosen, **failed}.items()):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from censoflow.config import LOOKUPS, TableMapping
-from censoflow.plans.warehouse import Warehouse, q, upsert_lookups
+from censoflow.plans.warehouse import Warehouse, escape, q, upsert_lookups
 
 
 def _sql_ratio(a: str, b: str) -> str:
@@ -84,7 +84,7 @@ VIEW_COMMENTS = {
 
 def _seed_case(code: str, lookup_name: str) -> str:
     """SQL ``CASE`` giving a code's seeded label, NULL for any other code."""
-    whens = " ".join(f"WHEN '{c}' THEN '{_escape(label)}'" for c, label in LOOKUPS[lookup_name])
+    whens = " ".join(f"WHEN '{c}' THEN '{escape(label)}'" for c, label in LOOKUPS[lookup_name])
     return f"CASE {code} {whens} END"
 
 
@@ -139,10 +139,6 @@ def view_statements(analytics: str) -> dict[str, str]:
     }
 
 
-def _escape(text: str) -> str:
-    return text.replace("\\", "\\\\").replace("'", "\\'")
-
-
 def publish_metric_views(warehouse: Warehouse, mappings: tuple[TableMapping, ...]) -> DataFrame:
     """Drop and recreate the six metric views with a comment on every view
     and column.  Views are not materialised, so later loads show in them.
@@ -157,10 +153,7 @@ def publish_metric_views(warehouse: Warehouse, mappings: tuple[TableMapping, ...
     rows = []
     for view, select in view_statements(warehouse.analytics).items():
         comment, columns = VIEW_COMMENTS[view]
-        cols = ", ".join(f"{q(c)} COMMENT '{_escape(t)}'" for c, t in columns.items())
-        full = warehouse.name(warehouse.analytics, view)
-        spark.sql(f"DROP VIEW IF EXISTS {full}")
-        spark.sql(f"CREATE VIEW {full} ({cols}) COMMENT '{_escape(comment)}' AS {select}")
+        warehouse.create_view(view, comment, columns, select)
         described = spark.catalog.getTable(f"{q(warehouse.analytics)}.{q(view)}").description or ""
         for i, c in enumerate(spark.catalog.listColumns(f"{q(warehouse.analytics)}.{q(view)}"), start=1):
             rows.append((view, i, c.name, bool(described.strip()) and bool((c.description or "").strip())))
@@ -177,7 +170,6 @@ def publish_flattened_star(warehouse: Warehouse, view: str = "view_escola_estrel
     """
     from censoflow.plans.star import FLATTENED_COMMENTS
 
-    spark = warehouse.spark
     ns = q(warehouse.analytics)
     total = "CAST(sum(CAST({0} AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS {0}"
     select = (
@@ -190,8 +182,5 @@ def publish_flattened_star(warehouse: Warehouse, view: str = "view_escola_estrel
         f"LEFT JOIN (SELECT ano_censo, id_escola, {total.format('quantidade_matriculas')} FROM {ns}.fato_matricula GROUP BY ALL) enrolled "
         f"USING (ano_censo, id_escola)"
     )
-    cols = ", ".join(f"{q(c)} COMMENT '{_escape(t)}'" for c, t in FLATTENED_COMMENTS.items())
-    full = warehouse.name(warehouse.analytics, view)
-    spark.sql(f"DROP VIEW IF EXISTS {full}")
-    spark.sql(f"CREATE VIEW {full} ({cols}) COMMENT 'One row per school row with labels and class and enrolment totals.' AS {select}")
-    return full
+    warehouse.create_view(view, "One row per school row with labels and class and enrolment totals.", FLATTENED_COMMENTS, select)
+    return warehouse.name(warehouse.analytics, view)

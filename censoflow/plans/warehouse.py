@@ -3,17 +3,23 @@
 Two namespaces hold the tables: ``staging`` (text copies of the census
 files, partitioned by the year they were loaded for) and ``analytics`` (the
 star schema, partitioned by census year, plus the code lookups and the
-metric views).  A year or a lookup is replaced by writing its new rows to a
-folder of their own and then pointing the partition or table there, so a job
-that stops at any moment leaves the previous rows in place.  An empty input
-drops the partition instead.
+metric views).
+
+Every table and view has a small record in the warehouse's own storage: its
+columns, and the folder that holds each year.  New rows, of however many years,
+go to a folder of their own; the replaced record then switches all of them at
+once.  A job that stops before has changed nothing.  One that stops after has
+only left the session's catalog behind, and the next use of the warehouse, in
+this session or any other, brings that up to date from the records.
 """
 
 from __future__ import annotations
 
-import contextlib
+import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,26 +33,23 @@ from censoflow.operators.keys import (
     require_no_violations,
 )
 from censoflow.session import checkpoint_dir
+from censoflow.sources import storage
 
 # Partition column of staging tables: the census year a load was made for.
 LOAD_YEAR = "load_year"
 
 
+def escape(text: str) -> str:
+    """Text inside quotes in SQL."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def q(name: str) -> str:
     """Quote an identifier for SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
-@contextlib.contextmanager
-def dynamic_overwrite(spark: SparkSession):
-    """Partition overwrites replace only the partitions written."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+VERSION = "censoflow.version"  # table property: the record that the catalog shows
 
 
 @dataclass
@@ -58,13 +61,41 @@ class Warehouse:
     staging: str = "staging"
     analytics: str = "analytics"
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, location: str) -> Warehouse:
+        """The warehouse stored at ``location``, with all its tables, years,
+        lookups and views."""
+        names = cls(spark, location)._read_json("namespaces.json")
+        if names is None:
+            raise ValueError(f"no warehouse is stored at {location}")
+        warehouse = cls(spark, location, **names)
+        warehouse.ensure_namespaces()
+        return warehouse
+
     def ensure_namespaces(self) -> None:
-        for db in (self.staging, self.analytics):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {q(db)} LOCATION '{self.location.rstrip('/')}/{db}.db'")
+        """Create the namespaces where absent, and bring the session's catalog
+        up to date with the stored records."""
+        names = {"staging": self.staging, "analytics": self.analytics}
+        if self._read_json("namespaces.json") != names:
+            self._write_json("namespaces.json", names)
+        views = []
+        for db in names.values():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {q(db)} LOCATION '{self._folder()}/{db}.db'")
+            for file in storage.list_level(self._folder(), f"records/{db}"):
+                table = unquote(file.rsplit("/", 1)[1].removesuffix(".json"))
+                record = self._read_json(file)
+                if "view" in record:
+                    views.append((db, table, record))
+                elif not record.get("dropped"):
+                    self._show(db, table, record)
+        for view in views:
+            self._show(*view)
 
     def reset(self) -> None:
         """Drop both namespaces and everything in them."""
         for db in (self.staging, self.analytics):
+            for file in storage.list_level(self._folder(), f"records/{db}"):
+                self._write_json(file, {"dropped": True})
             self.spark.sql(f"DROP DATABASE IF EXISTS {q(db)} CASCADE")
 
     def name(self, db: str, table: str) -> str:
@@ -76,43 +107,120 @@ class Warehouse:
     def table(self, db: str, table: str) -> DataFrame:
         return self.spark.table(self.name(db, table))
 
-    # --- generic year replacement -------------------------------------------
+    # --- stored records -------------------------------------------------------
+
+    def _folder(self) -> str:
+        return self.location.rstrip("/")
 
-    def replace_partition(self, db: str, table: str, part_col: str, value: str, rows: DataFrame, empty: bool) -> None:
-        """Make partition ``part_col = value`` hold exactly ``rows`` (in the
-        table's column order)."""
-        full = self.name(db, table)
-        if empty:
-            self.spark.sql(f"ALTER TABLE {full} DROP IF EXISTS PARTITION ({q(part_col)} = '{value}')")
+    def _read_json(self, path: str) -> dict | None:
+        uri = storage.join(self.location, path)
+        if not storage.exists(uri):
+            return None
+        with storage.open_input(uri) as file:
+            return json.loads(file.read())
+
+    def _write_json(self, path: str, value: dict) -> None:
+        storage.write_atomically(storage.join(self.location, path), [json.dumps(value).encode()])
+
+    def _record(self, db: str, table: str) -> dict | None:
+        record = self._read_json(f"records/{db}/{quote(table, safe='')}.json")
+        return None if record is None or record.get("dropped") else record
+
+    def _commit(self, db: str, table: str, record: dict) -> None:
+        """Store a record, which makes its change, and show it in the catalog."""
+        record = record | {"version": uuid.uuid4().hex}
+        self._write_json(f"records/{db}/{quote(table, safe='')}.json", record)
+        self._show(db, table, record)
+
+    def _show(self, db: str, table: str, record: dict) -> None:
+        """Make the session's catalog show what a record says."""
+        full, sql = self.name(db, table), self.spark.sql
+        known = self.exists(db, table)
+        if known:
+            shown = {r["key"]: r["value"] for r in sql(f"SHOW TBLPROPERTIES {full}").collect()}
+            if shown.get(VERSION) == record["version"]:
+                return
+        version = f"('{VERSION}' = '{record['version']}')"
+        if "view" in record:
+            if known:
+                sql(f"DROP VIEW {full}")
+            sql(f"CREATE VIEW {full} {record['columns']} COMMENT '{escape(record['comment'])}' TBLPROPERTIES {version} AS {record['view']}")
             return
-        folder = self._new_folder(db, table)
-        rows.drop(part_col).write.parquet(folder)
-        partition = f"PARTITION ({q(part_col)} = '{value}')"
-        self.spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
-        self.spark.sql(f"ALTER TABLE {full} {partition} SET LOCATION '{folder}'")
+        if "folders" not in record:
+            if known:
+                sql(f"ALTER TABLE {full} SET LOCATION '{record['folder']}'")
+            else:
+                sql(f"CREATE TABLE {full} ({record['columns']}) USING parquet LOCATION '{record['folder']}'")
+        else:
+            by, columns = record["by"], record["columns"]
+            if not known:
+                fields = ", ".join(f"{q(c)} {t}" for c, t in [*columns, (by, "STRING")])
+                sql(f"CREATE TABLE {full} ({fields}) USING parquet PARTITIONED BY ({q(by)}) LOCATION '{record['base']}'")
+            new = [f"{q(c)} {t}" for c, t in columns if c not in self.table(db, table).columns]
+            if new:
+                sql(f"ALTER TABLE {full} ADD COLUMNS ({', '.join(new)})")
+            shown = {unquote(r[0].split("=", 1)[1]) for r in sql(f"SHOW PARTITIONS {full}").collect()}
+            part = lambda value: f"PARTITION ({q(by)} = '{escape(value)}')"
+            for value in shown - set(record["folders"]):
+                sql(f"ALTER TABLE {full} DROP IF EXISTS {part(value)}")
+            added = [v for v in record["folders"] if v not in shown]
+            if added:
+                sql(f"ALTER TABLE {full} ADD IF NOT EXISTS " + " ".join(f"{part(v)} LOCATION '{record['folders'][v]}'" for v in added))
+            for value in record.get("changed", record["folders"]) if shown else []:
+                if value in shown and value in record["folders"]:
+                    sql(f"ALTER TABLE {full} {part(value)} SET LOCATION '{record['folders'][value]}'")
+        sql(f"ALTER TABLE {full} SET TBLPROPERTIES {version}")
+        self.spark.catalog.refreshTable(full)
 
     def _new_folder(self, db: str, table: str) -> str:
-        return f"{self.location.rstrip('/')}/{db}.versions/{table}/{uuid.uuid4().hex}"
+        return f"{self._folder()}/{db}.versions/{table}/{uuid.uuid4().hex}"
+
+    # --- tables that are replaced by part or as a whole ---------------------------
+
+    def create_partitioned(self, db: str, table: str, columns: list[tuple[str, str]], by: str) -> None:
+        """A table without rows, partitioned by the text column ``by``; one that
+        exists takes up the columns that it lacks."""
+        record = self._record(db, table)
+        if record is None:
+            self._commit(db, table, {"columns": columns, "by": by, "base": self._new_folder(db, table), "folders": {}})
+            return
+        known = {c for c, _ in record["columns"]}
+        new = [c for c in columns if c[0] not in known]
+        if new:
+            self._commit(db, table, record | {"columns": [*record["columns"], *new]})
+
+    def replace_partitions(self, db: str, table: str, rows: DataFrame, values: Iterable[str] | None = None) -> None:
+        """Make the partitions ``values`` hold exactly ``rows``, all at once; one
+        without rows goes.  By default, the partitions that occur in ``rows`` are
+        replaced.  A table has few partitions, one for each census year."""
+        record = self._record(db, table)
+        folder, by = self._new_folder(db, table), record["by"]
+        # Rebalancing splits large years over tasks and gives small ones a single file.
+        rows.select(*(c for c, _ in record["columns"]), by).hint("rebalance", F.col(by)).write.partitionBy(by).parquet(folder)
+        found = {unquote(f.split("=", 1)[1]): f"{folder}/{f}" for f in storage.list_level(folder) if f.startswith(f"{by}=")}
+        kept = {v: f for v, f in record["folders"].items() if v not in (found if values is None else set(values))}
+        self._commit(db, table, record | {"folders": kept | found, "changed": sorted(found)})
 
     def replace_table(self, db: str, table: str, rows: DataFrame) -> None:
         """Make an unpartitioned table hold exactly ``rows``."""
-        folder, full = self._new_folder(db, table), self.name(db, table)
+        folder = self._new_folder(db, table)
         rows.write.parquet(folder)
-        if self.exists(db, table):
-            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
-        else:
-            self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{folder}'")
+        columns = ", ".join(f"{q(f.name)} {f.dataType.simpleString()}" for f in rows.schema.fields)
+        self._commit(db, table, {"columns": columns, "folder": folder})
+
+    def create_view(self, view: str, comment: str, columns: dict[str, str], select: str) -> None:
+        """Replace a view of the analytics namespace; each column has a comment."""
+        described = ", ".join(f"{q(c)} COMMENT '{escape(t)}'" for c, t in columns.items())
+        self._commit(self.analytics, view, {"view": select, "columns": f"({described})", "comment": comment})
 
     # --- staging --------------------------------------------------------------
 
     def create_staging(self, table: str, columns: list[str]) -> None:
+        """A staging table with these columns; one that exists takes up those
+        that it lacks, which are NULL in the years it holds."""
         if LOAD_YEAR in columns:
             raise ValueError(f"staging column name {LOAD_YEAR} is reserved")
-        cols = ", ".join(f"{q(c)} STRING" for c in columns)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(self.staging, table)} ({cols}, {q(LOAD_YEAR)} STRING) "
-            f"USING parquet PARTITIONED BY ({q(LOAD_YEAR)})"
-        )
+        self.create_partitioned(self.staging, table, [(c, "STRING") for c in columns], LOAD_YEAR)
 
     def staging_columns(self, table: str) -> list[str]:
         return [f.name for f in self.table(self.staging, table).schema.fields if f.name != LOAD_YEAR]
@@ -125,11 +233,8 @@ class Warehouse:
 
     def create_model(self, mapping: TableMapping) -> None:
         year = mapping.target_year_column
-        cols = [f"{q(mapping.key_column)} BIGINT"] + [f"{q(c)} STRING" for c in mapping.target_columns if c != year]
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(self.analytics, mapping.target_table)} "
-            f"({', '.join(cols)}, {q(year)} STRING) USING parquet PARTITIONED BY ({q(year)})"
-        )
+        texts = [(c, "STRING") for c in mapping.target_columns if c != year]
+        self.create_partitioned(self.analytics, mapping.target_table, [(mapping.key_column, "BIGINT"), *texts], year)
 
     def model_table(self, mapping: TableMapping) -> DataFrame:
         """A model table with the key first and the mapped columns in order."""
@@ -149,9 +254,7 @@ class Warehouse:
         self.create_model(mapping)
         current = current_max_key(self.table(self.analytics, mapping.target_table), mapping.key_column) if existed else 0
         keyed, n = assign_surrogate_keys_counted(rows, mapping.key_column, current)
-        ycol = mapping.target_year_column
-        ordered = keyed.select(mapping.key_column, *[c for c in mapping.target_columns if c != ycol], ycol)
-        self.replace_partition(self.analytics, mapping.target_table, ycol, year, ordered, empty=(n == 0))
+        self.replace_partitions(self.analytics, mapping.target_table, keyed, [year])
         return n
 
     # --- lookups --------------------------------------------------------------
@@ -302,7 +405,6 @@ def backfill_model_years(
     from the table's maximum and every year present in the input replaces
     its partition at commit.  One row per (target_table, ano_censo).
     """
-    spark = warehouse.spark
     warehouse.ensure_namespaces()
     for m in mappings:
         if m.source_table not in staging:
@@ -312,10 +414,7 @@ def backfill_model_years(
         rows = src.where(F.col(m.year_column).isNotNull()).select(*[F.col(s).alias(d) for s, d in m.columns])
         target = warehouse.table(warehouse.analytics, m.target_table)
         keyed = assign_surrogate_keys(rows, m.key_column, current_max_key(target, m.key_column))
-        ycol = m.target_year_column
-        ordered = keyed.select(m.key_column, *[c for c in m.target_columns if c != ycol], ycol)
-        with dynamic_overwrite(spark):
-            ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(warehouse.name(warehouse.analytics, m.target_table), overwrite=True)
+        warehouse.replace_partitions(warehouse.analytics, m.target_table, keyed)
     frames = []
     for m in mappings:
         if m.source_table not in staging:
@@ -358,11 +457,9 @@ def merge_by_business_key(
     rejected = tagged.where(F.col("_versions") > 1).drop("_versions")
     accepted = tagged.where(F.col("_versions") == 1).drop("_versions")
     rejects_name = rejects_table or f"{mapping.target_table}_rejects"
-    names = ", ".join(f"{q(c)} STRING" for c in [*(c for c in cols if c != ycol), ycol])
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {warehouse.name(warehouse.analytics, rejects_name)} ({names}) USING parquet PARTITIONED BY ({q(ycol)})")
-    for (year,) in source.where(F.col(ycol).isNotNull()).select(ycol).distinct().collect():
-        bad = rejected.where(F.col(ycol) == year)
-        warehouse.replace_partition(warehouse.analytics, rejects_name, ycol, year, bad, empty=bad.isEmpty())
+    warehouse.create_partitioned(warehouse.analytics, rejects_name, [(c, "STRING") for c in cols if c != ycol], ycol)
+    loaded = [r[0] for r in source.where(F.col(ycol).isNotNull()).select(ycol).distinct().collect()]
+    warehouse.replace_partitions(warehouse.analytics, rejects_name, rejected.where(F.col(ycol).isNotNull()), loaded)
 
     target = warehouse.model_table(mapping)
     years = source.select(F.col(ycol)).distinct()
@@ -386,8 +483,5 @@ def merge_by_business_key(
     inserted = assign_surrogate_keys(new_rows, key_col, top)
     result = existing.unionByName(inserted.select(key_col, *cols))
     result = result.checkpoint(eager=True)
-    ordered = result.select(key_col, *[c for c in cols if c != ycol], ycol)
-    if result.limit(1).count():
-        with dynamic_overwrite(spark):
-            ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(warehouse.name(warehouse.analytics, mapping.target_table), overwrite=True)
+    warehouse.replace_partitions(warehouse.analytics, mapping.target_table, result)
     return warehouse.model_table(mapping)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censoflow.config import DATA_DIR, DATASET, DEFAULT_KEYWORDS, normalize_keywords
+from censoflow.config import DATA_DIR, DATASET, DEFAULT_KEYWORDS
 from censoflow.operators.keys import number_rows
 from censoflow.functions.naming import base_name, landing_path, match_key, table_from_member
 from censoflow.session import checkpoint_dir
@@ -89,7 +89,9 @@ def select_members(
     """
     name = base_name(F.col("member_path"))
     key = match_key(name)
-    has_keyword = reduce(lambda a, b: a | b, [key.contains(F.lit(k)) for k in normalize_keywords(keywords)])
+    # A keyword is compared as a member name without its extension.
+    wanted = [F.regexp_replace(match_key(F.lit(f"{k.strip()}.csv")), r"\.CSV$", "") for k in keywords.split(",")]
+    has_keyword = reduce(lambda a, b: a | b, [key.contains(k) for k in wanted])
     in_data_dir = F.array_contains(F.split(F.lower(F.col("member_path")), "/"), data_dir.lower())
     year = F.regexp_extract("archive_path", rf"(?:^|/)raw/{dataset}/(\d{{4}})(?:/|$)", 1)
     return members.where(~F.col("member_path").endswith("/") & in_data_dir & key.endswith(".CSV") & has_keyword).select(
@@ -154,13 +156,20 @@ def _copy_members(storage_root: str):
     return run
 
 
+def _taken_paths(storage_root: str):
+    def run(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"landing_path": storage.existing(storage_root, list(pdf["landing_path"]))}, dtype=object)
+
+    return run
+
+
 def check_new_versions(storage_root: str, plan: DataFrame) -> None:
     """Landing versions are immutable: fail before writing when a planned
-    landing path already exists.  The plan has one row per selected member,
-    so its paths are checked where the job is planned."""
-    taken = storage.existing(storage_root, [r["landing_path"] for r in plan.select("landing_path").collect()])
+    landing path already exists.  Tasks look the paths up."""
+    taken = plan.select("landing_path").mapInPandas(_taken_paths(storage_root), "landing_path string").limit(5).collect()
     if taken:
-        raise ValueError(f"landing versions already exist: {taken[:5]}")
+        raise ValueError(f"landing versions already exist: {[r['landing_path'] for r in taken]}")
 
 
 def land_members(spark: SparkSession, storage_root: str, plan: DataFrame, archives: DataFrame, members: int) -> DataFrame:

@@ -2,17 +2,13 @@
 ``landing/<dataset>/<table folder>/<year>/<table>_<stamp>.csv``.
 
 Files are ISO-8859-1, ``;``-separated, ``"``-quoted with ``""`` escapes and
-carry one header record.  Headers are read inside tasks (only the first
-record of each file); records are parsed by Spark's CSV reader, one task
-per file because quoted line breaks make a file unsplittable.  Paths in
-every result are relative to the storage root.
+carry one header record.  All of them are listed and read inside tasks.  Paths
+in every result are relative to the storage root.
 """
 
 from __future__ import annotations
 
-import csv
 import io
-from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +17,8 @@ from pyspark.sql import types as T
 
 from censoflow.config import DATASET, YEAR_COLUMN
 from censoflow.functions.naming import landing_stamp, landing_table, snake_case
-from censoflow.sources import storage
+from censoflow.session import checkpoint_dir
+from censoflow.sources import records, storage
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -32,47 +29,33 @@ LISTING_SCHEMA = T.StructType(
 )
 HEADER_SCHEMA = "path string, position int, raw_name string"
 
-# Spark CSV options matching the census files.  An unquoted empty field is
-# NULL and a quoted "" is the empty string: the NULL marker is a private-use
-# character that ISO-8859-1 text cannot contain, so Spark falls back to its
-# empty-field handling, which tells the two apart.
-NULL_MARKER = "\ue000"
-CSV_OPTIONS = {
-    "sep": ";",
-    "quote": '"',
-    "escape": '"',
-    "encoding": "ISO-8859-1",
-    "header": "true",
-    "multiLine": "true",
-    "nullValue": NULL_MARKER,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "enforceSchema": "true",
-}
-
-# Largest listing broadcast to the tasks; beyond it the small per-file tables join by shuffle.
-BROADCAST_FILES = 200_000
-
-
-def small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a per-file table when the file count allows it."""
-    return F.broadcast(df) if rows <= BROADCAST_FILES else df
-
-
-def list_landing(spark: SparkSession, storage_root: str, dataset: str = DATASET) -> DataFrame:
-    """Every file under ``<storage_root>/landing/<dataset>/``, zero-byte
-    files included: path relative to the storage root, size and
-    modification time."""
-    files = storage.list_files(storage.join(storage_root, "landing", dataset))
-    rows = [
-        (
-            f"landing/{dataset}/{rel}",
-            size,
-            datetime.fromtimestamp(mtime / 1000, tz=timezone.utc).replace(tzinfo=None) if mtime is not None else None,
-        )
-        for rel, size, mtime in files
-    ]
-    return spark.createDataFrame(rows, LISTING_SCHEMA)
+
+def _listed(base: str, prefix: str):
+    """Files below folders, whose paths are relative to ``base``."""
+
+    def run(batches):
+        for pdf in batches:
+            rows = [(f"{prefix}/{path}", size, changed) for folder in pdf["folder"] for path, size, changed in storage.list_files(base, folder)]
+            listed = pd.DataFrame(rows, columns=["path", "length", "modification_time"])
+            yield listed.assign(modification_time=pd.to_datetime(listed["modification_time"], unit="ms"))
+
+    return run
+
+
+def list_landing(spark: SparkSession, storage_root: str, dataset: str = DATASET, year: str | None = None) -> DataFrame:
+    """Every file under ``<storage_root>/landing/<dataset>/``, or only those of
+    one year, zero-byte files included: path relative to the storage root,
+    size and modification time (in the session's time zone, which is UTC).
+
+    Only the folders of tables and years are looked up here; each is listed
+    by a task."""
+    prefix = f"landing/{dataset}"
+    base = storage.join(storage_root, prefix)
+    tables = storage.list_level(base)
+    years = [y for t in tables for y in storage.list_level(base, t)] if year is None else [f"{t}/{year}" for t in tables]
+    below = {y.rsplit("/", 1)[0] for y in years}
+    folders = spark.createDataFrame([(f,) for f in [*years, *(t for t in tables if t not in below)]], "folder string")
+    return folders.repartition(max(1, min(len(years), 4 * spark.sparkContext.defaultParallelism)), "folder").mapInPandas(_listed(base, prefix), LISTING_SCHEMA)
 
 
 def with_landing_parts(files: DataFrame, dataset: str = DATASET) -> DataFrame:
@@ -108,63 +91,37 @@ def version_audit(files: DataFrame, dataset: str = DATASET) -> DataFrame:
     )
 
 
-def _first_record(handle) -> list[str]:
-    text = io.TextIOWrapper(handle, encoding="ISO-8859-1", newline="")
-    reader = csv.reader(text, delimiter=";", quotechar='"', doublequote=True, strict=False)
-    for record in reader:
-        return record
-    return []
-
-
-class _Readable(io.RawIOBase):
-    """Adapts a pyarrow input stream to the io protocol TextIOWrapper needs."""
-
-    def __init__(self, stream):
-        self._stream = stream
-
-    def readable(self):
-        return True
-
-    def readinto(self, b):
-        data = self._stream.read(len(b))
-        n = len(data)
-        b[:n] = data
-        return n
+def _header_rows(opened):
+    """Header fields of the files that ``opened`` gives for a batch."""
 
-
-def _header_rows(storage_root: str):
     def run(batches):
         for pdf in batches:
             rows = []
-            for path in pdf["path"]:
-                fs, p = storage.resolve(storage.join(storage_root, path))
-                with fs.open_input_stream(p) as stream:
-                    record = _first_record(io.BufferedReader(_Readable(stream), storage.CHUNK))
-                rows.extend((path, i + 1, raw) for i, raw in enumerate(record))
+            for path, file in opened(pdf):
+                with file:
+                    rows.extend((path, i, name) for i, name in enumerate(records.header_fields(file), start=1))
             yield pd.DataFrame(rows, columns=["path", "position", "raw_name"])
 
     return run
 
 
-def _content_header_rows(batches):
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            record = _first_record(io.BufferedReader(io.BytesIO(bytes(content))))
-            rows.extend((path, i + 1, raw) for i, raw in enumerate(record))
-        yield pd.DataFrame(rows, columns=["path", "position", "raw_name"])
-
-
 def read_headers_from_content(files: DataFrame) -> DataFrame:
     """Header fields of files given as a ``binaryFile``-shaped DataFrame
-    (``path``, ``content``), parsed inside tasks."""
-    return files.select("path", "content").mapInPandas(_content_header_rows, HEADER_SCHEMA)
+    (``path``, ``content``), parsed inside tasks.  Of a file whose first line
+    holds no quotes, only that line is looked at."""
+    begin = F.decode(F.substring("content", 1, 1 << 16), F.lit("ISO-8859-1"))
+    line = F.substring_index(begin, "\n", 1)
+    alone = begin.contains("\n") & ~line.contains('"')
+    content = F.when(alone, F.encode(F.concat(line, F.lit("\n")), F.lit("ISO-8859-1"))).otherwise(F.col("content"))
+    opened = lambda pdf: zip(pdf["path"], (io.BytesIO(bytes(c)) for c in pdf["content"]))
+    return files.select("path", content.alias("content")).mapInPandas(_header_rows(opened), HEADER_SCHEMA)
 
 
 def read_headers(files: DataFrame, storage_root: str) -> DataFrame:
     """One row per header field of each listed (non-empty) file, read from
     the first record only: ``path``, ``position`` (from 1), ``raw_name``."""
-    return files.select("path").mapInPandas(_header_rows(storage_root), HEADER_SCHEMA)
+    opened = lambda pdf: ((path, storage.open_input(storage.join(storage_root, path))) for path in pdf["path"])
+    return files.select("path").mapInPandas(_header_rows(opened), HEADER_SCHEMA)
 
 
 def header_columns(headers: DataFrame) -> DataFrame:
@@ -186,167 +143,39 @@ def header_summary(columns: DataFrame) -> DataFrame:
     )
 
 
-# Files larger than this are checked for quoted line breaks; those without
-# any are parsed in parallel splits instead of by one task.
-SPLIT_BYTES = 256 << 20
-
-
-def splittable_files(spark: SparkSession, storage_root: str, paths: list[str], dataset: str = DATASET) -> set[str]:
-    """The given files in which no quoted field spans a line break.
-
-    A field that spans lines leaves an odd number of quote characters on its
-    first line (escaped quotes come in pairs), so a file whose every physical
-    line holds an even number of quotes can be split at line boundaries.
-    The check reads the files as plain text, which Spark splits freely.
-    """
-    if not paths:
-        return set()
-    text = spark.read.text([storage.join(storage_root, p) for p in paths])
-    rel = F.regexp_extract(storage.decoded_path(F.col("_metadata.file_path")), rf"^.*/(landing/{dataset}/.*)$", 1)
-    quotes = F.size(F.split(F.col("value"), '"')) - 1
-    odd = text.select(rel.alias("path"), (quotes % 2 == 1).alias("odd")).where("odd").select("path").distinct()
-    return set(paths) - {r["path"] for r in odd.collect()}
-
-
-def read_records(
-    spark: SparkSession,
-    storage_root: str,
-    layouts: list[tuple[str, int, int]],
-    dataset: str = DATASET,
-    numbered: bool = False,
-    split_bytes: int = SPLIT_BYTES,
-) -> DataFrame | None:
-    """Parse the data records of the given ``(path, field count, size)`` files.
-
-    Files are read together per field count with a positional all-text
-    schema plus a corrupt-record column, so a record whose field count
-    differs from its header is flagged rather than silently padded.  Files
-    up to ``split_bytes`` are parsed whole by one task each, since quoted
-    line breaks make a file unsplittable; larger files without quoted line
-    breaks (see :func:`splittable_files`) are parsed in parallel splits.
-    Returns ``path``, ``values`` (array of text) and ``ragged``, plus
-    ``record`` (1-based, file order) when ``numbered``; None when there is
-    nothing to read.
-    """
-    large = [p for p, _, size in layouts if size is not None and size > split_bytes]
-    split = splittable_files(spark, storage_root, large, dataset)
-    frames = []
-    groups: dict[tuple[int, bool], list[str]] = {}
-    for path, width, _ in layouts:
-        groups.setdefault((int(width), path in split), []).append(path)
-    for (width, in_splits), paths in sorted(groups.items()):
-        schema = T.StructType(
-            [T.StructField(f"c{i}", T.StringType()) for i in range(1, width + 1)] + [T.StructField("_corrupt", T.StringType())]
-        )
-        df = (
-            spark.read.schema(schema)
-            .options(**CSV_OPTIONS)
-            .option("multiLine", "false" if in_splits else "true")
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt")
-            .csv([storage.join(storage_root, p) for p in paths])
-        )
-        frames.append(
-            df.select(
-                F.regexp_extract(storage.decoded_path(F.col("_metadata.file_path")), rf"^.*/(landing/{dataset}/.*)$", 1).alias("path"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_mono"),
-                F.array(*[F.col(f"c{i}") for i in range(1, width + 1)]).alias("values"),
-                # The length test always holds; it keeps a data column in the
-                # scan, since Spark refuses a CSV scan that reads only the
-                # corrupt-record column.
-                (F.col("_corrupt").isNotNull() & F.coalesce(F.length("c1") >= F.lit(-1), F.lit(True))).alias("ragged"),
-            )
-        )
-    if not frames:
-        return None
-    records = frames[0]
-    for f in frames[1:]:
-        records = records.unionByName(f)
-    if not numbered:
-        return records.drop("_block", "_mono")
-    # Each split of a file is read by one task, in file order, so the split's
-    # starting byte and the increasing id within it order a file's records.
-    order = Window.partitionBy("path").orderBy("_block", "_mono")
-    return records.select("path", F.row_number().over(order).cast("bigint").alias("record"), "values", "ragged")
-
-
 def validate(spark: SparkSession, storage_root: str, files: DataFrame, dataset: str = DATASET) -> DataFrame:
     """Classify every listed file by its first defect.
 
-    Columns: path, folder, year, table_name, stamp, status, records,
+    Columns: path, folder, year, table_name, stamp, length, status, records,
     wrong_year, field_count, names.  ``status`` is the first of
     ``not_csv``, ``bad_name``, ``empty``, ``duplicate_header``,
     ``header_only``, ``ragged`` or ``ok``.  ``records`` counts data records
     of readable files; ``wrong_year`` counts, for ``ok`` files, records whose
-    census-year field differs from the folder year.
+    census-year field differs from the folder year.  The result is
+    checkpointed, so that using it twice reads no file again.
     """
+    checkpoint_dir(spark)
     parts = with_landing_parts(files, dataset)
-    readable = parts.where(F.col("name").endswith(".csv") & F.col("stamp").isNotNull() & (F.col("length") > 0))
-    headers = header_summary(header_columns(read_headers(readable, storage_root)))
-    summary = headers.collect()
-    n_files = len(summary)
-    headers_df = spark.createDataFrame(summary, headers.schema) if summary else headers
-    sizes = {r["path"]: r["length"] for r in readable.select("path", "length").collect()}
-    loadable = [(r["path"], r["field_count"], sizes.get(r["path"])) for r in summary if not r["duplicate_header"]]
-    records = read_records(spark, storage_root, loadable, dataset)
-    if records is not None:
-        info = parts.select("path", "year")
-        year_of = headers_df.select("path", "year_position").join(small(info, n_files), "path")
-        stats = (
-            records.join(small(year_of, n_files), "path")
-            .groupBy("path")
-            .agg(
-                F.count(F.lit(1)).alias("records"),
-                F.count_if("ragged").alias("_ragged"),
-                F.count_if(
-                    ~F.when(F.col("year_position").isNotNull(), F.element_at("values", F.col("year_position"))).eqNullSafe(F.col("year"))
-                ).alias("_wrong"),
-            )
-        )
-    else:
-        stats = spark.createDataFrame([], "path string, records bigint, _ragged bigint, _wrong bigint")
-    joined = parts.join(small(headers_df, n_files), "path", "left").join(small(stats, n_files), "path", "left")
-    readable_file = F.col("field_count").isNotNull() & ~F.coalesce(F.col("duplicate_header"), F.lit(False))
-    records_col = F.when(readable_file, F.coalesce(F.col("records"), F.lit(0)))
+    is_csv = F.col("name").endswith(".csv")
+    headers = header_summary(header_columns(read_headers(parts.where(is_csv & F.col("stamp").isNotNull() & (F.col("length") > 0)), storage_root)))
+    about = parts.join(headers, "path", "left").checkpoint(eager=True)
+    readable = F.col("field_count").isNotNull() & ~F.coalesce("duplicate_header", F.lit(False))
+    counts = records.count_records(about.where(readable), storage_root)
+    number = F.when(readable, F.coalesce("records", F.lit(0)))
     status = (
-        F.when(~F.col("name").endswith(".csv"), "not_csv")
+        F.when(~is_csv, "not_csv")
         .when(F.col("stamp").isNull(), "bad_name")
         .when(F.col("length") == 0, "empty")
-        .when(F.coalesce(F.col("duplicate_header"), F.lit(False)), "duplicate_header")
-        .when(F.coalesce(F.col("records"), F.lit(0)) == 0, "header_only")
-        .when(F.col("_ragged") > 0, "ragged")
+        .when(~readable, "duplicate_header")
+        .when(number == 0, "header_only")
+        .when(F.col("ragged") > 0, "ragged")
         .otherwise("ok")
     )
-    out = joined.select(
-        "path", "folder", "year", "table_name", "stamp", "length", status.alias("status"), records_col.alias("records"),
-        "_wrong", "field_count", "names",
-    )
-    return out.select(
+    found = about.join(counts, "path", "left").withColumns({"status": status, "records": number})
+    return found.select(
         "path", "folder", "year", "table_name", "stamp", "length", "status", "records",
-        F.when(F.col("status") == "ok", F.col("_wrong")).alias("wrong_year"),
-        "field_count", "names",
-    )
-
-
-def records_as_cells(records: DataFrame, files: DataFrame, n_files: int) -> DataFrame:
-    """One row per (path, record, column): each record's fields paired with
-    its file's normalised header names."""
-    named = records.join(small(files.select("path", "names"), n_files), "path")
-    return named.select(
-        "path", "record", F.explode(F.arrays_zip(F.col("names").alias("column_name"), F.col("values").alias("value"))).alias("cell")
-    ).select("path", "record", F.col("cell.column_name").alias("column_name"), F.col("cell.value").alias("value"))
-
-
-def conform(records: DataFrame, files: DataFrame, columns: list[str], n_files: int) -> DataFrame:
-    """Records of files with differing layouts as rows of the given columns,
-    matched by normalised name; a column a file lacks is NULL."""
-    named = records.join(small(files.select("path", "names"), n_files), "path")
-    cols = []
-    for c in columns:
-        pos = F.array_position(F.col("names"), F.lit(c)).cast("int")
-        cols.append(F.when(pos > 0, F.element_at(F.col("values"), pos)).alias(c))
-    return named.select("path", *cols)
+        F.when(F.col("status") == "ok", F.col("wrong")).alias("wrong_year"), "field_count", "names",
+    ).checkpoint(eager=True)
 
 
 # The version audit over the ``landing_files`` listing, stated in SQL for DuckDB.

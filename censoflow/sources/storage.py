@@ -79,20 +79,27 @@ def existing(root: str, relative: list[str]) -> list[str]:
     return [r for r, info in zip(relative, fs.get_file_info(paths)) if info.type != pafs.FileType.NotFound]
 
 
-def list_files(root: str) -> list[tuple[str, int, int]]:
-    """``(relative path, size, modification time in ms)`` of every regular
-    file under ``root``, recursively.  Like Spark's own file index, the
-    listing runs where it is called and returns metadata only."""
+def list_level(root: str, below: str = "") -> list[str]:
+    """What lies directly in a folder, as paths relative to ``root``; nothing
+    for a file or a missing folder."""
     fs, base = resolve(root)
-    info = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
+    folder = f"{base}/{below}" if below else base
+    if fs.get_file_info(folder).type != pafs.FileType.Directory:
+        return []
+    return sorted(info.path[len(base):].lstrip("/") for info in fs.get_file_info(pafs.FileSelector(folder)))
+
+
+def list_files(root: str, below: str = "") -> list[tuple[str, int, int]]:
+    """``(path relative to root, size, modification time in ms)`` of every
+    regular file in the folder ``below``, recursively, or of ``below`` itself if
+    it is a file.  The listing runs where it is called."""
+    fs, base = resolve(root)
+    start = fs.get_file_info(f"{base}/{below}" if below else base)
+    found = fs.get_file_info(pafs.FileSelector(start.path, recursive=True)) if start.type == pafs.FileType.Directory else [start]
     out = []
-    for f in info:
-        if f.type != pafs.FileType.File:
-            continue
-        rel = f.path[len(base):].lstrip("/")
-        name = rel.rsplit("/", 1)[-1]
-        if name.startswith(".") and name.endswith(".tmp"):
+    for f in found:
+        if f.type != pafs.FileType.File or (f.base_name.startswith(".") and f.base_name.endswith(".tmp")):
             continue
         mtime = int(f.mtime.timestamp() * 1000) if f.mtime is not None else None
-        out.append((rel, int(f.size), mtime))
+        out.append((f.path[len(base):].lstrip("/"), int(f.size), mtime))
     return out

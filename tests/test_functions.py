@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from censoflow.config import normalize_keywords, surrogate_key_name, validate_year
+from censoflow.config import surrogate_key_name, validate_year
 from censoflow.functions.labels import decode
 from censoflow.functions.naming import base_name, landing_stamp, landing_table, match_key, snake_case, table_from_member
 from censoflow.functions.numeric import percent_of_rows, round_ratio, text_to_number
@@ -108,8 +108,6 @@ def test_decode(spark, code, label):
 
 
 def test_config_helpers():
-    assert normalize_keywords("TABELA_ESCOLA, tabela_turma ,Tabela_Docente_2025") == ["TABELA_ESCOLA", "TABELA_TURMA", "TABELA_DOCENTE"]
-    assert normalize_keywords("") == [""]
     assert surrogate_key_name("dim_escola") == "sk_escola"
     assert surrogate_key_name("fato_matricula") == "sk_matricula"
     assert surrogate_key_name("other") == "sk_other"

@@ -259,27 +259,54 @@ def test_unnamed_header_field_fails_only_its_table(spark):
     assert not w.exists(w.staging, "turma")
 
 
-def test_large_files_without_quoted_breaks_are_split(spark):
-    # Made-up files: one clean and one with a quoted line break, both larger
-    # than the split threshold used here.
-    rows = ["NU_ANO_CENSO;CO_ENTIDADE;NO_ENTIDADE"] + [f'2025;{i};"Escola {i}; sala"' for i in range(1, 3001)]
-    broken = list(rows)
-    broken[1500] = '2025;1500;"Escola\nquebrada"'
-    root = write_files(fresh_root(), {f"{L}/escola/2025/escola_1.csv": csv_bytes(rows), f"{L}/escola/2025/escola_2.csv": csv_bytes(broken)})
-    a, b = f"{L}/escola/2025/escola_1.csv", f"{L}/escola/2025/escola_2.csv"
-    sizes = {a: os.path.getsize(os.path.join(root, a)), b: os.path.getsize(os.path.join(root, b))}
-    assert landing.splittable_files(spark, root, [a, b]) == {a}
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
-    try:
-        records = landing.read_records(spark, root, [(a, 3, sizes[a]), (b, 3, sizes[b])], numbered=True, split_bytes=1000)
-        assert records.rdd.getNumPartitions() >= 1
-        got = {(r["path"], r["record"]): (tuple(r["values"]), r["ragged"]) for r in records.collect()}
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    expected = {}
-    for path in (a, b):
-        recs = _python_records(os.path.join(root, path))
-        for i, rec in enumerate(recs[1:], start=1):
-            expected[(path, i)] = (tuple(rec), False)
-    assert got == expected
+def test_blank_lines_and_single_columns(spark):
+    # Made-up files: a blank record makes a file of two columns ragged, whatever
+    # its length, and is a record of one column.
+    root = write_files(fresh_root(), {
+        f"{L}/turma/2025/turma_1.csv": b"NU_ANO_CENSO;B\r\n2025;1\r\n   \r\n",
+        f"{L}/turma/2025/turma_2.csv": b"NU_ANO_CENSO;B\r\n2025;1\r\n\r\n2025;2\r\n",
+        f"{L}/escola/2025/escola_1.csv": b"NU_ANO_CENSO\r\n2025\r\n\r\n2024\r\n",
+        f"{L}/docente/2025/docente_1.csv": b"\r\n",
+    })
+    got = {r["path"].rsplit("/", 1)[1]: (r["status"], r["records"], r["wrong_year"]) for r in landing_jobs.landing_file_validation(spark, root).collect()}
+    assert got == {"turma_1.csv": ("ragged", 2, None), "turma_2.csv": ("ragged", 3, None), "escola_1.csv": ("ok", 3, 2), "docente_1.csv": ("header_only", 0, None)}
+    w = _warehouse(spark, "blank")
+    assert [(r["table_name"], r["rows_loaded"]) for r in landing_jobs.load_year(spark, root, w, "2025").collect()] == [("escola", 3)]
+    assert sorted(map(str, w.staging_table("escola").collect())) == ["Row(nu_ano_censo='2024')", "Row(nu_ano_censo='2025')", "Row(nu_ano_censo=None)"]
+
+
+def test_backfill_takes_up_new_columns(spark):
+    root = write_files(fresh_root(), {
+        f"{L}/turma/2024/turma_1.csv": csv_bytes(["NU_ANO_CENSO;A", "2024;1"]),
+        f"{L}/turma/2025/turma_1.csv": csv_bytes(["NU_ANO_CENSO;NOVA;A", "2025;x;2"]),
+    })
+    w = _warehouse(spark, "grow")
+    assert {r["status"] for r in landing_jobs.backfill_staging_years(spark, root, w).collect()} == {"loaded"}
+    assert sorted(w.staging_table("turma").select("nu_ano_censo", "a", "nova").collect()) == [("2024", "1", None), ("2025", "2", "x")]
+
+
+def test_stopped_staging_keeps_every_year(spark, monkeypatch):
+    """A staging write that stops at any step leaves all old years or has all
+    new ones, and the next run completes it."""
+    old = {f"{L}/turma/{y}/turma_1.csv": csv_bytes(["NU_ANO_CENSO;A", f"{y};old"]) for y in (2023, 2024)}
+    new = {f"{L}/turma/{y}/turma_2.csv": csv_bytes(["NU_ANO_CENSO;A", f"{y};new"]) for y in (2023, 2024, 2025)}
+    for step, expected in (("_write_json", ["old", "old"]), ("_show", ["new", "new", "new"])):
+        root, w = write_files(fresh_root(), old), _warehouse(spark, "stopped")
+        landing_jobs.backfill_staging_years(spark, root, w)
+        write_files(root, new)
+
+        def stop(*args):
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Warehouse, step, stop)
+            patch.setattr(Warehouse, "ensure_namespaces", lambda self: None)
+            patch.setattr(Warehouse, "create_staging", lambda *args: None)
+            with pytest.raises(RuntimeError):
+                landing_jobs.backfill_staging_years(spark, root, w)
+        values = lambda: sorted(r["a"] for r in w.staging_table("turma").collect())
+        assert values() == ["old", "old"]
+        w.ensure_namespaces()
+        assert values() == expected
+        landing_jobs.backfill_staging_years(spark, root, w)
+        assert values() == ["new", "new", "new"]

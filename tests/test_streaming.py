@@ -61,14 +61,11 @@ def test_rerun_batch_replaces_its_own_totals(spark):
     out = os.path.join(base, "out")
     escola = spark.createDataFrame(ESCOLA, ", ".join(f"{c} string" for c in ESCOLA_COLS))
     batch = spark.createDataFrame(MATRICULA, "nu_ano_censo string, co_entidade string, qt_mat_bas string")
-    from censoflow.plans.warehouse import dynamic_overwrite
     from pyspark.sql import functions as F
 
     totals_dir = os.path.join(out, "batch_totals")
     for _ in range(2):
-        with dynamic_overwrite(spark):
-            metrics.enrolments_by_dependency(batch, escola).withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy(
-                "batch_id"
-            ).parquet(totals_dir)
+        totals = metrics.enrolments_by_dependency(batch, escola).withColumn("batch_id", F.lit(0))
+        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(totals_dir)
     got = sorted(enrolments.stream_enrolments(spark, out).collect(), key=repr)
     assert got == sorted(metrics.enrolments_by_dependency(batch, escola).collect(), key=repr)
