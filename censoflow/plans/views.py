@@ -8,6 +8,7 @@ republishing.  Ratios use exact integer rounding, halves away from zero.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from censoflow.config import LOOKUPS, TableMapping
 from censoflow.plans.warehouse import Warehouse, escape, q, upsert_lookups
@@ -184,3 +185,20 @@ def publish_flattened_star(warehouse: Warehouse, view: str = "view_escola_estrel
     )
     warehouse.create_view(view, "One row per school row with labels and class and enrolment totals.", FLATTENED_COMMENTS, select)
     return warehouse.name(warehouse.analytics, view)
+
+
+def metric_values(warehouse: Warehouse) -> DataFrame:
+    """All six metric views as one table, a row for each measure of a view row:
+    ``view_name, ano_censo, sigla_uf, rotulo`` (the label, if the view has one),
+    ``medida`` and ``valor``."""
+    out = None
+    for view, (_, columns) in VIEW_COMMENTS.items():
+        label = next((c for c in columns if c in LOOKUPS), None)
+        measures = [c for c in columns if c not in ("ano_censo", "sigla_uf", label)]
+        named = F.explode(F.array(*(F.struct(F.lit(m).alias("medida"), F.col(m).cast("decimal(38,6)").alias("valor")) for m in measures)))
+        rows = warehouse.table(warehouse.analytics, view).select(
+            F.lit(view).alias("view_name"), "ano_censo", "sigla_uf", (F.col(label) if label else F.lit(None).cast("string")).alias("rotulo"), named.alias("one")
+        )
+        rows = rows.select("view_name", "ano_censo", "sigla_uf", "rotulo", "one.*")
+        out = rows if out is None else out.unionByName(rows)
+    return out

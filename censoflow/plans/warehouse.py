@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -39,6 +40,9 @@ from censoflow.sources import storage
 LOAD_YEAR = "load_year"
 
 
+TABLES_AT_ONCE = 4
+
+
 def escape(text: str) -> str:
     """Text inside quotes in SQL."""
     return text.replace("\\", "\\\\").replace("'", "\\'")
@@ -189,17 +193,29 @@ class Warehouse:
         if new:
             self._commit(db, table, record | {"columns": [*record["columns"], *new]})
 
-    def replace_partitions(self, db: str, table: str, rows: DataFrame, values: Iterable[str] | None = None) -> None:
+    def replace_partitions(self, db: str, table: str, rows: DataFrame, values: Iterable[str] | None = None, notes: dict | None = None) -> None:
         """Make the partitions ``values`` hold exactly ``rows``, all at once; one
         without rows goes.  By default, the partitions that occur in ``rows`` are
-        replaced.  A table has few partitions, one for each census year."""
+        replaced.  A table has few partitions, one for each census year.
+        ``notes`` are kept with the table and change together with its rows."""
         record = self._record(db, table)
         folder, by = self._new_folder(db, table), record["by"]
         # Rebalancing splits large years over tasks and gives small ones a single file.
         rows.select(*(c for c, _ in record["columns"]), by).hint("rebalance", F.col(by)).write.partitionBy(by).parquet(folder)
         found = {unquote(f.split("=", 1)[1]): f"{folder}/{f}" for f in storage.list_level(folder) if f.startswith(f"{by}=")}
         kept = {v: f for v, f in record["folders"].items() if v not in (found if values is None else set(values))}
-        self._commit(db, table, record | {"folders": kept | found, "changed": sorted(found)})
+        told = record.get("notes", {}) | (notes or {})
+        self._commit(db, table, record | {"folders": kept | found, "changed": sorted(found), "notes": told})
+
+    def notes(self, db: str, table: str) -> dict:
+        """What :meth:`replace_partitions` was told to keep with a table."""
+        return (self._record(db, table) or {}).get("notes", {})
+
+    def close(self) -> None:
+        """Take the warehouse out of the session's catalog; what is stored stays,
+        for :meth:`reopen`."""
+        for db in (self.staging, self.analytics):
+            self.spark.sql(f"DROP DATABASE IF EXISTS {q(db)} CASCADE")
 
     def replace_table(self, db: str, table: str, rows: DataFrame) -> None:
         """Make an unpartitioned table hold exactly ``rows``."""
@@ -386,13 +402,14 @@ def transform_year(
     spark = warehouse.spark
     warehouse.ensure_namespaces()
     upsert_lookups(warehouse, current_lookups)
-    results = []
-    for m in mappings:
-        if m.source_table not in staging:
-            continue
+
+    def build(m: TableMapping) -> tuple[str, int, int]:
         rows = project_year(staging[m.source_table], m, year)
         n = warehouse.replace_model_year(m, str(year), rows, key_gate=m.target_table in key_gate)
-        results.append((m.target_table, n, len(m.columns) + 1))
+        return m.target_table, n, len(m.columns) + 1
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:  # each thread only waits for its table's Spark jobs
+        results = list(pool.map(build, (m for m in mappings if m.source_table in staging)))
     return spark.createDataFrame(results, "target_table string, rows_for_year bigint, column_count int")
 
 

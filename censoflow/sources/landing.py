@@ -27,6 +27,7 @@ LISTING_SCHEMA = T.StructType(
         T.StructField("modification_time", T.TimestampType()),
     ]
 )
+AREA = "landing"  # folder of the storage root that holds the versions
 HEADER_SCHEMA = "path string, position int, raw_name string"
 
 
@@ -42,14 +43,14 @@ def _listed(base: str, prefix: str):
     return run
 
 
-def list_landing(spark: SparkSession, storage_root: str, dataset: str = DATASET, year: str | None = None) -> DataFrame:
-    """Every file under ``<storage_root>/landing/<dataset>/``, or only those of
+def list_landing(spark: SparkSession, storage_root: str, dataset: str = DATASET, year: str | None = None, area: str = AREA) -> DataFrame:
+    """Every file under ``<storage_root>/<area>/<dataset>/``, or only those of
     one year, zero-byte files included: path relative to the storage root,
     size and modification time (in the session's time zone, which is UTC).
 
     Only the folders of tables and years are looked up here; each is listed
     by a task."""
-    prefix = f"landing/{dataset}"
+    prefix = f"{area}/{dataset}"
     base = storage.join(storage_root, prefix)
     tables = storage.list_level(base)
     years = [y for t in tables for y in storage.list_level(base, t)] if year is None else [f"{t}/{year}" for t in tables]
@@ -58,11 +59,11 @@ def list_landing(spark: SparkSession, storage_root: str, dataset: str = DATASET,
     return folders.repartition(max(1, min(len(years), 4 * spark.sparkContext.defaultParallelism)), "folder").mapInPandas(_listed(base, prefix), LISTING_SCHEMA)
 
 
-def with_landing_parts(files: DataFrame, dataset: str = DATASET) -> DataFrame:
+def with_landing_parts(files: DataFrame, dataset: str = DATASET, area: str = AREA) -> DataFrame:
     """Add ``folder``, ``year`` and ``name`` for paths of the form
-    ``landing/<dataset>/<folder>/<year>/<name>`` (NULL otherwise), plus the
+    ``<area>/<dataset>/<folder>/<year>/<name>`` (NULL otherwise), plus the
     parsed ``table_name`` and ``stamp`` (NULL for names that do not parse)."""
-    shape = rf"^landing/{dataset}/([^/]+)/([^/]+)/([^/]+)$"
+    shape = rf"^{area}/{dataset}/([^/]+)/([^/]+)/([^/]+)$"
     matches = F.col("path").rlike(shape)
     name = F.regexp_extract("path", r"([^/]+)$", 1)
     return files.select(
@@ -143,7 +144,7 @@ def header_summary(columns: DataFrame) -> DataFrame:
     )
 
 
-def validate(spark: SparkSession, storage_root: str, files: DataFrame, dataset: str = DATASET) -> DataFrame:
+def validate(spark: SparkSession, storage_root: str, files: DataFrame, dataset: str = DATASET, area: str = AREA) -> DataFrame:
     """Classify every listed file by its first defect.
 
     Columns: path, folder, year, table_name, stamp, length, status, records,
@@ -155,7 +156,7 @@ def validate(spark: SparkSession, storage_root: str, files: DataFrame, dataset:
     checkpointed, so that using it twice reads no file again.
     """
     checkpoint_dir(spark)
-    parts = with_landing_parts(files, dataset)
+    parts = with_landing_parts(files, dataset, area)
     is_csv = F.col("name").endswith(".csv")
     headers = header_summary(header_columns(read_headers(parts.where(is_csv & F.col("stamp").isNotNull() & (F.col("length") > 0)), storage_root)))
     about = parts.join(headers, "path", "left").checkpoint(eager=True)
