@@ -29,7 +29,7 @@ from censoflow.llm.words import mixed
 
 LENGTH = 400
 GRAM = 128
-PIECE = 1 << 22  # bytes worked on together
+PIECE = 1 << 19  # bytes worked on together; each takes some 100 bytes of memory
 INDEXED = 1 << 20  # bytes of contexts in one index
 MANY = 1024  # different contexts under one anchor, from which single strings are counted instead
 
