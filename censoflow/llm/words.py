@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 22  # texts hashed together; a longer text goes alone
+SLICE_BYTES = 1 << 19  # texts hashed together, with some 40 bytes of memory for each byte; a longer text goes alone
 SHINGLE_WORDS = 5
 
 _space = np.zeros(256, bool)
@@ -32,7 +32,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def text_bytes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slices of a string column: index of the first text, the bytes, and the
     offsets of the texts in them.  Null texts are empty."""
-    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    texts = (pc.fill_null(texts, "") if texts.null_count else texts).cast(pa.large_binary())
     if not len(texts):
         return
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
