@@ -195,8 +195,12 @@ def _by_id(ranks: dict[bytes, int]) -> dict[int, bytes]:
     return {i: t for t, i in ranks.items()}
 
 
+def _text_of(ids: pa.Scalar, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, memoryview(ids.as_py() or b"").cast("I")))
+
+
 def _decoded(ids: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
-    return pa.array((b"".join(map(tokens.__getitem__, memoryview(r.as_py() or b"").cast("I"))) for r in ids), pa.binary())
+    return pa.array((_text_of(i, tokens) for i in ids), pa.binary())
 
 
 class Tokenizer:
@@ -233,6 +237,20 @@ class Tokenizer:
 
         return F.arrow_udf(both, "ids binary, decoded binary").asNondeterministic()(text)
 
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of the text's ``ids`` and whether they decode to all of it
+        (``whole``).  The decoded texts stay in the worker, one at a time."""
+        shared, pattern, name = self.ranks, self.pattern, self.name
+
+        def checked(texts: pa.Array) -> pa.Array:
+            encoder = kept_by_worker(("encode", name), lambda: Encoder(shared.value, pattern))
+            tokens = kept_by_worker(("decode", name), lambda: _by_id(shared.value))
+            ids = pa.array(encoder.encode(t.as_py() or "" for t in texts), pa.binary())
+            whole = (_text_of(i, tokens) == (t.as_py() or "").encode() for i, t in zip(ids, texts))
+            return pa.StructArray.from_arrays([ids, pa.array(whole, pa.bool_())], ["ids", "whole"])
+
+        return F.arrow_udf(checked, "ids binary, whole boolean").asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that binary ids stand for."""
         shared, name = self.ranks, self.name
