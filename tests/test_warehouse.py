@@ -3,6 +3,9 @@ small made-up census rows."""
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 import uuid
 from collections import Counter
 
@@ -24,8 +27,7 @@ def _warehouse(spark, tag):
     return wh.Warehouse(spark, fresh_root("censoflow-wh-"), f"stg_{tag}_{token}", f"ana_{tag}_{token}")
 
 
-@pytest.fixture(scope="module")
-def staging(spark):
+def staging_tables(spark):
     escola = spark.createDataFrame(ESCOLA, ", ".join(f"{c} string" for c in ESCOLA_COLS))
     turma = spark.createDataFrame(TURMA, "nu_ano_censo string, co_entidade string, qt_tur_bas string")
     matricula = spark.createDataFrame(MATRICULA, "nu_ano_censo string, co_entidade string, qt_mat_bas string")
@@ -33,6 +35,11 @@ def staging(spark):
     return {"escola": escola, "turma": turma, "matricula": matricula, "docente": docente}
 
 
+@pytest.fixture(scope="module")
+def staging(spark):
+    return staging_tables(spark)
+
+
 def test_surrogate_keys_unique_above_max_and_split_free(spark, staging):
     rows = wh.project_year(staging["escola"], ESCOLA_MAP, "2025")
     sets = []
@@ -330,3 +337,36 @@ def test_lookup_label_drift(spark):
     rows = [("localizacao", 4, "1", "urbana "), ("localizacao", 5, "2", "rural"), ("localizacao", 6, "9", "x")]
     current = spark.createDataFrame(rows, "lookup_name string, sk bigint, code string, label string")
     assert [tuple(r) for r in wh.lookup_label_drift(current).collect()] == [("localizacao", "1", 4, "urbana ", "urbana")]
+
+
+RUN_YEAR = """
+import sys
+from censoflow.config import DEFAULT_MAPPINGS
+from censoflow.plans import views, warehouse
+from censoflow.session import census_session
+from tests.test_warehouse import staging_tables
+
+location, year = sys.argv[1:]
+spark = census_session("local[2]", conf={"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": location + "-checkpoints", "spark.sql.warehouse.dir": location + "-spark"})
+w = warehouse.Warehouse(spark, location, "stg_apart", "ana_apart")
+warehouse.transform_year(w, staging_tables(spark), DEFAULT_MAPPINGS, year)
+views.publish_metric_views(w, DEFAULT_MAPPINGS)
+"""
+
+
+def test_years_of_separate_processes_meet_in_the_stored_warehouse(spark, staging):
+    location = fresh_root("censoflow-wh-") + "/apart"
+    for year in ("2025", "2024"):
+        subprocess.run([sys.executable, "-c", RUN_YEAR, location, year], check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    w = wh.Warehouse.reopen(spark, location)
+    assert (w.staging, w.analytics) == ("stg_apart", "ana_apart")
+    whole = _warehouse(spark, "whole")
+    wh.backfill_model_years(whole, {t: df.where("nu_ano_censo IN ('2024', '2025')") for t, df in staging.items()}, DEFAULT_MAPPINGS)
+    views.publish_metric_views(whole, DEFAULT_MAPPINGS)
+    values = lambda of: sorted(map(tuple, views.metric_values(of).collect()), key=repr)
+    assert {r[1] for r in values(w)} == {"2024", "2025"} and values(w) == values(whole)
+    keys = [r[0] for r in w.model_table(ESCOLA_MAP).select(ESCOLA_MAP.key_column).collect()]
+    assert len(keys) == len(set(keys))
+    w.close()
+    with pytest.raises(ValueError):
+        wh.Warehouse.reopen(spark, location + "-none")
