@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from censoflow.sources import landing, records
+from censoflow.sources import records
 from tests.filebuild import fresh_root, write_files
 
 
@@ -63,7 +63,7 @@ FILES = {
     "accents": "a;b\nSão;é\n".encode("ISO-8859-1"),
     "only a break": b"\r\n",
     "header": b"a;b",
-}
+}
 
 
 def shuffled(seed: int) -> bytes:

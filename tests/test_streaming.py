@@ -40,8 +40,8 @@ def test_landing_stream_keeps_newest_valid_version(spark):
     os.makedirs(os.path.join(root, L), exist_ok=True)
     arrivals = [
         {f"{L}/turma_20.csv": csv_bytes([header, "2025;1;3", "2025;2;4"])},
-        # Arrives later with an older stamp, and a newer but ragged version.
-        {f"{L}/turma_10.csv": csv_bytes([header, "2025;9;9"]), f"{L}/turma_30.csv": csv_bytes([header, "2025;1"])},
+        # Arrives later with an older stamp, and newer but ragged and empty versions.
+        {f"{L}/turma_10.csv": csv_bytes([header, "2025;9;9"]), f"{L}/turma_30.csv": csv_bytes([header, "2025;1"]), f"{L}/turma_40.csv": b""},
         {f"{L}/turma_25.csv": csv_bytes([header, "2025;1;5", "2025;2;6", "2025;3;7"])},
     ]
     for files in arrivals:
@@ -52,8 +52,8 @@ def test_landing_stream_keeps_newest_valid_version(spark):
     assert [(r["table_name"], r["year"], r["stamp"], r["rows_loaded"]) for r in state] == [("turma", "2025", 25, 3)]
     staged = sorted((r["co_entidade"], r["qt_tur_bas"]) for r in w.staging_table("turma").collect())
     assert staged == [("1", "5"), ("2", "6"), ("3", "7")]
-    quarantined = {r["path"] for r in w.table(w.staging, landing_stream.QUARANTINE_TABLE).collect()}
-    assert quarantined == {f"{L}/turma_30.csv"}
+    quarantined = sorted((r["path"], r["status"]) for r in w.table(w.staging, landing_stream.QUARANTINE_TABLE).collect())
+    assert quarantined == [(f"{L}/turma_30.csv", "ragged"), (f"{L}/turma_40.csv", "empty")]
 
 
 def test_rerun_batch_replaces_its_own_totals(spark):
