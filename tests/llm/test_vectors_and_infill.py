@@ -110,7 +110,7 @@ def test_fewer_vectors_than_clusters_and_none(spark):
 TEXTS = [
     None, "", "one", "one\n", "\n", "\n\n\n", "a\nb\nc", "é\nß\n\n日本\nend\n", "has <P> inside\nb", "<S>", "<M", ">x\n<", "<\nP>\n", "x" * 5 + "\n" + "long " * 200_000 + "\nlast",
     *("\n".join(f"line {i} {j} ü" for j in range(i)) for i in range(40)),
-]
+]
 
 
 def infill_by_hand(i, text):
