@@ -63,6 +63,15 @@ def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
     return saved(df.withColumn(name, F.monotonically_increasing_id()), keep=True)
 
 
+def sampled(df: DataFrame, key: str, n: int, total: int) -> DataFrame:
+    """``n`` of the ``total`` rows of ``df``, or all if there are fewer: those
+    whose ``key`` comes first by hash.  A limit on the hash leaves about twice
+    as many before they are sorted, however large the table is."""
+    place = F.shiftrightunsigned(F.xxhash64(key), 1)
+    share = (2 * n + 100) / max(1, total)
+    return (df.where(place < int(share * 2**63)) if share < 1 else df).orderBy(place, key).limit(n)
+
+
 def one_space(text: Column) -> Column:
     """Each run of ASCII white space as one space; null as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITESPACE, " ")

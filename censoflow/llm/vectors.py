@@ -1,10 +1,12 @@
 """Near-duplicate vectors by product quantisation.
 
 Unit vectors go into coarse inverted lists, and what the list's centre leaves
-over is coded by subspace.  A vector visits its own list and every list that
-may hold a near neighbour.  There, distances to all members come from a table
-look-up per subspace, and each member within reach, given the error of its own
-code, has its exact cosine computed in double precision.
+over is coded by subspace.  A vector visits its own list and every list whose
+border lies within half the reach of a neighbour.  Of two neighbours in
+different lists at least one is that near to the border between them, so every
+pair meets.  There, distances to all members come from a table look-up per
+subspace, and each member within reach, given the error of its own code, has
+its exact cosine computed in double precision.
 
 Centres and codes are fitted on a bounded sample of each dimension; every vector
 is indexed, among those of its own dimension.
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censoflow.llm.common import components, map_groups, numbered, saved
+from censoflow.llm.common import components, map_groups, numbered, sampled, saved
 from censoflow.llm.words import local_roots
 
 COSINE = 0.93
@@ -26,7 +28,6 @@ SAMPLE = 20_000  # vectors that centres and codes are fitted on
 LISTS = 1024  # at most
 LIST_SIZE = 512  # vectors in a list, as long as there are fewer lists than that
 SUBSPACES, CODES = 8, 64
-ERRORS = 4  # standard errors by which a neighbour may stray towards another list
 BLOCK = 1024  # vectors of a list compared in one group
 
 
@@ -56,17 +57,16 @@ class Index:
     def nearest(self, x: np.ndarray) -> np.ndarray:
         return (x @ self.centres.T - (self.centres**2).sum(1) / 2).argmax(1)
 
-    def visits(self, x: np.ndarray, own: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Vector and list, for the own list and later ones whose border is near.
+    def visits(self, x: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+        """Whether each vector visits each list.
 
-        A neighbour in another list lies beyond the border between the centres.
-        Its step, of length ``reach`` at most, points there only in part: by
-        one over the root of the dimension, give or take, in most directions."""
-        part = reach * min(1.0, ERRORS / np.sqrt(x.shape[1]))
-        gap = x @ self.centres.T - (self.centres**2).sum(1) / 2
-        apart = np.sqrt(np.maximum(0, ((self.centres[:, None] - self.centres[None]) ** 2).sum(2))) if len(self.centres) <= 64 else np.sqrt(np.maximum(0, -2 * self.centres @ self.centres.T + (self.centres**2).sum(1) + (self.centres**2).sum(1)[:, None]))
-        border = gap[np.arange(len(x)), own][:, None] - gap <= part * apart[own]
-        return np.nonzero(border & (np.arange(len(self.centres)) > own[:, None]) | (np.arange(len(self.centres)) == own[:, None]))
+        The step between two neighbours, of length ``reach`` at most, crosses
+        the border between their lists, so one of them is within half of it."""
+        norms = (self.centres**2).sum(1)
+        apart = np.sqrt(np.maximum(0, norms[:, None] + norms - 2 * self.centres @ self.centres.T))
+        lead = x @ self.centres.T - norms / 2
+        lead = lead[np.arange(len(x)), own][:, None] - lead
+        return (lead <= reach / 2 * apart[own] + 1e-9) | (np.arange(len(norms)) == own[:, None])
 
     def encode(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes by subspace, and the length of the error they make."""
@@ -103,8 +103,12 @@ def _visit(indexes: dict[int, Index], reach: float):
                     part, index = some.filter(pc.equal(sizes, size)), indexes[size]
                     x = _units(part.column("vector"))
                     own = index.nearest(x)
-                    row, place = index.visits(x, own, reach)
-                    yield pa.RecordBatch.from_arrays([part.column("_row").take(pa.array(row)), part.column("label").take(pa.array(row)), pa.array(index.first + place), pa.array(own[row] == place)], ["_row", "label", "list", "member"])
+                    row, place = np.nonzero(index.visits(x, own, reach))
+                    member, ends = own[row] == place, np.searchsorted(row, np.arange(len(x) + 1))
+                    # A member knows the lists that it visits, a visitor the one that it comes from.
+                    known = [place[ends[r] : ends[r + 1]] if here else own[r : r + 1] for r, here in zip(row, member)]
+                    lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, known)]), pa.int32()), pa.array(index.first + np.concatenate(known)))
+                    yield pa.RecordBatch.from_arrays([part.column("_row").take(pa.array(row)), part.column("label").take(pa.array(row)), pa.array(index.first + place), pa.array(member), lists], ["_row", "label", "list", "member", "lists"])
 
     return run
 
@@ -117,6 +121,10 @@ def _compare(indexes: dict[int, Index], threshold: float, reach: float):
         cuts = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], 0)) + 1
         row, copies, member, query = (table.column(k).to_numpy() for k in ("_row", "copies", "is_member", "is_visitor"))
         own, vectors, out = table.column("member").to_numpy(), table.column("vector"), []
+        count = pc.list_value_length(table.column("lists")).to_numpy()
+        lists, begin = pc.list_flatten(table.column("lists")).to_numpy(), np.cumsum(count) - count
+        span = lists.max(initial=0) + 1
+        visited = np.repeat(np.arange(len(row)), count) * span + lists
         for a, b in zip([0, *cuts], [*cuts, len(row)]):
             if a == b:
                 continue
@@ -132,8 +140,12 @@ def _compare(indexes: dict[int, Index], threshold: float, reach: float):
                 once = ~own[a + i] | (row[a + i] < row[a + j])  # two members meet both ways
                 i, j = i[once], j[once]
                 same = np.concatenate([np.einsum("ij,ij->i", x[i[k : k + 65536]], x[j[k : k + 65536]]) for k in range(0, len(i), 65536)] or [np.zeros(0)])
-                i, j = i[same >= threshold], j[same >= threshold]
-                i, j = a + i, a + j
+                i, j = a + i[same >= threshold], a + j[same >= threshold]
+                # Neighbours that visit each other's lists count in the later one.
+                home = lists[begin[i]]
+                back = j * span + home
+                once = own[i] | (home < keys[1][i]) | (visited[np.minimum(np.searchsorted(visited, back), len(visited) - 1)] != back)
+                i, j = i[once], j[once]
                 ends, others = np.concatenate([i, j]), np.concatenate([j, i])
                 nodes, place = np.unique(row[ends], return_inverse=True)
                 root = local_roots(len(nodes), place[: len(i)], place[len(i) :])
@@ -160,12 +172,12 @@ def similar_vectors(vectors: DataFrame, threshold: float = COSINE, id_column: st
     first = saved(usable.groupBy("label", "vector").agg(F.min("_row").alias("_row"), F.count("*").alias("copies")))
     indexes, lists = {}, 0
     for size, count in first.groupBy(F.size("vector")).count().collect():
-        sample = first.where(F.size("vector") == size).orderBy(F.xxhash64("_row"), "_row").limit(SAMPLE).select("vector").toArrow()
+        sample = sampled(first.where(F.size("vector") == size), "_row", SAMPLE, count).select("vector").toArrow()
         indexes[size] = Index(_units(sample.column("vector")), int(min(LISTS, max(1, count // LIST_SIZE))), lists)
         lists += len(indexes[size].centres)
     if indexes:
         reach = float(np.sqrt(max(0.0, 2 - 2 * threshold)))
-        visits = saved(first.select("_row", "label", "vector").mapInArrow(_visit(indexes, reach), f"_row long, label {first.schema['label'].dataType.simpleString()}, list long, member boolean"))
+        visits = saved(first.select("_row", "label", "vector").mapInArrow(_visit(indexes, reach), f"_row long, label {first.schema['label'].dataType.simpleString()}, list long, member boolean, lists array<long>"))
         size = visits.groupBy("label", "list").agg(*(F.greatest(F.lit(1), F.ceil(n / BLOCK)).cast("int").alias(k) for k, n in (("lefts", F.count_if("member")), ("rights", F.count("*")))))
         dealt = visits.join(saved(size), ["label", "list"])
         # Each member meets each visitor in one cell of a grid over the list.
@@ -174,8 +186,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = COSINE, id_column: st
         as_member = F.transform(cells("rights"), lambda r: F.struct(place("lefts").alias("left"), r.alias("right"), F.lit(True).alias("is_member"), (r == place("rights")).alias("is_visitor")))
         as_visitor = F.transform(cells("lefts"), lambda l: F.struct(l.alias("left"), place("rights").alias("right"), F.lit(False).alias("is_member"), F.lit(True).alias("is_visitor")))
         as_visitor = F.when(F.col("member"), F.filter(as_visitor, lambda c: c["left"] != place("lefts"))).otherwise(as_visitor)
-        grid = dealt.select("_row", "label", "list", "member", F.explode(F.when(F.col("member"), F.concat(as_member, as_visitor)).otherwise(as_visitor)).alias("cell"))
-        grid = grid.select("_row", "label", "list", "member", "cell.*").join(first.select("_row", "vector", "copies"), "_row")
+        grid = dealt.select("_row", "label", "list", "member", "lists", F.explode(F.when(F.col("member"), F.concat(as_member, as_visitor)).otherwise(as_visitor)).alias("cell"))
+        grid = grid.select("_row", "label", "list", "member", "lists", "cell.*").join(first.select("_row", "vector", "copies"), "_row")
         links = saved(map_groups(grid, ["label", "list", "left", "right"], _compare(indexes, threshold, reach), "_row long, links long, first long"))
         roots = components(links.select(F.col("_row").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "_row")
         found = first.join(links.groupBy("_row").agg(F.sum("links").alias("links")), "_row", "left").join(roots, "_row", "left")
