@@ -87,7 +87,8 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Counts, places and a digest of the secrets in each document."""
-    docs = read(spark, tables, "documents").select("doc_id", secrets.secrets(F.col("text")).alias("found"))
+    docs = read(spark, tables, "documents")
+    docs = docs.select("doc_id", secrets.secrets(F.col("text"), secrets.common_words(docs)).alias("found"))
     of = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return docs.select(

@@ -5,20 +5,24 @@ keys and long hexadecimal strings.  Further values that stand where a
 credential would stand are reported whole if guessing them would cost much,
 also where one of the three forms covers a part of them.  The cost comes from
 dynamic programming over all ways to cut a value into common words, dates,
-repeats, keyboard walks and brute-force spans.
+repeats, keyboard walks and brute-force spans.  Common words are those people
+build passwords from, then the words that stand in most texts of the corpus.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "value")
 HARD = 10.0  # log10 of the guesses from which a value counts as a secret
+WORDS, LONGEST_WORD = 20_000, 20  # words taken from a corpus, and their letters
 LONGEST_WALK = 128  # keys of one keyboard walk; a longer one counts as several
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -33,7 +37,7 @@ _BARE = r"""(?:[^\s"',;&]|[,;&](?![\s"',;&]|$|[a-z_][\w.-]+=))+"""
 _PLACES = re.compile(
     rf"""{_NAMES}["']?\x20*[:=]\x20*
         (?:"(?:(?:bearer|basic)\x20+)?(?P<double>(?:[^"\\\n]|\\.)+)"|'(?:(?:bearer|basic)\x20+)?(?P<single>(?:[^'\\\n]|\\.)+)'|["']?(?:(?:bearer|basic)\x20+)?(?P<bare>{_BARE}))
-    |://[^\s:/@]*:(?!\d{{1,5}}(?:[^\w@]|$))(?P<url>(?:[^\s"'@]|@(?=[^\s"'/@]*@))+)
+    |://[^\s:/@]*:(?!\d{{1,5}}(?:[^\w@]|$))(?P<url>(?:[^\s"'@/]|/(?!/)|@(?=[^\s"'/@]*@))++)(?=@)
     |\bbearer\x20+(?P<bearer>{_BARE})""",
     re.I | re.X,
 )
@@ -42,7 +46,15 @@ _WORDS = """password qwerty admin welcome letmein monkey dragon login master hel
 shadow sunshine princess football baseball superman batman trustno iloveyou access flower hottie
 summer winter spring autumn test guest root user default changeme example sample none null true
 false token key pass pwd server database home office company""".split()
-_RANK = {w: log10(i + 2) for i, w in enumerate(_WORDS)}
+
+
+def ranked(words: list[str]) -> dict[str, float]:
+    """log10 of the guesses that each word takes, tried in the given order
+    after the usual password words."""
+    return {w: log10(i + 2) for i, w in enumerate(dict.fromkeys([*_WORDS, *words]))}
+
+
+_RANK = ranked([])
 _KEYS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
 _WALK = {a + b for row in _KEYS for line in (row, row[::-1]) for a, b in zip(line, line[1:])}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
@@ -56,7 +68,7 @@ def _alphabet(value: str) -> float:
     return log10(max(10, size))
 
 
-def guesses(value: str) -> float:
+def guesses(value: str, ranks: dict[str, float] = _RANK) -> float:
     """log10 of the guesses for the cheapest segmentation of ``value``."""
     n, low, each = len(value), value.lower(), _alphabet(value)
     plain = low.translate(_PLAIN)
@@ -68,11 +80,13 @@ def guesses(value: str) -> float:
     for i in range(n):
         here = cost[i]
         cost[i + 1] = min(cost[i + 1], here + each)
-        for size in range(3, min(10, n - i) + 1):
-            rank = _RANK.get(low[i : i + size])
-            rank = _RANK.get(plain[i : i + size], 99) + 0.5 if rank is None else rank
+        for size in range(3, min(LONGEST_WORD, n - i) + 1):
+            rank = ranks.get(low[i : i + size])
+            rank = ranks.get(plain[i : i + size]) if rank is None else rank - 0.5
+            if rank is None:
+                continue
             changed = 0.0 if value[i : i + size].islower() else 0.5
-            cost[i + size] = min(cost[i + size], here + rank + changed)
+            cost[i + size] = min(cost[i + size], here + rank + 0.5 + changed)
         if date := _DATE.match(value, i):
             cost[date.end()] = min(cost[date.end()], here + 4.5)
         end = i + 1
@@ -87,32 +101,45 @@ def guesses(value: str) -> float:
     return cost[n]
 
 
-def find(text: str) -> list[tuple[str, int, int, float]]:
+def find(text: str, ranks: dict[str, float] = _RANK) -> list[tuple[str, int, int, float]]:
     """``kind, start, end, guesses`` of all secrets in a text, by start, then kind."""
     found, signs = [], ":" in text or "=" in text
     if signs:
-        found += [("assign", *m.span(), guesses(m[2])) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found += [("assign", *m.span(), guesses(m[2], ranks)) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
-        found += [("access", *m.span(), guesses(m[0][4:])) for m in _ACCESS.finditer(text)]
-    found += [("hex", *m.span(), guesses(m[0])) for m in _HEX.finditer(text)]
+        found += [("access", *m.span(), guesses(m[0][4:], ranks)) for m in _ACCESS.finditer(text)]
+    found += [("hex", *m.span(), guesses(m[0], ranks)) for m in _HEX.finditer(text)]
     if signs or "bearer" in text.lower():
-        known = [span[1:3] for span in found]
+        known = sorted(span[1:3] for span in found)
+        starts, reach = [a for a, _ in known], [0, *accumulate((b for _, b in known), max)]  # the farthest end so far
         for m in _PLACES.finditer(text):
             start, end = m.span(m.lastgroup)
-            if m.lastgroup == "url" and text[end : end + 1] != "@" or any(a <= start and end <= b for a, b in known):
+            if end <= reach[bisect_right(starts, start)]:
                 continue
-            if (cost := guesses(m[m.lastgroup])) >= HARD:
+            if (cost := guesses(m[m.lastgroup], ranks)) >= HARD:
                 found.append(("value", start, end, cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def secrets(text: Column) -> Column:
+def common_words(texts: DataFrame, text_column: str = "text", n: int = WORDS) -> list[str]:
+    """The ``n`` words that occur in most texts, most common first; ties go by
+    alphabet.  Only plain words between white space count, so that parts of
+    credentials don't."""
+    plain = rf"(?<!\S)[A-Za-z]{{3,{LONGEST_WORD}}}(?=[.,;:!?)]*(?:\s|$))"
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text_column), F.lit(plain), F.lit(0)))
+    counts = texts.select(F.explode(words).alias("word")).groupBy("word").count()
+    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
+
+
+def secrets(text: Column, words: list[str] = ()) -> Column:
     """All secrets of a text as an array of ``kind, start, end, guesses``:
     places in code points with the end exclusive, and log10 of the guesses that
-    the value would take.  Null and empty texts have none."""
+    the value would take.  ``words`` are easy to guess, the first ones most.
+    Null and empty texts have none."""
+    ranks = ranked(words)
 
     def scan(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("guesses", pa.float64())]))
-        return pa.array(([dict(zip(("kind", "start", "end", "guesses"), s)) for s in find(t.as_py() or "")] for t in texts), kind)
+        return pa.array(([dict(zip(("kind", "start", "end", "guesses"), s)) for s in find(t.as_py() or "", ranks)] for t in texts), kind)
 
     return F.arrow_udf(scan, "array<struct<kind:string,start:int,end:int,guesses:double>>")(text)
