@@ -72,6 +72,19 @@ def sampled(df: DataFrame, key: str, n: int, total: int) -> DataFrame:
     return (df.where(place < int(share * 2**63)) if share < 1 else df).orderBy(place, key).limit(n)
 
 
+def frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the largest ``n``, at most ``most`` of them.
+    Rows with about the same ``n`` are taken together or not at all, so only a
+    short histogram is needed to find the limit."""
+    size = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    for r in sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("rows")).collect(), reverse=True):
+        if total + r["rows"] > most:
+            break
+        least, total = r["size"], total + r["rows"]
+    return counts.where(F.lit(False) if least is None else size >= least)
+
+
 def one_space(text: Column) -> Column:
     """Each run of ASCII white space as one space; null as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITESPACE, " ")
