@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from censoflow.llm.common import frequent, saved, scratch
+
 KINDS = ("assign", "access", "hex", "value")
 HARD = 10.0  # log10 of the guesses from which a value counts as a secret
 WORDS, LONGEST_WORD = 20_000, 20  # words taken from a corpus, and their letters
@@ -122,13 +124,14 @@ def find(text: str, ranks: dict[str, float] = _RANK) -> list[tuple[str, int, int
 
 
 def common_words(texts: DataFrame, text_column: str = "text", n: int = WORDS) -> list[str]:
-    """The ``n`` words that occur in most texts, most common first; ties go by
-    alphabet.  Only plain words between white space count, so that parts of
+    """The words that occur in most texts, ``n`` at most, most common first;
+    ties go by alphabet.  Only plain words between white space count, so that parts of
     credentials don't."""
     plain = rf"(?<!\S)[A-Za-z]{{3,{LONGEST_WORD}}}(?=[.,;:!?)]*(?:\s|$))"
     words = F.array_distinct(F.regexp_extract_all(F.lower(text_column), F.lit(plain), F.lit(0)))
-    counts = texts.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(n).collect()]
+    with scratch(texts.sparkSession):
+        counts = saved(texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
+        return [r["word"] for r in sorted(frequent(counts, n).collect(), key=lambda r: (-r["n"], r["word"]))]
 
 
 def secrets(text: Column, words: list[str] = ()) -> Column:
