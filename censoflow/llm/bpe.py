@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import uuid
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,9 @@ from censoflow.llm.common import kept_by_worker
 #: How the rank files' texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_PIECES = 100_000
-TOGETHER = 1 << 21  # characters of texts whose pieces are merged together
+KEPT_PIECES = 50_000
+TOGETHER = 1 << 19  # characters of texts whose pieces are merged together
+PART = 1 << 22  # bytes of ids that go back to Spark together
 MANY = 32  # positions of a bucket from which numpy merges them at once
 
 
@@ -191,72 +192,82 @@ class Encoder:
             self.known, self.older = {}, known
 
 
-def _by_id(ranks: dict[bytes, int]) -> dict[int, bytes]:
-    return {i: t for t, i in ranks.items()}
+def _text_of(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
 
 
-def _text_of(ids: pa.Scalar, tokens: dict[int, bytes]) -> bytes:
-    return b"".join(map(tokens.__getitem__, memoryview(ids.as_py() or b"").cast("I")))
-
-
-def _decoded(ids: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
-    return pa.array((_text_of(i, tokens) for i in ids), pa.binary())
+def _parts(rows: Iterable[bytes]) -> Iterator[list[bytes]]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row)
+        if size >= PART:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 class Tokenizer:
     """Column functions for the ranks of one vocabulary.  The ranks are sent
-    to the executors once; a vocabulary has a fixed size."""
+    to the executors once; a vocabulary has a fixed size.  Results go back in
+    small parts, so a worker never holds those of a whole batch."""
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> None:
         self.ranks = spark.sparkContext.broadcast(load_ranks(spark, path))
         self.pattern = pattern
         self.name = uuid.uuid4().hex
 
-    def encode(self, text: Column) -> Column:
-        """Ids of the whole text as binary, little-endian unsigned 32-bit.
-        Special tokens are plain text; null and empty texts have no ids."""
+    def _encoding(self, text: Column, result: Callable[[list[bytes], pa.Array, dict[int, bytes]], pa.Array], kind: str) -> Column:
+        """``result`` of the ids, the texts and the tokens by id, for some texts
+        at a time.  One worker does it all with one copy of the tokens."""
         shared, pattern, name = self.ranks, self.pattern, self.name
 
-        def ids(texts: pa.Array) -> pa.Array:
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = kept_by_worker(("encode", name), lambda: Encoder(shared.value, pattern))
-            return pa.array(encoder.encode(t.as_py() or "" for t in texts), pa.binary())
+            tokens = kept_by_worker(("decode", name), lambda: {i: t for t, i in shared.value.items()})
+            for texts in batches:
+                done = 0
+                for ids in _parts(encoder.encode(t.as_py() or "" for t in texts)):
+                    yield result(ids, texts[done : done + len(ids)], tokens)
+                    done += len(ids)
 
         # Spark repeats a deterministic function wherever its result is used.
-        return F.arrow_udf(ids, "binary").asNondeterministic()(text)
+        return F.arrow_udf(run, kind).asNondeterministic()(text)
+
+    def encode(self, text: Column) -> Column:
+        """Ids of the whole text as binary, little-endian unsigned 32-bit.
+        Special tokens are plain text; null and empty texts have no ids."""
+        return self._encoding(text, lambda ids, texts, tokens: pa.array(ids, pa.binary()), "binary")
 
     def encode_and_decode(self, text: Column) -> Column:
         """A struct of the text's ``ids``, as :meth:`encode` gives them, and the
-        ``decoded`` bytes.  One worker does both with one copy of the tokens."""
-        shared, pattern, name = self.ranks, self.pattern, self.name
+        ``decoded`` bytes."""
 
-        def both(texts: pa.Array) -> pa.Array:
-            encoder = kept_by_worker(("encode", name), lambda: Encoder(shared.value, pattern))
-            tokens = kept_by_worker(("decode", name), lambda: _by_id(shared.value))
-            ids = pa.array(encoder.encode(t.as_py() or "" for t in texts), pa.binary())
-            return pa.StructArray.from_arrays([ids, _decoded(ids, tokens)], ["ids", "decoded"])
+        def both(ids: list[bytes], texts: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array((_text_of(i, tokens) for i in ids), pa.binary())], ["ids", "decoded"])
 
-        return F.arrow_udf(both, "ids binary, decoded binary").asNondeterministic()(text)
+        return self._encoding(text, both, "ids binary, decoded binary")
 
     def encode_checked(self, text: Column) -> Column:
         """A struct of the text's ``ids`` and whether they decode to all of it
         (``whole``).  The decoded texts stay in the worker, one at a time."""
-        shared, pattern, name = self.ranks, self.pattern, self.name
 
-        def checked(texts: pa.Array) -> pa.Array:
-            encoder = kept_by_worker(("encode", name), lambda: Encoder(shared.value, pattern))
-            tokens = kept_by_worker(("decode", name), lambda: _by_id(shared.value))
-            ids = pa.array(encoder.encode(t.as_py() or "" for t in texts), pa.binary())
+        def checked(ids: list[bytes], texts: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
             whole = (_text_of(i, tokens) == (t.as_py() or "").encode() for i, t in zip(ids, texts))
-            return pa.StructArray.from_arrays([ids, pa.array(whole, pa.bool_())], ["ids", "whole"])
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(whole, pa.bool_())], ["ids", "whole"])
 
-        return F.arrow_udf(checked, "ids binary, whole boolean").asNondeterministic()(text)
+        return self._encoding(text, checked, "ids binary, whole boolean")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that binary ids stand for."""
         shared, name = self.ranks, self.name
 
-        def text(rows: pa.Array) -> pa.Array:
-            return _decoded(rows, kept_by_worker(("decode", name), lambda: _by_id(shared.value)))
+        def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokens = kept_by_worker(("decode", name), lambda: {i: t for t, i in shared.value.items()})
+            for rows in batches:
+                for part in _parts(_text_of(i.as_py() or b"", tokens) for i in rows):
+                    yield pa.array(part, pa.binary())
 
         return F.arrow_udf(text, "binary")(ids)
 
