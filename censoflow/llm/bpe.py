@@ -27,8 +27,8 @@ from censoflow.llm.common import kept_by_worker
 #: How the rank files' texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_PIECES = 50_000
-TOGETHER = 1 << 19  # characters of texts whose pieces are merged together
+KEPT_PIECES = 100_000
+TOGETHER = 1 << 20  # characters of texts whose pieces are merged together
 PART = 1 << 22  # bytes of ids that go back to Spark together
 MANY = 32  # positions of a bucket from which numpy merges them at once
 
