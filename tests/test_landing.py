@@ -310,3 +310,18 @@ def test_stopped_staging_keeps_every_year(spark, monkeypatch):
         assert values() == expected
         landing_jobs.backfill_staging_years(spark, root, w)
         assert values() == ["new", "new", "new"]
+
+
+def test_header_columns_from_listed_content(spark):
+    """Headers of a listing that holds the files' bytes, with accents and a quoted line break."""
+    files = spark.createDataFrame(
+        [("a.csv", bytearray(csv_bytes(["NO_MUNICÍPIO;a b", "x;1"]))), ("b.csv", bytearray(csv_bytes(['"A\nB";a_b;C', "1;2;3"])))], "path string, content binary"
+    )
+    got = landing.header_columns(landing.read_headers_from_content(files)).orderBy("path", "position").collect()
+    assert [tuple(r) for r in got] == [
+        ("a.csv", 1, "NO_MUNICÍPIO", "no_município", False),
+        ("a.csv", 2, "a b", "a_b", False),
+        ("b.csv", 1, "A\nB", "a_b", True),
+        ("b.csv", 2, "a_b", "a_b", True),
+        ("b.csv", 3, "C", "c", False),
+    ]
