@@ -195,10 +195,15 @@ def test_header_only_reload_empties_year(spark):
 
 
 def test_bad_name_fails_the_job(spark):
-    root = write_files(fresh_root(), {f"{L}/turma/2025/turma_4.csv": TURMA_OK, f"{L}/turma/2025/turma.csv": TURMA_OK})
+    """A name that does not parse fails its table alone, and a strict load as a whole."""
+    root = write_files(fresh_root(), {
+        f"{L}/turma/2025/turma_4.csv": TURMA_OK, f"{L}/turma/2025/turma.csv": TURMA_OK, f"{L}/escola/2025/escola_999.csv": ESCOLA_2025_OLD,
+    })
     w = _warehouse(spark, "badname")
-    with pytest.raises(ValueError):
-        landing_jobs.load_year(spark, root, w, "2025")
+    assert [(r["table_name"], r["rows_loaded"]) for r in landing_jobs.load_year(spark, root, w, "2025").collect()] == [("escola", 4)]
+    assert not w.exists(w.staging, "turma")
+    with pytest.raises(landing_jobs.LoadError, match="turma.csv"):
+        landing_jobs.load_year(spark, root, w, "2025", strict=True)
     assert not w.exists(w.staging, "turma")
 
 
