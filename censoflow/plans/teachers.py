@@ -9,6 +9,8 @@ one-row-per-partition merge.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from censoflow.config import SCHOOL_COLUMN, YEAR_COLUMN
 from censoflow.functions.numeric import round_ratio
 from censoflow.plans.sqltext import sql_round
 
+ROWS_A_TASK = 1 << 20
+
 
 def teachers_by_state(docente: DataFrame) -> DataFrame:
     """Distinct teachers, distinct schools with teachers and mean teachers
@@ -39,12 +43,22 @@ def teachers_by_state(docente: DataFrame) -> DataFrame:
 
 
 def teachers_per_school(docente: DataFrame) -> DataFrame:
-    """Distinct teachers, distinct classes and teacher-class links per school and year."""
-    return docente.groupBy(YEAR_COLUMN, SCHOOL_COLUMN).agg(
-        F.count_distinct("co_pessoa_fisica").alias("quantidade_docentes"),
-        F.count_distinct("id_turma").alias("quantidade_turmas"),
-        F.count(F.lit(1)).alias("vinculos"),
-    )
+    """Distinct teachers, distinct classes and teacher-class links per school and year.
+
+    Each distinct count has a pass of its own over as many partitions as the
+    rows need, so that no task holds more than about ``ROWS_A_TASK`` values."""
+    tasks = max(docente.sparkSession.sparkContext.defaultParallelism, docente.count() // ROWS_A_TASK + 1)
+    keys = [YEAR_COLUMN, SCHOOL_COLUMN]
+    counts = {"quantidade_docentes": "co_pessoa_fisica", "quantidade_turmas": "id_turma"}
+
+    def counted(name: str, value: str) -> DataFrame:
+        rows = docente.select(*keys, value).repartition(tasks, *keys).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+        links = F.sum("_rows") if name == "quantidade_docentes" else F.lit(0)
+        own = {name: F.count(value)}
+        return rows.groupBy(*keys).agg(*(own.get(c, F.lit(0)).cast("long").alias(c) for c in counts), links.cast("long").alias("vinculos"))
+
+    both = reduce(DataFrame.unionByName, (counted(*c) for c in counts.items()))
+    return both.groupBy(*keys).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*counts, "vinculos")))
 
 
 def teachers_by_municipality(docente: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from censoflow import queries
 from censoflow.config import DEFAULT_MAPPINGS
+from censoflow.plans import teachers
 from censoflow.plans import warehouse as wh
 from tests.conftest import tables_dir
 from tests.filebuild import fresh_root
@@ -58,3 +59,12 @@ def test_model_year_read_prunes_partitions(spark, capsys):
     w.create_model(DEFAULT_MAPPINGS[0])
     text = plan_text(w.model_table(DEFAULT_MAPPINGS[0]).where("ano_censo = '2025'"), capsys)
     assert re.search(r"PartitionFilters: \[[^\]]*ano_censo", text)
+
+
+def test_teachers_per_school_multiplies_no_rows(spark, capsys, monkeypatch):
+    """Each distinct count has its own partitions, as many as its rows need."""
+    monkeypatch.setattr(teachers, "ROWS_A_TASK", 1)
+    rows = [("2025", "1", "p", "a"), ("2025", "1", "p", "b"), ("2025", "1", "q", None), ("2025", "1", "q", None), ("2025", None, "p", "a"), ("2024", "1", None, "a")]
+    found = teachers.teachers_per_school(spark.createDataFrame(rows, "nu_ano_censo string, co_entidade string, co_pessoa_fisica string, id_turma string"))
+    assert {tuple(r) for r in found.collect()} == {("2025", "1", 2, 2, 4), ("2025", None, 1, 1, 1), ("2024", "1", 0, 1, 1)}
+    assert "Expand" not in plan_text(found, capsys)
