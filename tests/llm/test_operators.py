@@ -282,6 +282,16 @@ def test_base_language_score_matches_counting_in_python(spark):
     assert [g[5] for g in got] == pytest.approx([w[5] for w in sorted(want)]) and all(r["score"] < 0 for r in scored)
 
 
+def test_attention_learns_from_the_ends_of_long_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+    def score(end):
+        docs = [(1, " a b" * 1500 + end), (2, " x y" * 20)]
+        return lm.text_scores(table(spark, docs), F.col("doc_id") == 1, path).where("doc.doc_id = 2").first()["score"]
+
+    assert score(" x y" * 1000) > score(" x" * 1000 + " y" * 1000) + 5
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert exact.copy_groups(none).count() == near.near_groups(none).count() == repeats.repeated_passages(none).count() == 0
