@@ -67,6 +67,15 @@ def test_near_copies_match_all_pairs(spark, texts):
     assert classes == {10: 10, 11: 10, 12: 10, 13: 13, 14: 13, 15: 15, 16: 15, 17: 17}
 
 
+def test_near_copies_in_large_buckets_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near, "SMALL", 2)
+    monkeypatch.setattr(near, "MEETING", 8)
+    common = words(60, 5)
+    docs = [(2 * i + k, " ".join(common + words(40, 100 + i) + [f"end{k}"])) for i in range(250) for k in range(2)]
+    got = near.near_groups(table(spark, docs)).select("doc.doc_id", "class_id", "n_links").collect()
+    assert sorted(map(tuple, got)) == [(i, i - i % 2, 1) for i in range(500)]
+
+
 def test_repeated_passages_match_counting_every_string(spark, monkeypatch):
     monkeypatch.setattr(repeats, "MANY", 2)
     shared, other = " ".join(words(120, 3)), " ".join(words(120, 4))
