@@ -207,6 +207,18 @@ def test_bad_name_fails_the_job(spark):
     assert not w.exists(w.staging, "turma")
 
 
+def test_table_name_with_a_dot_is_staged(spark):
+    """An archive member without a year in its name lands as a table named ``escola.csv``."""
+    root = write_files(fresh_root(), {
+        f"{L}/escola.csv/2025/escola.csv_7.csv": ESCOLA_2025_OLD, f"{L}/escola_csv/2025/escola_csv_7.csv": TURMA_OK,
+    })
+    w = _warehouse(spark, "dotted")
+    loaded = landing_jobs.load_year(spark, root, w, "2025", strict=True).collect()
+    assert sorted((r["table_name"], r["rows_loaded"]) for r in loaded) == [("escola.csv", 4), ("escola_csv", w.staging_table("escola_csv").count())]
+    again = Warehouse.reopen(spark, w.location)
+    assert again.staging_table("escola.csv").count() == 4
+
+
 def test_unknown_column_fails_and_missing_column_is_null(spark):
     root = write_files(fresh_root(), {f"{L}/turma/2024/turma_1.csv": TURMA_OK})
     w = _warehouse(spark, "drift")
