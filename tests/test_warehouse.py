@@ -180,6 +180,18 @@ def test_run_census_year_end_to_end(spark):
     assert census_run.model_rows_for_year(w, DEFAULT_MAPPINGS, "2025").count() == 4
 
 
+def test_run_stages_members_without_a_year_in_their_name(spark):
+    """Such a member lands as the table ``turma.csv``, which feeds no model table."""
+    root = fresh_root("censoflow-run-")
+    # Made-up census files.
+    turma = csv_bytes(["NU_ANO_CENSO;CO_ENTIDADE;QT_TUR_BAS", "2025;1;4", "2025;2;3"])
+    write_zip(root, "raw/censo_escolar/2025/micro_2025.zip", {"m/dados/Tabela_Turma_2025.csv": turma, "m/dados/Tabela_Turma.csv": turma})
+    w = _warehouse(spark, "undated")
+    out = {r["target_table"]: r["rows_for_year"] for r in census_run.run_census_year(spark, root, w, 2025, "raw/censo_escolar/2025/micro_2025.zip", 2000, reset=True).collect()}
+    assert out == {"dim_escola": 0, "dim_docente": 0, "dim_turma": 2, "fato_matricula": 0}
+    assert w.staging_table("turma.csv").count() == 2
+
+
 def test_run_rejects_early_years_before_any_change(spark):
     root = fresh_root("censoflow-run-")
     w = _warehouse(spark, "early")
