@@ -56,6 +56,21 @@ def test_landing_stream_keeps_newest_valid_version(spark):
     assert quarantined == [(f"{L}/turma_30.csv", "ragged"), (f"{L}/turma_40.csv", "empty")]
 
 
+def test_landing_stream_takes_few_jobs_a_batch(spark):
+    # Made-up files, one a batch.  Most of a small batch's time goes into starting jobs.
+    base = fresh_root("censoflow-stream-")
+    root, token = os.path.join(base, "storage"), uuid.uuid4().hex[:6]
+    w = Warehouse(spark, os.path.join(base, "wh"), f"stg_jobs_{token}", f"ana_jobs_{token}")
+    write_files(root, {f"landing/censo_escolar/turma/{y}/turma_{y}.csv": csv_bytes(["NU_ANO_CENSO;CO_ENTIDADE", f"{y};1"]) for y in range(2019, 2023)})
+    jobs_of = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs_of(None))
+    query = landing_stream.start_landing_stream(spark, root, w, os.path.join(base, "ckpt"), max_files_per_trigger=1)
+    query.awaitTermination()
+    jobs = len(jobs_of(str(query.runId))) + len(set(jobs_of(None)) - before)
+    assert landing_stream.staged_versions(w).count() == w.staging_table("turma").count() == 4
+    assert 4 <= jobs <= 4 * 20
+
+
 def test_rerun_batch_replaces_its_own_totals(spark):
     base = fresh_root("censoflow-stream-")
     out = os.path.join(base, "out")
