@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -307,3 +309,23 @@ def test_empty_tables(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     assert lm.text_scores(none, F.lit(True), path).count() == 0
     assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_memory_is_given_back_at_the_end_of_a_task():
+    def batches():
+        for first in (0, 10_000):
+            texts = [" ".join(map(str, range(i, i + 500))) for i in range(first, first + 10_000)]
+            yield pa.RecordBatch.from_pydict({"_row": list(range(10_000)), "text": texts})
+
+    def held():
+        gc.collect()
+        with open("/proc/self/smaps_rollup") as file:
+            return int(re.search(r"Anonymous:\s+(\d+)", file.read())[1]) / 1024
+
+    for _ in batches():  # what making the texts takes is there before
+        pass
+    pa.default_memory_pool().release_unused()
+    before = held()
+    for _ in near._sets_as_binary(batches()):
+        pass
+    assert held() < before + 100
